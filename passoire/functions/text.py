@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def collapse_spaces(c: Column | str) -> Column:
@@ -26,7 +27,7 @@ def _fold_name(s: str | None) -> str | None:
     return " ".join(unicodedata.normalize("NFC", s).split()).lower()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def fold_name(names: pd.Series) -> pd.Series:
     """Name key: Unicode NFC form, trimmed, single-spaced, lower-cased.
 
