@@ -46,8 +46,11 @@ def comma_to_point(c: Column | str) -> Column:
 def parse_decimal(c: Column | str) -> Column:
     """French decimal text to a finite double, NULL when it is not one."""
     t = F.trim(comma_to_point(c))
-    d = F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
-    return F.when(d.between(-_INF, _INF) & ~F.isnan(d), d)
+    d = t.try_cast("double")
+    # The cast rejects most junk cheaply; the pattern then refuses what the
+    # cast accepts but the format does not ('NaN', '12d', 'Infinity').  NaN
+    # compares above infinity in Spark, so one comparison keeps finite values.
+    return F.when(d.isNotNull() & (F.abs(d) < F.lit(_INF)) & t.rlike(DECIMAL_PATTERN), d)
 
 
 def is_filled(c: Column | str) -> Column:

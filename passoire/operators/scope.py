@@ -41,8 +41,15 @@ def in_scope(labels: Iterable[str], departments: Iterable[str], label_col: str =
 
 
 def filter_scope(df: DataFrame, departments: Iterable[str], labels: Iterable[str] = TARGET_LABELS) -> DataFrame:
-    """Keep rows whose label and department are in the sets, by exact text."""
-    return df.where(in_scope(labels, departments))
+    """Keep rows whose label and department are in the sets, by exact text.
+
+    Written as two plain ``IN`` lists (NULL fails a filter anyway) so both
+    reach the Parquet scan as pushed filters.
+    """
+    labels, departments = list(labels), list(departments)
+    if not labels or not departments:
+        return df.where(F.lit(False))
+    return df.where(F.col("etiquette_dpe").isin(labels) & F.col("code_departement_ban").isin(departments))
 
 
 def select_columns(df: DataFrame) -> DataFrame:
