@@ -175,3 +175,18 @@ def max_dwellings_within_budget(view: DataFrame, budget: float) -> DataFrame:
         (full_n + extra).cast("long").alias("nombre_logements"),
         (full_total + extra * F.coalesce(F.col("_next.cout_travaux"), F.lit(0.0))).alias("cout_total"),
     )
+
+
+def budget_selection_by_department(view: DataFrame, budget: float) -> DataFrame:
+    """Dwellings, works cost and yearly rent of the greedy selection, per department."""
+    ranked = running_totals(
+        view.select("numero_dpe", "code_departement_ban", "score_priorite", "cout_travaux", "gain_financier"),
+        order=[F.col("score_priorite").desc_nulls_last(), F.col("numero_dpe").asc()],
+        sums={"cumul_cout": F.col("cout_travaux")},
+    )
+    chosen = greedy_prefix(ranked, budget)
+    return chosen.groupBy("code_departement_ban").agg(
+        F.count(F.lit(1)).alias("nombre_logements"),
+        F.sum(F.col("cout_travaux").try_cast("decimal(38,4)")).cast("double").alias("cout_total"),
+        F.sum(F.col("gain_financier").try_cast("decimal(38,4)")).cast("double").alias("gain_financier_total"),
+    )

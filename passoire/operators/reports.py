@@ -211,3 +211,26 @@ def lot_completeness(lots: DataFrame, extract: DataFrame) -> DataFrame:
     )
 
 
+
+
+# Energy-use grid of the labels, kWh/m2/year: upper bounds of A to F; G is above.
+LABEL_GRID = (("A", 70.0), ("B", 110.0), ("C", 180.0), ("D", 250.0), ("E", 330.0), ("F", 420.0))
+
+
+def grid_label(kwh: Column) -> Column:
+    """Label the grid gives an energy use; each band is half-open, [low, high)."""
+    expr = F.when(kwh.isNull(), F.lit(None).cast("string"))
+    for label, upper in LABEL_GRID:
+        expr = expr.when(kwh < F.lit(upper), F.lit(label))
+    return expr.otherwise(F.lit("G"))
+
+
+def label_grid_consistency(clean: DataFrame) -> DataFrame:
+    """Certificates per stored label and grid label, flagging disagreements."""
+    kwh = F.col("conso_5_usages_par_m2_ep")
+    return (
+        clean.where(kwh.isNotNull())
+        .groupBy(F.col("etiquette_dpe"), grid_label(kwh).alias("etiquette_grille"))
+        .agg(F.count(F.lit(1)).alias("nombre_logements"))
+        .withColumn("coherent", F.coalesce(F.col("etiquette_dpe") == F.col("etiquette_grille"), F.lit(False)))
+    )

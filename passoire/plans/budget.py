@@ -41,6 +41,13 @@ def max_dwellings_within_budget(spark: SparkSession, source_dir: str, budget: fl
     return ranking.max_dwellings_within_budget(view_from_source(spark, source_dir), budget)
 
 
+def budget_selection_by_department(spark: SparkSession, source_dir: str, budget: float | None = None) -> DataFrame:
+    """Where the greedy budget selection's dwellings and money go, per department."""
+    if budget is None:
+        budget = reference_budget(spark, source_dir)
+    return ranking.budget_selection_by_department(view_from_source(spark, source_dir), budget)
+
+
 def _scored_by_scenario(spark: SparkSession, source_dir: str, complete_only: bool = False):
     rows = scenarios.scenario_rows(read_hypotheses(spark, source_dir), complete_only)
     eligible = filter_eligible(clean_from_source(spark, source_dir))

@@ -78,3 +78,8 @@ def count_by_building_type_period(spark: SparkSession, source_dir: str) -> DataF
 
 def energy_bill_by_label(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.energy_bill_by_label(clean_from_source(spark, source_dir))
+
+
+def label_grid_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored labels against the label the energy-use grid gives."""
+    return reports.label_grid_consistency(clean_from_source(spark, source_dir))
