@@ -30,12 +30,14 @@ def broken_rules(df: DataFrame) -> Column:
     )
 
 
-def violation_counts(staging: DataFrame, key: str = "numero_dpe") -> DataFrame:
+def violation_counts(staging: DataFrame, key: str = "numero_dpe", existing: DataFrame | None = None) -> DataFrame:
     """One row per rule with the number of staging rows breaking it.
 
     The repeated-key rule needs a count per key, so rows are first grouped by
     key with every other rule summed in the same pass; the map-side partial
-    aggregate keeps a hot key from crowding one task.
+    aggregate keeps a hot key from crowding one task.  With ``existing`` (a
+    table already holding keys) a ninth rule, ``cle_existante``, counts the
+    rows whose key is already there.
     """
     per_key = staging.groupBy(key).agg(
         F.count(F.lit(1)).alias("_rows"),
@@ -47,8 +49,15 @@ def violation_counts(staging: DataFrame, key: str = "numero_dpe") -> DataFrame:
             F.sum(F.when(F.col(key).isNotNull() & (F.col("_rows") > 1), F.col("_rows"))), F.lit(0)
         ).cast("long").alias("cle_repetee"),
     )
-    stacked = ", ".join(f"'{r}', `{r}`" for r, _, _ in CONTRACT_RULES)
-    return totals.selectExpr(f"stack({len(CONTRACT_RULES)}, {stacked}) AS (regle, n_lignes)")
+    rules = [r for r, _, _ in CONTRACT_RULES]
+    if existing is not None:
+        clash = per_key.join(existing.select(key).distinct(), key, "left_semi").agg(
+            F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("cle_existante")
+        )
+        totals = totals.join(clash, how="inner", on=F.lit(True))
+        rules.append("cle_existante")
+    stacked = ", ".join(f"'{r}', `{r}`" for r in rules)
+    return totals.selectExpr(f"stack({len(rules)}, {stacked}) AS (regle, n_lignes)")
 
 
 def split_by_contract(df: DataFrame):

@@ -28,8 +28,8 @@ from passoire.schema import CLEAN_SCHEMA, POSITION_COLUMNS, STAGING_SCHEMA, TARG
 from passoire.session import new_work_dir
 from passoire.sources.storage import (
     conform,
+    export_snapshot,
     list_children,
-    path_exists,
     read_clean,
     remove_tree,
     write_parquet,
@@ -58,6 +58,11 @@ def stage(extract: DataFrame, departments: Iterable[str], path: str, labels: Ite
     write_parquet(scope_and_columns(extract, departments, labels), path)
 
 
+def drop_staging(spark: SparkSession, staging_path: str) -> None:
+    """Remove the staging copy this job wrote; call only after a successful write."""
+    remove_tree(spark, staging_path)
+
+
 def run_load(spark: SparkSession, extract: DataFrame, departments: Iterable[str], work: str,
              labels: Iterable[str] = TARGET_LABELS) -> LoadResult:
     """Stage, type, split by contract, write both tables, then drop staging."""
@@ -71,7 +76,7 @@ def run_load(spark: SparkSession, extract: DataFrame, departments: Iterable[str]
         write_parquet(flagged.where(F.size("regles") > 0), result.quarantine_path)
     finally:
         flagged.unpersist()
-    remove_tree(spark, staging_path)
+    drop_staging(spark, staging_path)
     return result
 
 
@@ -106,7 +111,7 @@ def append_clean(spark: SparkSession, staging_path: str, target_path: str) -> No
         write_parquet(conform(prepared, CLEAN_SCHEMA), target_path, mode="append")
     finally:
         prepared.unpersist()
-    remove_tree(spark, staging_path)
+    drop_staging(spark, staging_path)
 
 
 def _lot_ids(spark: SparkSession, source_dir: str) -> list[int]:
@@ -218,7 +223,7 @@ def publish_view(spark: SparkSession, clean_path: str, table_name: str, view_nam
     spark.catalog.createTable(table_name, path=clean_path, source="parquet", schema=CLEAN_SCHEMA)
     score_dwellings(spark.table(table_name)).createOrReplaceTempView(view_name)
     if snapshot_path is not None:
-        spark.table(view_name).write.mode("overwrite").parquet(snapshot_path)
+        export_snapshot(spark.table(view_name), snapshot_path)
     return spark.table(view_name)
 
 
@@ -237,13 +242,3 @@ def renovation_priority_report(spark: SparkSession, source_dir: str, work: str |
     return priority_table(view, "gain_financier")
 
 
-__all__ = [
-    "ContractError",
-    "append_clean",
-    "incremental_lot_load",
-    "load_clean_table",
-    "path_exists",
-    "publish_priority_view",
-    "renovation_priority_report",
-    "strict_append_clean",
-]

@@ -37,6 +37,17 @@ def csv_options(separator: str, encoding: str) -> dict[str, str]:
     }
 
 
+def read_staging(spark: SparkSession, path: str, sep: str = ";", encoding: str = "UTF-8") -> DataFrame:
+    """One delimited extract file (or folder of them) with every column as text.
+
+    Column names come from the header line; no type is inferred, so a bad
+    value can never fail the import.
+    """
+    header = spark.read.options(**csv_options(sep, encoding)).csv(path).columns
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in header])
+    return spark.read.schema(schema).options(**csv_options(sep, encoding)).csv(path)
+
+
 def lot_formats(manifest: DataFrame) -> list[tuple[str, str]]:
     rows = manifest.select("separateur", "encodage").distinct().limit(MAX_FORMATS + 1).collect()
     if len(rows) > MAX_FORMATS:

@@ -51,3 +51,15 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p))
+
+
+def create_clean_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Register an empty typed clean table ``name`` stored at ``path``."""
+    spark.createDataFrame([], CLEAN_SCHEMA).write.mode("errorifexists").parquet(path)
+    spark.catalog.createTable(name, path=path, source="parquet", schema=CLEAN_SCHEMA)
+    return spark.table(name)
+
+
+def export_snapshot(df: DataFrame, path: str) -> None:
+    """Write the dashboard's copy of a view, replacing the previous export."""
+    df.write.mode("overwrite").parquet(path)
