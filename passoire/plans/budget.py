@@ -9,6 +9,7 @@ from passoire.operators import ranking, scenarios
 from passoire.operators.scoring import filter_eligible
 from passoire.plans.common import clean_from_source, view_from_source
 from passoire.schema import HYPOTHESES_SCHEMA
+from passoire.session import checkpoint_root
 from passoire.sources.tables import read_hypotheses
 
 _TYPES = {f.name: f.dataType.simpleString() for f in HYPOTHESES_SCHEMA.fields}
@@ -51,6 +52,10 @@ def budget_selection_by_department(spark: SparkSession, source_dir: str, budget:
 def _scored_by_scenario(spark: SparkSession, source_dir: str, complete_only: bool = False):
     rows = scenarios.scenario_rows(read_hypotheses(spark, source_dir), complete_only)
     eligible = filter_eligible(clean_from_source(spark, source_dir))
+    if complete_only:
+        # The selection reads the scored rows several times; keep one written copy.
+        checkpoint_root(spark)
+        eligible = eligible.checkpoint(eager=True)
     return scenarios.score_by_scenario(eligible, rows, _TYPES), rows
 
 

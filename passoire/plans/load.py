@@ -146,7 +146,7 @@ def strict_append_clean(spark: SparkSession, source_dir: str, already_loaded: It
 
 
 def incremental_lot_load(spark: SparkSession, source_dir: str, target: str | None = None,
-                         lots_per_batch: int = 1, max_batches: int | None = None) -> DataFrame:
+                         lots_per_batch: int = 4, max_batches: int | None = None) -> DataFrame:
     """Load import lots in ascending order, each exactly once, resuming after a stop.
 
     Each batch of lots is prepared like a full load, minus the keys already
@@ -154,6 +154,7 @@ def incremental_lot_load(spark: SparkSession, source_dir: str, target: str | Non
     wins).  Its rows go to a fresh folder; only then is a ledger entry naming
     the lots and the folder written.  The table is the union of folders named
     in the ledger, so a batch interrupted before its entry is simply redone.
+    ``lots_per_batch`` trades commit granularity for fewer, larger jobs.
     """
     target = target or new_work_dir(spark, "incremental")
     departments = departments_in_scope(spark, source_dir)
