@@ -114,10 +114,6 @@ def append_clean(spark: SparkSession, staging_path: str, target_path: str) -> No
     drop_staging(spark, staging_path)
 
 
-def _lot_ids(spark: SparkSession, source_dir: str) -> list[int]:
-    return [r[0] for r in read_lots(spark, source_dir).select("lot_id").orderBy("lot_id").collect()]
-
-
 def strict_append_clean(spark: SparkSession, source_dir: str, already_loaded: Iterable[int] | None = None,
                         to_append: Iterable[int] | None = None, work: str | None = None) -> DataFrame:
     """Load lots ``already_loaded``, then append lots ``to_append`` all or nothing.
@@ -125,19 +121,22 @@ def strict_append_clean(spark: SparkSession, source_dir: str, already_loaded: It
     By default every lot but the last is loaded and the last one appended.
     Returns the target after the append; a refused append leaves it as loaded.
     """
-    if already_loaded is None or to_append is None:
-        ids = _lot_ids(spark, source_dir)
-        already_loaded = ids[:-1] if already_loaded is None else already_loaded
-        to_append = ids[-1:] if to_append is None else to_append
-    a, b = sorted(set(already_loaded)), sorted(set(to_append))
-    if set(a) & set(b):
-        raise ValueError("the lot sets must be disjoint")
+    if (already_loaded is None) != (to_append is None):
+        raise ValueError("give both lot sets or neither")
+    if already_loaded is None:
+        last = read_lots(spark, source_dir).agg(F.max("lot_id")).first()[0]
+        in_a, in_b = F.col("lot_id") < F.lit(last), F.col("lot_id") == F.lit(last)
+    else:
+        a, b = sorted(set(already_loaded)), sorted(set(to_append))
+        if set(a) & set(b):
+            raise ValueError("the lot sets must be disjoint")
+        in_a, in_b = F.col("lot_id").isin(a), F.col("lot_id").isin(b)
     work = work or new_work_dir(spark, "append")
     extract = read_extract(spark, source_dir)
     departments = departments_in_scope(spark, source_dir)
-    target = run_load(spark, extract.where(F.col("lot_id").isin(a)), departments, f"{work}/target")
+    target = run_load(spark, extract.where(in_a), departments, f"{work}/target")
     staging_path = f"{work}/staging_append"
-    stage(extract.where(F.col("lot_id").isin(b)), departments, staging_path)
+    stage(extract.where(in_b), departments, staging_path)
     try:
         append_clean(spark, staging_path, target.clean_path)
     except ContractError:

@@ -16,7 +16,8 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "passoire") -> SparkSession:
-    """A session with adaptive execution on, UTC time and the web UI off."""
+    """A session with adaptive execution on, UTC time, the web UI off and the
+    RocksDB state store, which keeps large streaming state off the heap."""
     return (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -28,6 +29,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
         .getOrCreate()
     )
 
