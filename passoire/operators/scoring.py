@@ -58,6 +58,21 @@ def expired_certificates(clean: DataFrame, reference_date: str = "2027-01-01", p
     )
 
 
+def expiring_certificates(clean: DataFrame, reference_date: str = "2027-01-01", months: int = 12,
+                          p: Assumptions = Assumptions()) -> DataFrame:
+    """Scored dwellings whose certificate expires within ``months`` after ``reference_date``.
+
+    A new diagnosis is due before works can be certified; the window is
+    [reference_date, reference_date + months).
+    """
+    start = F.to_date(F.lit(reference_date))
+    scored = score_dwellings(clean, p, keep=("date_fin_validite_dpe",))
+    expiry = F.col("date_fin_validite_dpe")
+    return scored.where((expiry >= start) & (expiry < F.add_months(start, months))).select(
+        "numero_dpe", "date_fin_validite_dpe", "etiquette_dpe", "code_departement_ban", "score_priorite"
+    )
+
+
 def hidden_valid_duplicates(typed_staging: DataFrame) -> DataFrame:
     """Keys whose surviving copy cannot be scored while another copy could.
 

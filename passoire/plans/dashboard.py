@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from passoire.operators import reports
 from passoire.operators.scoring import expired_certificates as expired
+from passoire.operators.scoring import expiring_certificates as expiring
 from passoire.operators.scoring import filter_eligible
 from passoire.plans.common import clean_from_source, view_from_source
 from passoire.schema import Assumptions
@@ -57,5 +58,11 @@ def expired_certificates(spark: SparkSession, source_dir: str, reference_date: s
     return expired(clean_from_source(spark, source_dir), reference_date)
 
 
+def expiring_certificates(spark: SparkSession, source_dir: str, reference_date: str = "2027-01-01",
+                          months: int = 12) -> DataFrame:
+    """Scored dwellings whose certificate expires in the coming months."""
+    return expiring(clean_from_source(spark, source_dir), reference_date, months)
+
+
 def top_dwellings_per_department(spark: SparkSession, source_dir: str, k: int = 100) -> DataFrame:
     return reports.top_dwellings_per_department(view_from_source(spark, source_dir), k)

@@ -242,3 +242,17 @@ def renovation_priority_report(spark: SparkSession, source_dir: str, work: str |
     return priority_table(view, "gain_financier")
 
 
+
+
+def quarantine_report(spark: SparkSession, source_dir: str, work: str | None = None) -> DataFrame:
+    """Run the load, then count the survivors it set aside per rule and lot.
+
+    A survivor breaking several rules counts once under each, so senders can
+    be asked to correct exactly what failed.
+    """
+    work = work or new_work_dir(spark, "quarantine")
+    result = run_load(spark, read_extract(spark, source_dir), departments_in_scope(spark, source_dir), work)
+    quarantined = spark.read.parquet(result.quarantine_path)
+    return quarantined.select("lot_id", F.explode("regles").alias("regle")).groupBy("regle", "lot_id").agg(
+        F.count(F.lit(1)).alias("n_lignes")
+    )

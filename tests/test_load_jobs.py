@@ -113,3 +113,7 @@ def test_renovation_priority_report_matches_sql(spark, sf001, duck001):
 def test_load_of_empty_extract(spark, rows):
     src = write_source(spark, rows=rows, lots=[])
     assert load.load_clean_table(spark, src).count() == 0
+
+
+def test_quarantine_report_matches_sql(spark, sf001, duck001):
+    assert_same_rows(rows_of_spark(load.quarantine_report(spark, sf001)), rows_of_duck(duck001, R.QUARANTINE_REPORT_SQL))
