@@ -54,7 +54,8 @@ def violation_counts(staging: DataFrame, key: str = "numero_dpe", existing: Data
         clash = per_key.join(existing.select(key).distinct(), key, "left_semi").agg(
             F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("cle_existante")
         )
-        totals = totals.join(clash, how="inner", on=F.lit(True))
+        # Both sides are one-row aggregates; join them as scalars.
+        totals = totals.withColumn("_one", F.lit(1)).join(F.broadcast(clash.withColumn("_one", F.lit(1))), "_one")
         rules.append("cle_existante")
     stacked = ", ".join(f"'{r}', `{r}`" for r in rules)
     return totals.selectExpr(f"stack({len(rules)}, {stacked}) AS (regle, n_lignes)")

@@ -82,11 +82,13 @@ def heavy_hitters(df: DataFrame, column: str, support: float = 0.01, error: floa
         _misra_gries(column, k), "item string, count long, rows long"
     )
     merged = summaries.groupBy("item").agg(F.sum("count").alias("nombre"), F.sum("rows").alias("_rows"))
-    total = merged.agg(F.sum("_rows").alias("n"))
+    # The row count is a one-row aggregate, joined to every item as a scalar.
+    total = merged.agg(F.sum("_rows").alias("n")).withColumn("_one", F.lit(1))
     threshold = F.col("n") * F.lit(support - error)
     return (
         merged.where(F.col("item").isNotNull())
-        .join(F.broadcast(total), how="inner", on=F.lit(True))
+        .withColumn("_one", F.lit(1))
+        .join(F.broadcast(total), "_one")
         .where((F.col("nombre") > 0) & (F.col("nombre") >= threshold))
         .select(F.col("item").alias(column), "nombre")
     )
