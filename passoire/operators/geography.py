@@ -60,8 +60,10 @@ def commune_postcode_components(clean: DataFrame) -> DataFrame:
 
     The graph's edges are the distinct (name, postcode) pairs.  Labels start
     at each name's smallest postcode and spread by alternating minimum
-    propagation name -> postcode -> name until no label changes; every round
-    is checkpointed so the plan stays short.
+    propagation name -> postcode -> name until no label changes.  Labels are
+    themselves postcodes, so each round also jumps a postcode's label to its
+    label's label, which halves long chains each round.  Every round is
+    checkpointed so the plan stays short.
     """
     checkpoint_root(clean.sparkSession)
     edges = (
@@ -73,7 +75,10 @@ def commune_postcode_components(clean: DataFrame) -> DataFrame:
     names = edges.groupBy("name").agg(F.min("post").alias("label")).checkpoint(eager=True)
     for _ in range(MAX_ITERATIONS):
         posts = edges.join(names, "name").groupBy("post").agg(F.min("label").alias("label"))
-        updated = edges.join(posts, "post").groupBy("name").agg(F.min("label").alias("label"))
+        jumped = posts.join(
+            posts.select(F.col("post").alias("label"), F.col("label").alias("_next")), "label", "left"
+        ).select("post", F.least(F.col("label"), F.coalesce(F.col("_next"), F.col("label"))).alias("label"))
+        updated = edges.join(jumped, "post").groupBy("name").agg(F.min("label").alias("label"))
         updated = updated.checkpoint(eager=True)
         changed = updated.join(names.withColumnRenamed("label", "_old"), "name").where(
             F.col("label") != F.col("_old")
