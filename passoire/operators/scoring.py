@@ -58,12 +58,13 @@ def expired_certificates(clean: DataFrame, reference_date: str = "2027-01-01", p
     )
 
 
-def expiring_certificates(clean: DataFrame, reference_date: str = "2027-01-01", months: int = 12,
+def expiring_certificates(clean: DataFrame, reference_date: str = "2027-01-01", months: int = 60,
                           p: Assumptions = Assumptions()) -> DataFrame:
     """Scored dwellings whose certificate expires within ``months`` after ``reference_date``.
 
-    A new diagnosis is due before works can be certified; the window is
-    [reference_date, reference_date + months).
+    A certificate running out during a multi-year renovation programme (five
+    years by default) needs a new diagnosis before the works are certified;
+    the window is [reference_date, reference_date + months).
     """
     start = F.to_date(F.lit(reference_date))
     scored = score_dwellings(clean, p, keep=("date_fin_validite_dpe",))

@@ -59,8 +59,8 @@ def expired_certificates(spark: SparkSession, source_dir: str, reference_date: s
 
 
 def expiring_certificates(spark: SparkSession, source_dir: str, reference_date: str = "2027-01-01",
-                          months: int = 12) -> DataFrame:
-    """Scored dwellings whose certificate expires in the coming months."""
+                          months: int = 60) -> DataFrame:
+    """Scored dwellings whose certificate expires during the programme's horizon."""
     return expiring(clean_from_source(spark, source_dir), reference_date, months)
 
 

@@ -173,3 +173,17 @@ def test_publish_replaces_snapshot(spark):
     # Loading the same work folder twice is refused rather than mixing two loads.
     with pytest.raises(Exception):
         load.load_clean_table(spark, src, work=work)
+
+
+def test_global_rankings_never_gather_one_partition(spark, sf001):
+    from passoire.plans import budget
+
+    for job in (budget.renovation_order, budget.select_within_budget, budget.budget_selection_by_scenario,
+                budget.max_dwellings_within_budget):
+        lines = job(spark, sf001)._jdf.queryExecution().executedPlan().toString().splitlines()
+        # No window runs in the final plan, and a single-partition exchange only
+        # ever gathers one partial aggregate row per task.
+        assert not any("Window [" in line for line in lines), job.__name__
+        for i, line in enumerate(lines):
+            if "Exchange SinglePartition" in line:
+                assert "partial_" in lines[i + 1], job.__name__
