@@ -31,12 +31,13 @@ class LotFileStager:
         self.spark, self.landing, self.manifest, self.work = spark, landing, manifest, work
 
     def committed(self) -> dict[int, dict]:
+        if not list_children(self.spark, f"{self.work}/commits"):
+            return {}
+        # Every note is one short line; all are read in a single small job.
         notes = {}
-        for name in list_children(self.spark, f"{self.work}/commits"):
-            rows = self.spark.read.text(f"{self.work}/commits/{name}").collect()
-            if rows:
-                note = json.loads(rows[0][0])
-                notes[int(note["batch"])] = note
+        for (line,) in self.spark.read.text(f"{self.work}/commits/*").collect():
+            note = json.loads(line)
+            notes[int(note["batch"])] = note
         return notes
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
