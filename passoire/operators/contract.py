@@ -24,10 +24,7 @@ def rule_broken(rule: str, column: str, width: int | None) -> Column:
 
 def broken_rules(df: DataFrame) -> Column:
     """Names of the row rules a row breaks, in rule order; empty when none."""
-    return F.filter(
-        F.array(*[F.when(rule_broken(r, c, w), F.lit(r)) for r, c, w in ROW_RULES]),
-        lambda x: x.isNotNull(),
-    )
+    return F.array_compact(F.array(*[F.when(rule_broken(r, c, w), F.lit(r)) for r, c, w in ROW_RULES]))
 
 
 def violation_counts(staging: DataFrame, key: str = "numero_dpe", existing: DataFrame | None = None) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from passoire.operators.contract import broken_rules
 from passoire.operators.conversion import to_typed
 from passoire.operators.dedup import deduplicate
-from passoire.operators.reports import priority_table
+from passoire.operators.reports import lot_completeness, priority_table
 from passoire.operators.scope import scope_and_columns
 from passoire.operators.scoring import score_dwellings
 from passoire.plans.common import departments_in_scope
@@ -151,8 +151,9 @@ def incremental_lot_load(spark: SparkSession, source_dir: str, target: str | Non
     Each batch of lots is prepared like a full load, minus the keys already
     seen in earlier batches (loaded or quarantined: the first occurrence
     wins).  Its rows go to a fresh folder; only then is a ledger entry naming
-    the lots and the folder written.  The table is the union of folders named
-    in the ledger, so a batch interrupted before its entry is simply redone.
+    the lots, their completeness check against the announced line counts,
+    and the folder written.  The table is the union of folders named in the
+    ledger, so a batch interrupted before its entry is simply redone.
     ``lots_per_batch`` trades commit granularity for fewer, larger jobs.
     """
     target = target or new_work_dir(spark, "incremental")
@@ -178,8 +179,12 @@ def incremental_lot_load(spark: SparkSession, source_dir: str, target: str | Non
             write_parquet(flagged.where(F.size("regles") > 0), f"{target}/quarantine/{name}")
         finally:
             flagged.unpersist()
-        entry = spark.createDataFrame([(int(i), name) for i in batch], "lot_id long, folder string")
-        entry.coalesce(1).write.mode("errorifexists").json(f"{target}/ledger/{name}")
+        # Each lot's completeness check goes into the ledger with the commit.
+        checks = lot_completeness(
+            read_lots(spark, source_dir).where(F.col("lot_id").isin(batch)),
+            extract.where(F.col("lot_id").isin(batch)),
+        ).select("lot_id", F.lit(name).alias("folder"), "lignes_annoncees", "lignes_distinctes", "conforme")
+        checks.coalesce(1).write.mode("errorifexists").json(f"{target}/ledger/{name}")
         done += 1
     return read_incremental(spark, target)
 
@@ -187,7 +192,9 @@ def incremental_lot_load(spark: SparkSession, source_dir: str, target: str | Non
 def _read_ledger(spark: SparkSession, target: str):
     if not list_children(spark, f"{target}/ledger"):
         return None
-    return spark.read.schema("lot_id long, folder string").json(f"{target}/ledger/*")
+    return spark.read.schema(
+        "lot_id long, folder string, lignes_annoncees long, lignes_distinctes long, conforme boolean"
+    ).json(f"{target}/ledger/*")
 
 
 def _committed_folders(ledger) -> list[str]:

@@ -71,6 +71,9 @@ def test_incremental_resumes_and_equals_full_load(spark, sf001):
     assert first.count() > 0
     final = load.incremental_lot_load(spark, sf001, target=target)
     again = load.incremental_lot_load(spark, sf001, target=target)
+    ledger = spark.read.json(f"{target}/ledger/*")
+    assert ledger.count() == spark.read.parquet(f"{sf001}/lots_import.parquet").count()
+    assert "conforme" in ledger.columns
     full = load.load_clean_table(spark, sf001)
     assert_same_rows(rows_of_spark(final), rows_of_spark(full))
     assert again.count() == final.count()
