@@ -75,25 +75,25 @@ def number_within_groups(df: DataFrame, key: str, order: Sequence[Column], lead:
     lead = list(lead)
 
     def run(batches):
-        pid = None
         carry_key, carry_n = None, 0
+        following = None
         pending = None
         for pdf in batches:
-            if pid is None and len(pdf):
-                pid = int(pdf["_pid"].iloc[0])
-            out = pdf.drop(columns=["_pid", "_pos"])
             n = len(pdf)
             if n == 0:
                 continue
+            if carry_key is None:
+                # First rows of the partition: continue its key's numbering from
+                # the rows earlier partitions hold.
+                before, following = summary.get(int(pdf["_pid"].iloc[0]), (0, None))
+                carry_key, carry_n = pdf[key].iloc[0], before
+            out = pdf.drop(columns=["_pid", "_pos"])
             keys = pdf[key].to_numpy()
             change = np.ones(n, dtype=bool)
             change[1:] = keys[1:] != keys[:-1]
             run_id = np.cumsum(change)
             idx = np.arange(n)
             start = idx[change][run_id - 1]
-            before, nxt = summary.get(pid, (0, None))
-            if carry_key is None:
-                carry_key, carry_n = keys[0], before
             continues = (run_id == 1) & (keys == carry_key)
             numbers = idx - start + 1 + np.where(continues, carry_n, 0)
             out[number_col] = numbers.astype("int64")
@@ -103,6 +103,7 @@ def number_within_groups(df: DataFrame, key: str, order: Sequence[Column], lead:
                 shifted = pdf[c].astype("Int64").shift(-1)
                 out[f"next_{c}"] = shifted.where(pd.Series(same_next, index=pdf.index), pd.NA)
             carry_key, carry_n = keys[-1], int(numbers[-1])
+            # A batch's last row may be followed by the next batch's first row.
             if pending is not None:
                 prev_out, prev_last_key = pending
                 if prev_last_key == keys[0]:
@@ -112,9 +113,8 @@ def number_within_groups(df: DataFrame, key: str, order: Sequence[Column], lead:
             pending = (out, keys[-1])
         if pending is not None:
             prev_out, _ = pending
-            before, nxt = summary.get(pid, (0, None))
-            if nxt is not None:
-                for c, v in zip(lead, nxt):
+            if following is not None:
+                for c, v in zip(lead, following):
                     prev_out.iloc[-1, prev_out.columns.get_loc(f"next_{c}")] = v
             yield prev_out
 
