@@ -10,7 +10,8 @@ the work spread out instead:
 2. checkpoint that result to the shared checkpoint folder, so both passes
    below read the same partitions and a lost executor re-reads the files;
 3. aggregate each partition's row count and sums -- one small row per
-   partition and group -- and turn them into offsets;
+   partition and group -- and turn them into offsets, handed to the tasks
+   with the function;
 4. stream every partition once through an Arrow-batched pandas function
    that adds its local running count and sums to the partition's offsets.
 """
@@ -20,30 +21,27 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from passoire.session import checkpoint_root
 
-# Offsets are broadcast; they hold one row per partition and group.
+# Offsets go to every task with the function; one per partition and group.
 MAX_OFFSET_ROWS = 1_000_000
 
 
-def _local_totals(group: list[str], sums: list[str], rank_col: str):
-    helper = ["_pid", "_off_n", *[f"_off_{s}" for s in sums], *[f"_val_{s}" for s in sums]]
+def _local_totals(group: list[str], sums: list[str], rank_col: str, offsets: dict):
+    helper = ["_pid", *[f"_val_{s}" for s in sums]]
 
     def run(batches):
         carry_key, carry_n, carry_s = None, 0, {s: 0.0 for s in sums}
         for pdf in batches:
-            out = pdf.drop(columns=helper)
             n = len(pdf)
             if n == 0:
-                out[rank_col] = np.zeros(0, dtype="int64")
-                for s in sums:
-                    out[s] = np.zeros(0, dtype="float64")
-                yield out
                 continue
+            pid = int(pdf["_pid"].iloc[0])
+            out = pdf.drop(columns=helper)
             # Rows arrive sorted by group, so each group is one contiguous run.
             change = np.zeros(n, dtype=bool)
             change[0] = True
@@ -52,17 +50,21 @@ def _local_totals(group: list[str], sums: list[str], rank_col: str):
                 change[1:] |= arr[1:] != arr[:-1]
             run_id = np.cumsum(change)
             idx = np.arange(n)
-            start = idx[change][run_id - 1]
-            first_key = tuple(pdf[g].iloc[0] for g in group)
-            continues = (run_id == 1) & (carry_key == first_key)
+            run_starts = idx[change]
+            start = run_starts[run_id - 1]
+            run_keys = [tuple(pdf[g].iloc[i] for g in group) for i in run_starts]
+            run_offsets = [offsets.get((pid, *k), (0, {})) for k in run_keys]
+            continues = (run_id == 1) & (carry_key == run_keys[0])
             local_n = idx - start + 1 + np.where(continues, carry_n, 0)
-            out[rank_col] = (pdf["_off_n"].to_numpy() + local_n).astype("int64")
+            off_n = np.array([o[0] for o in run_offsets], dtype="int64")[run_id - 1]
+            out[rank_col] = (off_n + local_n).astype("int64")
             last = {}
             for s in sums:
                 vals = np.nan_to_num(pdf[f"_val_{s}"].to_numpy(dtype="float64"), nan=0.0)
                 cs = np.cumsum(vals)
                 local = cs - (cs[start] - vals[start]) + np.where(continues, carry_s[s], 0.0)
-                out[s] = pdf[f"_off_{s}"].to_numpy(dtype="float64") + local
+                off = np.array([o[1].get(s, 0.0) for o in run_offsets], dtype="float64")[run_id - 1]
+                out[s] = off + local
                 last[s] = float(local[-1])
             carry_key = tuple(pdf[g].iloc[-1] for g in group)
             carry_n = int(local_n[-1])
@@ -72,6 +74,17 @@ def _local_totals(group: list[str], sums: list[str], rank_col: str):
     return run
 
 
+def _offsets(stats: list, group: list[str], names: list[str]) -> dict:
+    """Rows and sums of each group in the partitions before each partition."""
+    offsets, running = {}, {}
+    for row in sorted(stats, key=lambda r: r["_pid"]):
+        key = tuple(row[g] for g in group)
+        n, totals = running.get(key, (0, {m: 0.0 for m in names}))
+        offsets[(row["_pid"], *key)] = (n, dict(totals))
+        running[key] = (n + row["_n"], {m: totals[m] + (row[f"_s_{m}"] or 0.0) for m in names})
+    return offsets
+
+
 def running_totals(df: DataFrame, order: Sequence[Column], sums: Mapping[str, Column],
                    group: Sequence[str] = (), rank_col: str = "rang") -> DataFrame:
     """Add a 1-based rank and running sums along ``order``, per ``group``.
@@ -79,7 +92,7 @@ def running_totals(df: DataFrame, order: Sequence[Column], sums: Mapping[str, Co
     ``order`` must be a total order (end it with a unique key) so ranks are
     repeatable.  ``sums`` maps output names to value expressions; NULL counts
     as 0.  ``group`` columns must be non-NULL and hold few distinct values
-    (such as scenarios), since offsets hold one row per partition and group.
+    (such as scenarios), since offsets hold one entry per partition and group.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
@@ -88,33 +101,23 @@ def running_totals(df: DataFrame, order: Sequence[Column], sums: Mapping[str, Co
     with_values = df.select("*", *[c.cast("double").alias(f"_val_{n}") for n, c in sums.items()])
     ordered = with_values.orderBy(*[F.col(g).asc() for g in group], *order).checkpoint(eager=True)
     tagged = ordered.withColumn("_pid", F.spark_partition_id())
-
-    stats = tagged.groupBy("_pid", *group).agg(
-        F.count(F.lit(1)).alias("_n"),
-        *[F.sum(F.coalesce(F.col(f"_val_{n}"), F.lit(0.0))).alias(f"_s_{n}") for n in names],
-    )
-    before = (Window.partitionBy(*group) if group else Window).orderBy("_pid").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = stats.select(
-        "_pid",
-        *group,
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).cast("long").alias("_off_n"),
-        *[F.coalesce(F.sum(f"_s_{n}").over(before), F.lit(0.0)).alias(f"_off_{n}") for n in names],
-    ).checkpoint(eager=True)
-    if offsets.count() > MAX_OFFSET_ROWS:
-        raise ValueError("too many partition and group offsets to broadcast; use fewer groups")
-
-    # A broadcast join streams each partition in its sorted order.
-    joined = tagged.join(F.broadcast(offsets), on=["_pid", *group], how="inner").select(
-        *with_values.columns, "_pid", "_off_n", *[f"_off_{n}" for n in names]
+    stats = (
+        tagged.groupBy("_pid", *group)
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            *[F.sum(F.coalesce(F.col(f"_val_{n}"), F.lit(0.0))).alias(f"_s_{n}") for n in names],
+        )
+        .limit(MAX_OFFSET_ROWS + 1)
+        .collect()
     )
+    if len(stats) > MAX_OFFSET_ROWS:
+        raise ValueError("too many partition and group offsets; use fewer groups")
     out_schema = T.StructType(
         list(df.schema.fields)
         + [T.StructField(rank_col, T.LongType())]
         + [T.StructField(n, T.DoubleType()) for n in names]
     )
-    return joined.mapInPandas(_local_totals(group, names, rank_col), out_schema)
+    return tagged.mapInPandas(_local_totals(group, names, rank_col, _offsets(stats, group, names)), out_schema)
 
 
 def renovation_order(view: DataFrame) -> DataFrame:
