@@ -22,6 +22,8 @@ from passoire.sources.storage import list_children, write_parquet
 from passoire.schema import STAGING_SCHEMA
 
 _LOT_DIR = re.compile(r"lot_id=(-?\d+)")
+# Files older than this behind the newest one are not picked up (Spark's default is a week).
+MAX_FILE_AGE = "365d"
 
 
 class LotFileStager:
@@ -79,6 +81,7 @@ def stage_landing_folder(spark: SparkSession, landing: str, manifest: DataFrame,
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length long, content binary, lot_id long")
         .option("pathGlobFilter", "*.csv")
+        .option("maxFileAge", MAX_FILE_AGE)
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
