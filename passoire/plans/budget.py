@@ -16,7 +16,7 @@ _TYPES = {f.name: f.dataType.simpleString() for f in HYPOTHESES_SCHEMA.fields}
 
 
 def reference_budget(spark: SparkSession, source_dir: str) -> float:
-    """The budget of scenario 1, the reference assumptions."""
+    """The budget of scenario 1, the baseline assumptions."""
     row = read_hypotheses(spark, source_dir).where(F.col("scenario_id") == 1).select("budget_total").first()
     if row is None or row[0] is None:
         raise ValueError("scenario 1 has no budget; pass one explicitly")

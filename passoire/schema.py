@@ -176,7 +176,7 @@ TARGET_LABELS = ("F", "G")
 
 @dataclass(frozen=True)
 class Assumptions:
-    """Renovation model parameters; the defaults are the reference values.
+    """Renovation model parameters; the defaults are the baseline values (scenario 1).
 
     ``cost_per_m2_g`` and ``cost_per_m2_f`` price the works; any other label
     has no cost.  The score divides by ``cost_per_m2_g`` for G and by
