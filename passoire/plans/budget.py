@@ -15,7 +15,7 @@ from passoire.sources.tables import read_hypotheses
 _TYPES = {f.name: f.dataType.simpleString() for f in HYPOTHESES_SCHEMA.fields}
 
 
-def reference_budget(spark: SparkSession, source_dir: str) -> float:
+def _baseline_budget(spark: SparkSession, source_dir: str) -> float:
     """The budget of scenario 1, the baseline assumptions."""
     row = read_hypotheses(spark, source_dir).where(F.col("scenario_id") == 1).select("budget_total").first()
     if row is None or row[0] is None:
@@ -31,21 +31,21 @@ def renovation_order(spark: SparkSession, source_dir: str) -> DataFrame:
 def select_within_budget(spark: SparkSession, source_dir: str, budget: float | None = None) -> DataFrame:
     """The top of the ranking whose running cost fits the budget (greedy)."""
     if budget is None:
-        budget = reference_budget(spark, source_dir)
+        budget = _baseline_budget(spark, source_dir)
     return ranking.greedy_prefix(renovation_order(spark, source_dir), budget)
 
 
 def max_dwellings_within_budget(spark: SparkSession, source_dir: str, budget: float | None = None) -> DataFrame:
     """Most dwellings one budget can renovate, cheapest first."""
     if budget is None:
-        budget = reference_budget(spark, source_dir)
+        budget = _baseline_budget(spark, source_dir)
     return ranking.max_dwellings_within_budget(view_from_source(spark, source_dir), budget)
 
 
 def budget_selection_by_department(spark: SparkSession, source_dir: str, budget: float | None = None) -> DataFrame:
     """Where the greedy budget selection's dwellings and money go, per department."""
     if budget is None:
-        budget = reference_budget(spark, source_dir)
+        budget = _baseline_budget(spark, source_dir)
     return ranking.budget_selection_by_department(view_from_source(spark, source_dir), budget)
 
 
