@@ -21,7 +21,7 @@ LOT_FILE_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in LOT_FI
 MAX_FORMATS = 100
 
 
-def csv_options(separator: str, encoding: str) -> dict[str, str]:
+def csv_options(separator: str, encoding: str, mode: str = "FAILFAST") -> dict[str, str]:
     """Reader and writer options that keep every value as it is: fields quoted
     when needed, quotes doubled, line breaks inside quotes, spaces kept."""
     return {
@@ -33,7 +33,7 @@ def csv_options(separator: str, encoding: str) -> dict[str, str]:
         "multiLine": "true",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
-        "mode": "FAILFAST",
+        "mode": mode,
     }
 
 
@@ -64,18 +64,39 @@ def to_staging(files: DataFrame) -> DataFrame:
     )
 
 
-def _reader(spark: SparkSession, separator: str, encoding: str):
-    schema = T.StructType([*LOT_FILE_SCHEMA.fields, T.StructField("lot_id", T.LongType())])
-    return spark.read.schema(schema).options(**csv_options(separator, encoding))
+CORRUPT = "_ligne_illisible"
+
+
+def _reader(spark: SparkSession, separator: str, encoding: str, keep_corrupt: bool = False):
+    fields = [*LOT_FILE_SCHEMA.fields, T.StructField("lot_id", T.LongType())]
+    if keep_corrupt:
+        fields.append(T.StructField(CORRUPT, T.StringType()))
+        options = {**csv_options(separator, encoding, "PERMISSIVE"), "columnNameOfCorruptRecord": CORRUPT}
+    else:
+        options = csv_options(separator, encoding)
+    return spark.read.schema(T.StructType(fields)).options(**options)
 
 
 def read_lot_files(spark: SparkSession, folder: str, manifest: DataFrame) -> DataFrame:
-    """Every lot file under ``folder`` as staging rows, all fields text."""
+    """Every lot file under ``folder`` as staging rows, all fields text.
+
+    Each pass parses the folder with one format and keeps the lots using it;
+    Spark's dynamic partition pruning usually skips the other lots' folders.
+    Lines that do not parse are tolerated while reading, since a pass may see
+    files of another format, and fail the job only if they belong to a lot of
+    that pass's format: no value is ever dropped silently.
+    """
     parts = []
     for separator, encoding in lot_formats(manifest):
         lots = manifest.where((F.col("separateur") == separator) & (F.col("encodage") == encoding)).select("lot_id")
-        parsed = _reader(spark, separator, encoding).csv(folder)
-        parts.append(parsed.join(lots, "lot_id", "left_semi"))
+        parsed = _reader(spark, separator, encoding, keep_corrupt=True).csv(folder)
+        kept = parsed.join(lots, "lot_id", "left_semi")
+        # The check rides on a kept column, so it runs after the lot filter.
+        ligne = F.when(
+            F.col(CORRUPT).isNotNull(),
+            F.raise_error(F.concat(F.lit("unreadable line in lot "), F.col("lot_id").cast("string"))),
+        ).otherwise(F.col("ligne"))
+        parts.append(kept.select(*[ligne.alias(c) if c == "ligne" else F.col(c) for c in kept.columns if c != CORRUPT]))
     if not parts:
         return to_staging(spark.createDataFrame([], T.StructType([*LOT_FILE_SCHEMA.fields, T.StructField("lot_id", T.LongType())])))
     out = parts[0]
