@@ -172,7 +172,12 @@ def incremental_lot_load(spark: SparkSession, source_dir: str, target: str | Non
         scoped = scope_and_columns(extract.where(F.col("lot_id").isin(batch)), departments)
         flagged = _prepare(scoped)
         if seen is not None:
-            flagged = flagged.join(seen, "numero_dpe", "left_anti")
+            # Narrow the committed keys to this batch's keys first: the batch
+            # side is small, so adaptive execution broadcasts it and the
+            # committed keys are filtered where they are read, not shuffled.
+            batch_keys = flagged.select("numero_dpe").where(F.col("numero_dpe").isNotNull()).distinct()
+            seen_here = seen.join(batch_keys, "numero_dpe", "left_semi")
+            flagged = flagged.join(seen_here, "numero_dpe", "left_anti")
         flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             write_parquet(conform(flagged.where(F.size("regles") == 0), CLEAN_SCHEMA), f"{target}/rows/{name}")
