@@ -48,7 +48,8 @@ def violation_counts(staging: DataFrame, key: str = "numero_dpe", existing: Data
     )
     rules = [r for r, _, _ in CONTRACT_RULES]
     if existing is not None:
-        clash = per_key.join(existing.select(key).distinct(), key, "left_semi").agg(
+        present = existing.select(key).join(per_key.select(key), key, "left_semi").distinct()
+        clash = per_key.join(present, key, "left_semi").agg(
             F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("cle_existante")
         )
         # Both sides are one-row aggregates; join them as scalars.

@@ -99,9 +99,14 @@ def append_clean(spark: SparkSession, staging_path: str, target_path: str) -> No
         StorageLevel.MEMORY_AND_DISK
     )
     try:
-        target_keys = read_clean(spark, target_path).select("numero_dpe")
         broken = prepared.where(F.size("regles") > 0).limit(1).count()
-        clashing = prepared.join(target_keys, "numero_dpe", "left_semi").limit(1).count()
+        # The batch's keys are the small side: the target's keys are filtered
+        # against them where they are read.
+        batch_keys = prepared.select("numero_dpe").where(F.col("numero_dpe").isNotNull()).distinct()
+        clashing = (
+            read_clean(spark, target_path).select("numero_dpe").join(batch_keys, "numero_dpe", "left_semi")
+            .limit(1).count()
+        )
         if broken or clashing:
             raise ContractError(
                 "append refused: " + ", ".join(
