@@ -187,3 +187,33 @@ def test_global_rankings_never_gather_one_partition(spark, sf001):
         for i, line in enumerate(lines):
             if "Exchange SinglePartition" in line:
                 assert "partial_" in lines[i + 1], job.__name__
+
+
+def test_slicer_states_keep_null_values_apart_from_open_slicers(spark):
+    rows = [
+        ("A", None, "G", None, None, 50.0, "Paris", "75011", None, 450.0, None),
+        ("B", None, "F", None, None, 40.0, "Paris", "75011", "75", 400.0, None),
+    ]
+    view = score_dwellings(spark.createDataFrame(rows, CLEAN_SCHEMA))
+    states = {(r[0], r[1], r[2], r[3]): r[4] for r in reports.kpis_all_slicer_states(view).collect()}
+    assert states[(False, False, "G", None)] == 1
+    assert states[(False, True, "G", None)] == 1
+    assert states[(True, False, None, None)] == 1
+    assert states[(True, True, None, None)] == 2
+    assert len(states) == 2 + 2 + 2 + 1
+
+
+def test_score_histogram_bands_negative_scores(spark):
+    # Made-up rows with very low energy use, giving negative scores.
+    rows = [
+        ("A", None, "F", None, None, 50.0, "X", "1", "75", -2000.0, None),
+        ("B", None, "F", None, None, 50.0, "X", "1", "75", 450.0, None),
+    ]
+    view = score_dwellings(spark.createDataFrame(rows, CLEAN_SCHEMA))
+    scores = {r[0]: r[1] for r in view.select("numero_dpe", "score_priorite").collect()}
+    bands = {(r[0], r[1]): r[2] for r in reports.score_histogram(view).collect()}
+    expected = {}
+    for s in scores.values():
+        band = math.floor(round(s * 10000) / 500)
+        expected[("F", band)] = expected.get(("F", band), 0) + 1
+    assert bands == expected and min(b for _, b in bands) < 0
