@@ -10,7 +10,13 @@ import pytest
 from passoire.plans import geography
 from passoire.plans import reference_sql as R
 from passoire.plans.common import clean_from_source, view_from_source
-from tests.conftest import assert_same_rows, rows_of_duck, rows_of_spark
+from tests.conftest import assert_same_rows, data_dir, rows_of_duck, rows_of_spark
+
+
+@pytest.fixture(params=["sf0.01", "odd"])
+def source(request):
+    """The regular tables and the small ones with NULLs and repeated keys."""
+    return data_dir(request.param)
 
 SIMPLE = [
     (geography.commune_name_variants, R.COMMUNE_NAME_VARIANTS_SQL),
@@ -24,12 +30,12 @@ def test_matches_sql(spark, sf001, duck001, job, sql):
     assert_same_rows(rows_of_spark(job(spark, sf001)), rows_of_duck(duck001, sql))
 
 
-def test_quantiles_within_rank_bound(spark, sf001):
-    view = view_from_source(spark, sf001).select("etiquette_dpe", "score_priorite").collect()
+def test_quantiles_within_rank_bound(spark, source):
+    view = view_from_source(spark, source).select("etiquette_dpe", "score_priorite").collect()
     scores = defaultdict(list)
     for label, score in view:
         scores[label].append(score)
-    result = geography.approx_score_quantiles(spark, sf001).collect()
+    result = geography.approx_score_quantiles(spark, source).collect()
     assert len(result) == 5 * len(scores)
     for label, p, value in result:
         ordered = sorted(scores[label])
@@ -39,24 +45,24 @@ def test_quantiles_within_rank_bound(spark, sf001):
         assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n
 
 
-def test_distinct_postcodes_within_five_percent(spark, sf001):
-    view = view_from_source(spark, sf001).select("code_departement_ban", "code_postal_ban").collect()
+def test_distinct_postcodes_within_five_percent(spark, source):
+    view = view_from_source(spark, source).select("code_departement_ban", "code_postal_ban").collect()
     exact = defaultdict(set)
     for dept, post in view:
         exact[dept]
         if post is not None:
             exact[dept].add(post)
-    result = {d: n for d, n in geography.approx_distinct_postcodes_by_department(spark, sf001).collect()}
+    result = {d: n for d, n in geography.approx_distinct_postcodes_by_department(spark, source).collect()}
     assert set(result) == set(exact)
     for dept, posts in exact.items():
         assert abs(result[dept] - len(posts)) <= round(0.05 * len(posts))
 
 
-def test_heavy_hitters_bounds(spark, sf001):
-    names = [r[0] for r in view_from_source(spark, sf001).select("nom_commune_ban").collect()]
+def test_heavy_hitters_bounds(spark, source):
+    names = [r[0] for r in view_from_source(spark, source).select("nom_commune_ban").collect()]
     n = len(names)
     exact = Counter(x for x in names if x is not None)
-    result = dict(geography.approx_commune_heavy_hitters(spark, sf001).collect())
+    result = dict(geography.approx_commune_heavy_hitters(spark, source).collect())
     for name, c in exact.items():
         if c >= 0.01 * n:
             assert name in result
@@ -101,9 +107,9 @@ def _components(pairs):
     return out
 
 
-def test_components_match_union_find(spark, sf001):
-    clean = clean_from_source(spark, sf001).select("nom_commune_ban", "code_postal_ban").collect()
+def test_components_match_union_find(spark, source):
+    clean = clean_from_source(spark, source).select("nom_commune_ban", "code_postal_ban").collect()
     pairs = {(a, b) for a, b in clean if a is not None and b is not None}
     expected = _components(pairs)
-    actual = {r[0]: (r[1], r[2], r[3]) for r in geography.commune_postcode_components(spark, sf001).collect()}
+    actual = {r[0]: (r[1], r[2], r[3]) for r in geography.commune_postcode_components(spark, source).collect()}
     assert actual == expected
