@@ -234,3 +234,23 @@ def label_grid_consistency(clean: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("nombre_logements"))
         .withColumn("coherent", F.coalesce(F.col("etiquette_dpe") == F.col("etiquette_grille"), F.lit(False)))
     )
+
+
+# Years from which a dwelling with the label may no longer be let: G from 2025, F from 2028.
+RENTAL_BAN_YEARS = (("G", 2025), ("F", 2028))
+
+
+def rent_at_risk_by_deadline(view: DataFrame) -> DataFrame:
+    """Dwellings, yearly rent and works budget per department, label and rental-ban year.
+
+    The ban year tells whether the rent is already lost (G) or at risk at a
+    later date (F); other labels have no ban year.
+    """
+    ban = F.lit(None).cast("int")
+    for label, year in RENTAL_BAN_YEARS:
+        ban = F.when(F.col("etiquette_dpe") == F.lit(label), F.lit(year)).otherwise(ban)
+    return view.groupBy("code_departement_ban", "etiquette_dpe", ban.alias("annee_interdiction")).agg(
+        F.count("numero_dpe").alias("nombre_logements"),
+        exact_sum("gain_financier").alias("loyer_annuel"),
+        exact_sum("cout_travaux").alias("budget_travaux"),
+    )

@@ -64,5 +64,10 @@ def expiring_certificates(spark: SparkSession, source_dir: str, reference_date:
     return expiring(clean_from_source(spark, source_dir), reference_date, months)
 
 
+def rent_at_risk_by_deadline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly rent lost or at risk per department, label and rental-ban year."""
+    return reports.rent_at_risk_by_deadline(view_from_source(spark, source_dir))
+
+
 def top_dwellings_per_department(spark: SparkSession, source_dir: str, k: int = 100) -> DataFrame:
     return reports.top_dwellings_per_department(view_from_source(spark, source_dir), k)
