@@ -1,194 +1,129 @@
-"""Text scores from word counts and a probabilistic suffix tree that spells new words.
-
-A word's probability is its count's share, plus its spelling's share of the
-probability kept for new words.  That part is as large as the share of words
-seen once.  The tree learns from every distinct word once, since new words
-resemble rare ones more than frequent ones.
-
-The tree predicts the next character from the longest retained context.  A
-context is a stretch of characters that ends where the next one starts and goes
-back no further than the start of its word.  It is retained when its next
-characters differ clearly from those of its longest retained suffix, and each
-distribution is smoothed with that suffix's.
-
-A context must also make up a fixed share of all places.  So there are at most
-``DEPTH / LEAST_SHARE`` of them however large the corpus is, and the tree can be
-sent to every task.  Word counts have no such bound; they stay distributed.
+"""Text scores from a probabilistic suffix tree over words.
+
+The most frequent words are symbols of their own, all others share one, and each
+text ends with an end symbol.  The tree predicts the next symbol from the
+longest retained context of up to three symbols.  A context is retained when
+what follows it differs from what follows its suffix by more than chance would
+explain, and its distribution is smoothed with that suffix's.  A word without a
+symbol takes its part of the shared symbol by its count; words not seen in
+training share what singly seen words suggest for them.
+
+Alphabet and contexts are bounded: a context makes up a fixed share of all
+places, so the tree is small for any corpus.  Word counts have no bound and stay
+distributed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
-from itertools import chain
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from passoire.llm.samples import fold
-from passoire.llm.words import lower_ascii, mix, split_words
+from passoire.llm.words import split_words
 from passoire.session import new_work_dir
 
-#: Characters that mark a word's start and end.
-START, STOP = 1, 2
-DEPTH = 8
-#: Contexts are searched for in stages, each building on the suffixes kept so far.
-STAGES = ((0, 1, 2, 3), (4, 5), (6, 7, 8))
-LEAST_SHARE = 5e-5
-#: Words that one task looks at together while it gathers contexts.
-WORDS_AT_ONCE = 300_000
-#: A context stays if its log-likelihood gain over its suffix exceeds this for the corpus and for each use.
-LEAST_GAIN, LEAST_GAIN_EACH = 10.0, 0.01
-SMOOTHING = 2.0
-CHARACTERS = 0x110000
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-
-
-def spelled(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Words of one length as rows of characters between START and STOP, with their positions."""
-    lengths = np.fromiter(map(len, words), np.int64, len(words))
-    order = np.argsort(lengths, kind="stable")
-    for group in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1):
-        if len(group):
-            width = int(lengths[group[0]])
-            for chosen in np.array_split(group, len(group) * (width + 2) // 500_000 + 1):
-                letters = np.array([words[i] for i in chosen], f"<U{max(width, 1)}").view(np.uint32).reshape(len(chosen), -1)[:, :width]
-                yield chosen, np.pad(letters, ((0, 0), (1, 1)), constant_values=((0, 0), (START, STOP)))
-
-
-def contexts(rows: np.ndarray, depth: int) -> np.ndarray:
-    """A hash of the ``depth`` characters before every place that has as many, from place 1 on."""
-    places = rows.shape[1] - max(depth, 1)
-    out = np.full((len(rows), max(places, 0)), depth + 1, np.uint64)
-    for i in range(depth if places > 0 else 0):
-        out = out * _BASE + rows[:, i : i + places]
-    return mix(out)
-
-
-def look_up(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> np.ndarray:
-    """The values of sorted keys; 0 for others."""
-    known, values = table
-    if not len(known):
-        return np.zeros(keys.shape)
-    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-    return np.where(known[at] == keys, values[at], 0.0)
-
+#: Number of symbols; the first stands for all words without their own, the second for a text's end.
+SYMBOLS = 1024
+OTHER, END = 0, 1
+DEPTH = 3
+LEAST_SHARE = 1e-3
+SMOOTHING = 5.0
 
-def pair(context: np.ndarray, symbol: np.ndarray) -> np.ndarray:
-    return mix(context * _BASE + symbol.astype(np.uint64))
 
+def context_codes(symbols: np.ndarray, depth: int) -> np.ndarray:
+    """The ``depth`` symbols before each place as one number, -1 where the text has fewer.
 
-def by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys)
-    return keys[order], values[order]
+    ``symbols`` holds whole texts, each with its end.  The end before a text
+    counts as its oldest context.
+    """
+    before = np.concatenate([np.full(depth, END), symbols]).astype(np.int64)
+    code, inside = np.zeros(len(symbols), np.int64), np.ones(len(symbols), bool)
+    for back in range(depth, 0, -1):
+        symbol = before[depth - back : len(before) - back]
+        code = code * SYMBOLS + symbol
+        if back < depth:
+            inside &= symbol != END
+    return np.where(inside, code, -1)
+
+
+def positions(known: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """The place of each code among sorted known ones, -1 for others."""
+    if not len(known):
+        return np.full(len(codes), -1)
+    at = np.minimum(np.searchsorted(known, codes), len(known) - 1)
+    return np.where(known[at] == codes, at, -1)
 
 
 @dataclass
 class SuffixTree:
-    """For each depth, the retained contexts with their totals, and what follows them with its counts."""
+    """For each depth, the codes of frequent contexts and the next-symbol chances of their longest retained suffix."""
 
-    totals: dict[int, tuple[np.ndarray, np.ndarray]] = field(default_factory=dict)
-    counts: dict[int, tuple[np.ndarray, np.ndarray]] = field(default_factory=dict)
-
-    def chances(self, rows: np.ndarray) -> np.ndarray:
-        """The probability of every character but the first, given those before it."""
-        out = np.full((len(rows), rows.shape[1] - 1), 1 / CHARACTERS)
-        for depth, totals in self.totals.items():
-            start = max(depth, 1)
-            if rows.shape[1] <= start:
-                continue
-            keys = contexts(rows, depth)
-            total = look_up(totals, keys)
-            some = total > 0
-            own = look_up(self.counts[depth], pair(keys[some], rows[:, start:][some]))
-            view = out[:, start - 1 :]
-            view[some] = (own + SMOOTHING * view[some]) / (total[some] + SMOOTHING)
-        return out
+    levels: list[tuple[np.ndarray, np.ndarray]]
 
-    def log10(self, words: list[str]) -> np.ndarray:
-        """The log probability of spelling each word, its end included."""
-        out = np.zeros(len(words))
-        for chosen, rows in spelled(words):
-            out[chosen] = np.log10(self.chances(rows)).sum(1)
+    def chances(self, symbols: np.ndarray) -> np.ndarray:
+        """The probability of every symbol of whole texts given those before it."""
+        out = np.zeros(len(symbols))
+        for depth, (known, table) in enumerate(self.levels):
+            at = positions(known, context_codes(symbols, depth))
+            out = np.where(at >= 0, table[at, symbols], out)
         return out
 
 
-def followers(vocabulary: DataFrame, depths: tuple[int, ...], frequent: np.ndarray) -> DataFrame:
-    """How often, over all distinct words, every character follows each context of the given depths.
-
-    ``suffix`` is the context without its first character.  Contexts of later
-    stages count only if their suffix of the stage before is in ``frequent``.
-    """
-    inner = depths[0] - 1
-
-    def gathered(words: list[str]) -> Iterator[pa.RecordBatch]:
-        for depth in depths:
-            parts = []
-            for _, rows in spelled(words):
-                start = max(depth, 1)
-                if rows.shape[1] <= start:
-                    continue
-                keys = contexts(rows, depth)
-                suffix = contexts(rows, depth - 1)[:, -keys.shape[1] :] if depth else keys
-                some = np.isin(contexts(rows, inner)[:, -keys.shape[1] :], frequent) if inner > 0 else np.ones(keys.shape, bool)
-                parts.append((keys[some], suffix[some], rows[:, start:][some]))
-            if parts:
-                keys, suffix, symbol = map(np.concatenate, zip(*parts))
-                _, first, total = np.unique(pair(keys, symbol), return_index=True, return_counts=True)
-                columns = np.full(len(first), depth, np.int32), keys[first].view(np.int64), suffix[first].view(np.int64), symbol[first].astype(np.int32), total
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["depth", "context", "suffix", "symbol", "count"])
+def followers(texts: DataFrame, depth: int, known: np.ndarray) -> np.ndarray:
+    """How often each symbol follows each known context in the training texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words: list[str] = []
-        for batch in chain(batches, [None]):
-            words += batch.column(0).to_pylist() if batch is not None else []
-            if words and (batch is None or len(words) >= WORDS_AT_ONCE):
-                yield from gathered(words)
-                words = []
-
-    each = vocabulary.select("word").mapInArrow(run, "depth int, context long, suffix long, symbol int, count long")
-    return each.groupBy("depth", "context", "suffix", "symbol").agg(F.sum("count").alias("count"))
-
-
-def learn(vocabulary: DataFrame) -> SuffixTree:
-    """A tree from a table of distinct words."""
-    least = LEAST_SHARE * (vocabulary.agg(F.sum(F.char_length("word") + 1)).first()[0] or 0)
-    tree, frequent, before = SuffixTree(), np.zeros(0, np.uint64), (np.zeros(0, np.uint64), np.zeros(0))
-    for depths in STAGES:
-        found = followers(vocabulary, depths, frequent)
-        often = found.groupBy("depth", "context").agg(F.sum("count").alias("total")).where(F.col("total") >= least)
-        rows = found.join(often, ["depth", "context"]).toArrow()
-        for depth in depths:
-            own = rows.filter(pa.compute.equal(rows["depth"], depth))
-            context, suffix = (own[c].to_numpy().view(np.uint64) for c in ("context", "suffix"))
-            symbol, count = own["symbol"].to_numpy(), own["count"].to_numpy().astype(float)
-            frequent, which = np.unique(context, return_inverse=True)
-            total = np.bincount(which, count, len(frequent))[which] if len(which) else count
-            parent = look_up(before, pair(suffix, symbol)) if depth else np.full(len(count), 1 / CHARACTERS)
-            gain = np.bincount(which, count * np.log(count / total / parent), len(frequent))[which] if len(which) else count
-            kept = (gain >= LEAST_GAIN) & (gain >= LEAST_GAIN_EACH * total) | (depth == 0)
-            tree.totals[depth] = by_key(*(x[np.unique(context[kept], return_index=True)[1]] for x in (context[kept], total[kept])))
-            tree.counts[depth] = by_key(pair(context[kept], symbol[kept]), count[kept])
-            before = by_key(pair(context, symbol), np.where(kept, (count + SMOOTHING * parent) / (total + SMOOTHING), parent))
-    return tree
-
-
-def _packed(values: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """Slices of an array as binary values."""
-    offsets = np.append(0, ends).astype(np.int64) * values.itemsize
-    return pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))]).cast(pa.binary())
+        total = np.zeros(len(known) * SYMBOLS, np.int64)
+        for batch in batches:
+            symbols = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint16)
+            at = positions(known, context_codes(symbols, depth))
+            total += np.bincount(at[at >= 0] * SYMBOLS + symbols[at >= 0], minlength=len(total))
+        some = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["cell", "count"])
+
+    cells = texts.where("training").select("symbols").mapInArrow(run, "cell long, count long").groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
+    out = np.zeros(len(known) * SYMBOLS)
+    out[cells["cell"].to_numpy()] = cells["count"].to_numpy()
+    return out.reshape(len(known), SYMBOLS)
+
+
+def learn(texts: DataFrame) -> SuffixTree:
+    """A tree from a table of texts with ``symbols`` (two bytes each) and ``training``."""
+    known, levels = np.zeros(1, np.int64), []
+    for depth in range(DEPTH + 1):
+        counts = followers(texts, depth, known)
+        total = counts.sum(1, keepdims=True)
+        if depth:
+            shorter, table = levels[-1]
+            parent = table[positions(shorter, known % SYMBOLS ** (depth - 1))]
+            gain = np.where(counts > 0, counts * np.log(np.maximum(counts, 1) / np.maximum(total, 1) / parent), 0).sum(1)
+            kept = gain > (counts > 0).sum(1)
+            table = np.where(kept[:, None], (counts + SMOOTHING * parent) / (total + SMOOTHING), parent)
+        else:
+            table = (counts + 0.5) / (total + 0.5 * SYMBOLS)
+        levels.append((known, table))
+        # A longer context is one of these with one of its followers, unless a text ends there.
+        codes = known[:, None] * SYMBOLS + np.arange(SYMBOLS)
+        often = counts >= max(1.0, LEAST_SHARE * counts.sum()) if depth else counts > 0
+        often[:, END] &= depth == 0
+        known = np.sort(codes[often])
+    return SuffixTree(levels)
 
 
 def word_uses(docs: DataFrame) -> DataFrame:
-    """The distinct words of every batch of documents, each with the rows that use it and how often.
+    """The distinct words of every batch of documents, and one row per batch with its texts.
 
-    ``docs`` has id, text and training.  ``training`` sums the uses in training
-    texts.  One row per batch has no word but the ids of its documents.
+    ``docs`` has id, text and training.  A word's row has its number in the
+    batch and its uses in training texts.  The row of the texts has no word but
+    the numbers of all their words in order, and each text's id, length and part.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,27 +131,27 @@ def word_uses(docs: DataFrame) -> DataFrame:
         for number, batch in enumerate(batches):
             if not batch.num_rows:
                 continue
-            words, learned = split_words(batch.column(1)), batch.column(2).to_numpy(zero_copy_only=False)
-            _, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
-            rows = np.repeat(np.arange(batch.num_rows), np.diff(words.rows))
-            uses, times = np.unique(which * batch.num_rows + rows, return_counts=True)
-            word, row = uses // batch.num_rows, uses % batch.num_rows
-            ends = np.searchsorted(word, np.arange(len(first)), "right")
-            size = len(first)
-            own = np.bincount(word, times * learned[row], size).astype(np.int64)
-            texts = [lower_ascii(words.text(i)).decode("utf-8", "replace") for i in first]
+            words = split_words(batch.column(1))
+            lengths, learned = np.diff(words.rows), batch.column(2).to_numpy(zero_copy_only=False)
+            _, first, which, uses = np.unique(words.hashes, return_index=True, return_inverse=True, return_counts=True)
+            order = np.argsort(-uses, kind="stable")  # frequent words get small numbers, which compress well
+            place = np.empty(len(order), np.uint32)
+            place[order] = np.arange(len(order))
+            training = np.bincount(which, np.repeat(learned, lengths), len(first)).astype(np.int64)[order]
+            texts = [words.text(i).lower().decode("utf-8", "replace") for i in first[order]]
+            batch_id = pa.array(np.full(len(texts), task + number))
+            none = lambda kind: pa.nulls(len(texts), kind)
+            yield pa.RecordBatch.from_arrays([batch_id, pa.array(texts, pa.string()), pa.array(np.arange(len(texts))), pa.array(training), none(pa.binary()), none(inner)], names)
+            about = pa.StructArray.from_arrays([batch.column(0), pa.array(lengths), batch.column(2)], ["id", "length", "training"])
             yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.full(size + 1, task + number)), pa.array([*texts, None], pa.string()),
-                    pa.concat_arrays([_packed(row.astype(np.uint32), ends), pa.nulls(1, pa.binary())]),
-                    pa.concat_arrays([_packed(times.astype(np.uint32), ends), pa.nulls(1, pa.binary())]),
-                    pa.array(np.append(own, learned.sum())), pa.array([*[None] * size, batch.column(0).to_pylist()], pa.list_(batch.column(0).type)),
-                ],
-                ["batch", "word", "rows", "times", "training", "ids"],
+                [pa.array([task + number]), pa.nulls(1, pa.string()), pa.nulls(1, pa.int64()), pa.array([int(learned.sum())]), pa.array([place[which].tobytes()], pa.binary()), pa.ListArray.from_arrays([0, len(about)], about)], names
             )
 
-    kind = docs.schema["id"].dataType.simpleString()
-    return docs.select("id", "text", "training").mapInArrow(run, f"batch long, word string, rows binary, times binary, training long, ids array<{kind}>")
+    names = ["batch", "word", "number", "count", "sequence", "texts"]
+    id_type = docs.schema["id"].dataType
+    inner = pa.list_(pa.struct([("id", to_arrow_type(id_type)), ("length", pa.int64()), ("training", pa.bool_())]))
+    texts = f"array<struct<id:{id_type.simpleString()},length:long,training:boolean>>"
+    return docs.select("id", "text", "training").mapInArrow(run, f"batch long, word string, number long, count long, sequence binary, texts {texts}")
 
 
 def score_texts(docs: DataFrame, training: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -224,51 +159,65 @@ def score_texts(docs: DataFrame, training: str, id_col: str = "doc_id", text_col
 
     The boolean column ``training`` marks the documents to learn from.  Tokens
     are the words, A-Z in lower case, and one end per text.  ``base_score`` is
-    the log10 probability by smoothed token frequencies, ``score`` the one by
-    counts and the suffix tree.  NULL and blank texts consist of their end.
+    the log10 probability by smoothed token counts, ``score`` the one by the
+    tree.  Both take all words unseen in training as one.  NULL and blank texts
+    consist of their end.  Rows may repeat ids.
     """
     spark = docs.sparkSession
-    folder = new_work_dir(spark, "word-uses")
-    uses = word_uses(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(training, F.lit(False)).alias("training")))
+    folder = new_work_dir(spark, "text-scores")
     same = Window.partitionBy("word", F.when(F.col("word").isNull(), F.col("batch")))
-    uses.withColumns({"count": F.sum("training").over(same), "first": F.min("batch").over(same) == F.col("batch")}).drop("training").write.parquet(folder)
-    stored = spark.read.parquet(folder)
-    counts = stored.where("first and word is not null and count > 0").select("word", "count")
-    texts = stored.where("word is null").agg(F.sum("count")).first()[0] or 0
-    known, distinct, once = counts.agg(F.sum("count"), F.count(F.lit(1)), F.count_if(F.col("count") == 1)).first()
-    tokens, new = (known or 0) + texts, max(once, 1)
-    least = float(np.log10(tokens + 0.5 * (distinct + bool(texts) + 1)))
-    tree = learn(counts)
-    sent = spark.sparkContext.broadcast(tree)
-
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            distinct_words = batch.column("word").dictionary_encode()
-            scores = np.append(sent.value.log10(distinct_words.dictionary.to_pylist()), 0.0)
-            at = distinct_words.indices.fill_null(len(scores) - 1).to_numpy()
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("batch", "rows", "times", "count", "ids")), pa.array(scores[at])], ["batch", "rows", "times", "count", "ids", "spelled"])
-
-    def add_up(group: pa.Table) -> pa.Table:
-        group = group.combine_chunks()
-        ids = group["ids"].drop_null().combine_chunks()
-        ids = ids.flatten() if len(ids) else pa.array([], kind)
-        words = group.filter(pa.compute.is_valid(group["rows"]))
-        rows, times = (np.frombuffer(b"".join(words[c].to_pylist()), np.uint32) for c in ("rows", "times"))
-        uses_each = pa.compute.binary_length(words["rows"]).to_numpy() // 4
-        spread = lambda values: np.bincount(rows, np.repeat(values, uses_each) * times, len(ids)) if len(rows) else np.zeros(len(ids))
-        count, one = words["count"].to_numpy(), np.ones(len(words))
-        n = spread(one) + 1
-        base = spread(np.log10(count + 0.5)) + np.log10(texts + 0.5) - n * least
-        score = spread(np.log10(count + new * 10 ** words["spelled"].to_numpy())) + np.log10(texts + 0.5) - n * np.log10(tokens + new + 0.5)
-        return pa.table([ids, pa.array(n.astype(np.int64)), pa.array((spread(one * (count > 0)) + bool(texts)).astype(np.int64)), pa.array(base), pa.array(score)], names=[id_col, "n_tokens", "n_known", "base_score", "score"])
-
+    word_uses(
+        docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
+    ).withColumns({"count": F.sum("count").over(same), "first": F.min("batch").over(same) == F.col("batch")}).write.parquet(f"{folder}/uses")
+    uses = spark.read.parquet(f"{folder}/uses")
+    counts = uses.where("first and word is not null and count > 0")
+    texts = uses.where("word is null").agg(F.sum("count")).first()[0] or 0
+    seen, distinct, once = counts.agg(F.sum("count"), F.count(F.lit(1)), F.count_if(F.col("count") == 1)).first()
+    tokens, new = (seen or 0) + texts, max(once, 1)
+    frequent = counts.orderBy(F.desc("count"), "word").limit(SYMBOLS - 2).select("word", "count").collect()
+    symbol = {r.word: i for i, r in enumerate(frequent, 2)}
+    others = tokens - texts - sum(r["count"] for r in frequent) + new
+    least = np.log10(tokens + 0.5 * (distinct + bool(texts) + 1))
     id_type = docs.schema[id_col].dataType
-    kind = to_arrow_type(id_type)
-    word = stored.select("batch", "word", "rows", "times", "count", "ids").mapInArrow(
-        spell, f"batch long, rows binary, times binary, count long, ids array<{id_type.simpleString()}>, spelled double"
+
+    def texts_of(group: pa.Table) -> pa.Table:
+        words = group.filter(pc.is_valid(group["number"])).sort_by("number")
+        whole = group.filter(pc.is_null(group["number"])).combine_chunks()
+        about = whole["texts"].combine_chunks().flatten()
+        length = about.field("length").to_numpy()
+        sequence = np.frombuffer(whole["sequence"][0].as_py(), np.uint32)
+        count = words["count"].to_numpy()
+        code = np.array([symbol.get(w, OTHER) for w in words["word"].to_pylist()], np.uint16)
+        # A word without a symbol has its part of the shared one; new words together have the part of one more.
+        part = np.where(code == OTHER, np.log10(np.where(count > 0, count, new) / others), 0.0)
+        row = np.repeat(np.arange(len(about)), length)
+        add = lambda values: np.bincount(row, values[sequence], len(about)) if len(row) else np.zeros(len(about))
+        ends = np.cumsum(length)
+        symbols = np.insert(code[sequence], ends, END).astype(np.uint16).tobytes()
+        cuts = 2 * np.append(0, ends + np.arange(1, len(about) + 1))
+        return pa.table({
+            id_col: about.field("id"), "training": about.field("training"), "n_tokens": length + 1,
+            "n_known": (add(count > 0) + bool(texts)).astype(np.int64),
+            "base_score": add(np.log10(count + 0.5)) + np.log10(texts + 0.5) - (length + 1) * least,
+            "words_score": add(part), "symbols": pa.array([symbols[a:b] for a, b in zip(cuts, cuts[1:])], pa.binary()),
+        })
+
+    uses.drop("first").groupBy("batch").applyInArrow(
+        texts_of, f"{id_col} {id_type.simpleString()}, training boolean, n_tokens long, n_known long, base_score double, words_score double, symbols binary"
+    ).write.parquet(f"{folder}/texts")
+    coded = spark.read.parquet(f"{folder}/texts")
+    tree = spark.sparkContext.broadcast(learn(coded))
+
+    @F.arrow_udf("double")
+    def tree_score(column: pa.Array) -> pa.Array:
+        each = column.to_pylist()
+        logs = np.log10(tree.value.chances(np.frombuffer(b"".join(each), np.uint16)))
+        return pa.array(np.add.reduceat(logs, np.cumsum([0, *(len(s) // 2 for s in each[:-1])])) if each else [], pa.float64())
+
+    return coded.select(
+        id_col, "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score",
+        (F.col("words_score") + tree_score("symbols")).alias("score"),
     )
-    scored = word.groupBy("batch").applyInArrow(add_up, f"{id_col} {id_type.simpleString()}, n_tokens long, n_known long, base_score double, score double")
-    return scored.withColumn("train_tokens", F.lit(tokens).cast("long"))
 
 
 def score_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -49,11 +49,6 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h
 
 
-def lower_ascii(word: bytes) -> bytes:
-    """A-Z as a-z; bytes.lower leaves all others as they are."""
-    return word.lower()
-
-
 def powers(n: int, base: np.uint64 = _BASE) -> np.ndarray:
     out = np.full(n, base, np.uint64)
     out[:1] = 1
