@@ -9,7 +9,7 @@ clear misses, and every link is confirmed on the documents' whole shingle sets.
 Large groups never become all their pairs.  Equal shingle sets are one node.
 In a bucket of equal bands every member is first compared with one member, the
 hub.  Only members that stay outside the hub's component are then compared with
-the rest, in blocks of bounded size.
+the rest, in blocks of bounded size that bring the shingle sets along.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ MANTISSA_BITS = 10
 #: An estimate may fall short of the true similarity by this much: six standard deviations at 256 registers.
 ESTIMATE_MARGIN = 0.15
 #: Members of a bucket that meet in one task, on either side.
-BLOCK = 1024
+BLOCK = 512
 _EDGES = np.arange(REGISTERS, dtype=np.uint64) << np.uint64(56)
 _DONORS = np.stack([np.random.RandomState(i).permutation(REGISTERS) for i in range(REGISTERS)])
 
@@ -115,9 +115,8 @@ def near_duplicates(
     hubs = members.where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
     links = _confirmed(_likely(hubs, nodes, similarity), texts, shingle_words, percent).checkpoint()
     found = connected_components(links)
-    rest = _outside_pairs(members, found, nodes, similarity).checkpoint()
-    if not rest.isEmpty():
-        more = _confirmed(rest, texts, shingle_words, percent)
+    more = _outside_links(members, found, nodes, texts, shingle_words, similarity).checkpoint()
+    if not more.isEmpty():
         found = connected_components(links.union(more))
     groups = nodes.join(found, "node", "left").select("set_key", F.coalesce("component", "node").alias("component"))
     return (
@@ -128,10 +127,10 @@ def near_duplicates(
 
 
 def _buckets(nodes: DataFrame) -> DataFrame:
-    """key, node, hub and size of every bucket of equal bands with two nodes or more."""
+    """key, band, node, hub and size of every bucket of equal bands with two nodes or more."""
     size = 2 * BAND
     keys = f"transform(sequence(0, {REGISTERS // BAND - 1}), i -> xxhash64(i, substring(registers, i * {size} + 1, {size})))"
-    bands = nodes.select("node", F.explode(F.expr(keys)).alias("key"))
+    bands = nodes.select("node", F.posexplode(F.expr(keys)).alias("band", "key"))
     shared = bands.groupBy("key").agg(F.count(F.lit(1)).alias("size"), F.min("node").alias("hub")).where("size > 1")
     return bands.join(shared, "key")
 
@@ -152,19 +151,20 @@ def _likely(pairs: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
     return both.select("a", "b", "ra", "rb").mapInArrow(run, pairs.select("a", "b").schema)
 
 
+def _sets(column: pa.Array, shingle_words: int) -> list[np.ndarray]:
+    texts = column.dictionary_encode()  # a hub's text comes with each of its pairs
+    words = split_words(texts.dictionary)
+    each = [np.unique(shingles(words.hashes[a:b], shingle_words)) for a, b in zip(words.rows, words.rows[1:])]
+    return [each[i] for i in texts.indices.to_pylist()]
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The pairs whose whole shingle sets are similar enough."""
 
-    def sets(column: pa.Array) -> list[np.ndarray]:
-        texts = column.dictionary_encode()  # a hub's text comes with each of its pairs
-        words = split_words(texts.dictionary)
-        each = [np.unique(shingles(words.hashes[a:b], shingle_words)) for a, b in zip(words.rows, words.rows[1:])]
-        return [each[i] for i in texts.indices.to_pylist()]
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             near = []
-            for a, b in zip(sets(batch.column(2)), sets(batch.column(3))):
+            for a, b in zip(_sets(batch.column(2), shingle_words), _sets(batch.column(3), shingle_words)):
                 shared = len(np.intersect1d(a, b, assume_unique=True))
                 near.append(100 * shared >= percent * (len(a) + len(b) - shared) > 0)
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(near, pa.bool_()))
@@ -177,23 +177,40 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent:
     return both.select("a", "b", "ta", "tb").mapInArrow(run, pairs.select("a", "b").schema).distinct()
 
 
-def _outside_pairs(members: DataFrame, found: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
-    """Likely pairs of one bucket that lie in different components and do not involve its hub."""
+def _outside_links(members: DataFrame, found: DataFrame, nodes: DataFrame, texts: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
+    """Links within a bucket, between different components, that do not involve its hub.
+
+    Every other band is looked at: even a link right at the threshold has no
+    equal band among those only once in 20,000 times.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [np.sort(s.astype(np.uint32)).tobytes() for s in _sets(batch.column(1), shingle_words)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["node", "shingles"])
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         sketch = np.frombuffer(b"".join(group["registers"]), np.uint16).reshape(-1, REGISTERS)
+        sets = [np.frombuffer(s, np.uint32) for s in group["shingles"]]
+        sizes = np.array([len(s) for s in sets])
         node, component, outside = (group[c].to_numpy() for c in ("node", "component", "outside"))
         others = np.flatnonzero(~outside)
         a, b = [], []
         for i in np.flatnonzero(outside):
-            near = others[(estimate(sketch[others], sketch[i]) >= similarity - ESTIMATE_MARGIN) & (component[others] != component[i])]
-            a += [node[i]] * len(near)
-            b += list(node[near])
+            likely = estimate(sketch[others], sketch[i]) >= similarity - ESTIMATE_MARGIN
+            near = others[likely & (component[others] != component[i])]
+            if len(near):
+                joined = np.concatenate([sets[k] for k in near])
+                at = np.minimum(np.searchsorted(sets[i], joined), sizes[i] - 1)
+                shared = np.add.reduceat((sets[i][at] == joined).astype(int), np.cumsum(sizes[near]) - sizes[near])
+                near = near[100 * shared >= round(100 * similarity) * (sizes[i] + sizes[near] - shared)]
+                a += [node[i]] * len(near)
+                b += list(node[near])
         return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).astype(node.dtype)
 
     known = found.select("node", "component")
     placed = (
-        members.where("size > 2")
+        members.where("size > 2 and band % 2 = 0")
         .join(known, "node", "left")
         .join(known.select(F.col("node").alias("hub"), F.col("component").alias("main")), "hub", "left")
         .select("key", "node", "hub", "size", F.coalesce("component", "node").alias("component"), F.coalesce("main", "hub").alias("main"))
@@ -212,8 +229,10 @@ def _outside_pairs(members: DataFrame, found: DataFrame, nodes: DataFrame, simil
         F.explode(F.sequence(F.lit(0), rows - 1)).alias("i"), F.pmod(share, columns).alias("j"),
     )
     kind = nodes.schema["node"].dataType.simpleString()
+    needed = texts.join(rest.select("node").distinct(), "node", "left_semi").select("node", "text")
+    sets = needed.mapInArrow(pack, nodes.select("node", F.col("registers").alias("shingles")).schema)
     return (
-        asks.unionByName(answers).join(nodes.select("node", "registers"), "node")
+        asks.unionByName(answers).join(nodes.select("node", "registers").join(sets, "node"), "node")
         .groupBy("key", "i", "j").applyInPandas(compare, f"a {kind}, b {kind}").distinct()
     )
 
