@@ -19,6 +19,8 @@ from passoire.session import checkpoint_root
 WORD = r"[^\x20\x09-\x0D]+"
 DIGIT_BITS = 12
 DIGITS = 5
+#: Tasks that a source's documents are spread over when they meet its threshold.
+SHARES = 64
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[int], budget: float, most: float) -> DataFrame:
@@ -104,7 +106,7 @@ def mix_sources(
         "size": F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long"),
         "_hash": F.shiftrightunsigned(F.xxhash64(id_col, text_col), 64 - DIGIT_BITS * DIGITS),
         "_source_key": F.coalesce(F.concat(F.lit("="), F.col(source_col)), F.lit("")),
-    })
+    }).withColumn("_share", F.pmod("_hash", F.lit(SHARES)).cast("int"))
     sized = measured.select(
         F.col(source_col).alias("source"), F.col("_source_key").alias("source_key"), F.col("_hash").alias("hash"), "size"
     ).checkpoint()
@@ -114,13 +116,14 @@ def mix_sources(
         "rounds": F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0),
     }).withColumn("wanted", F.col("target") - F.col("rounds") * F.col("source_size")).checkpoint()
     cuts = targets.join(thresholds(sized, targets), "source_key", "left").select(
-        F.col("source_key").alias("_source_key"), "source_size", "target", F.col("rounds").alias("_rounds"), F.col("threshold").alias("_threshold")
+        F.col("source_key").alias("_source_key"), "source_size", "target", F.col("rounds").alias("_rounds"), F.col("threshold").alias("_threshold"),
+        F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("_share"),
     )
     again = F.when(F.col("_hash") < F.col("_threshold"), 1).otherwise(0)
     return (
-        measured.drop("source_size", "target", "taken").join(cuts, "_source_key")
+        measured.drop("source_size", "target", "taken").join(cuts, ["_source_key", "_share"])
         .withColumn("taken", (F.col("size") * (F.col("_rounds") + again)).cast("long"))
-        .drop("_source_key", "_hash", "_rounds", "_threshold")
+        .drop("_source_key", "_share", "_hash", "_rounds", "_threshold")
     )
 
 

@@ -35,6 +35,8 @@ SYMBOLS = 1024
 OTHER, END = 0, 1
 DEPTH = 3
 LEAST_SHARE = 1e-3
+#: Texts whose words are gathered together.
+BATCH_TEXTS = 4096
 SMOOTHING = 5.0
 
 
@@ -128,9 +130,8 @@ def word_uses(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId() << 32
-        for number, batch in enumerate(batches):
-            if not batch.num_rows:
-                continue
+        pieces = (batch.slice(at, BATCH_TEXTS) for batch in batches for at in range(0, batch.num_rows, BATCH_TEXTS))
+        for number, batch in enumerate(pieces):
             words = split_words(batch.column(1))
             lengths, learned = np.diff(words.rows), batch.column(2).to_numpy(zero_copy_only=False)
             _, first, which, uses = np.unique(words.hashes, return_index=True, return_inverse=True, return_counts=True)
