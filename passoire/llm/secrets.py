@@ -33,12 +33,13 @@ _CODE[[ord(c) for c in ALPHABET]] = np.arange(len(ALPHABET))
 
 
 def pair_model(samples: Iterable[str]) -> np.ndarray:
-    """Log probability of each character after each other one, with half a count added to every pair."""
-    counts = np.full((len(ALPHABET) + 1,) * 2, 0.5)
+    """Log probability of each character after each other one, smoothed with how often it occurs at all."""
+    counts = np.zeros((len(ALPHABET) + 1,) * 2)
     for text in samples:
         code = _codes(text)
         np.add.at(counts, (code[:-1], code[1:]), 1)
-    return np.log(counts / counts.sum(1, keepdims=True))
+    anywhere = (counts.sum(0) + 0.5) / (counts.sum() + 0.5 * len(counts))
+    return np.log((counts + 5 * anywhere) / (counts.sum(1, keepdims=True) + 5))
 
 
 def _codes(text: str) -> np.ndarray:
