@@ -1,6 +1,6 @@
 """Command line: run one job on a source folder and write or show its result.
 
-    spark-submit --py-files passoire.zip -m passoire renovation_priority_report /data/dpe --output /data/out/report
+    spark-submit --py-files passoire.zip run_job.py renovation_priority_report /data/dpe --output /data/out/report
     python -m passoire kpis /data/dpe --show
 """
 

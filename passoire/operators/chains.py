@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from passoire.operators.dedup import deduplicate
 from passoire.session import checkpoint_root
 
-MAX_ROUNDS = 64
-
 
 def successors(extract: DataFrame) -> DataFrame:
     """(numero_dpe, successor) for every certificate that has one."""
@@ -39,7 +37,7 @@ def replacement_chains(extract: DataFrame) -> DataFrame:
         "numero_dpe", F.col("successor").alias("ptr"), F.lit(1).cast("long").alias("dist"),
         F.lit(False).alias("done"),
     )
-    for _ in range(MAX_ROUNDS):
+    while True:
         hop = state.select(
             F.col("numero_dpe").alias("ptr"), F.col("ptr").alias("_ptr"), F.col("dist").alias("_dist"),
             F.col("done").alias("_done"),

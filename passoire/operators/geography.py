@@ -12,9 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from passoire.functions.text import fold_address, fold_name
-from passoire.session import checkpoint_root
-
-MAX_ITERATIONS = 200
+from passoire.operators.components import connected_components
 
 
 def commune_name_variants(extract: DataFrame) -> DataFrame:
@@ -58,37 +56,19 @@ def same_dwelling_certificates(clean_with_address: DataFrame) -> DataFrame:
 def commune_postcode_components(clean: DataFrame) -> DataFrame:
     """Connected groups of names and postcodes linked by certificates.
 
-    The graph's edges are the distinct (name, postcode) pairs.  Labels start
-    at each name's smallest postcode and spread by alternating minimum
-    propagation name -> postcode -> name until no label changes.  Labels are
-    themselves postcodes, so each round also jumps a postcode's label to its
-    label's label, which halves long chains each round.  Every round is
-    checkpointed so the plan stays short.
+    The graph's edges are the distinct (name, postcode) pairs.  Postcodes are
+    marked to sort before names, so a component's smallest node is its smallest
+    postcode.
     """
-    checkpoint_root(clean.sparkSession)
     edges = (
         clean.where(F.col("nom_commune_ban").isNotNull() & F.col("code_postal_ban").isNotNull())
-        .select(F.col("nom_commune_ban").alias("name"), F.col("code_postal_ban").alias("post"))
+        .select(F.concat(F.lit("1"), "nom_commune_ban").alias("a"), F.concat(F.lit("0"), "code_postal_ban").alias("b"))
         .distinct()
-        .checkpoint(eager=True)
     )
-    names = edges.groupBy("name").agg(F.min("post").alias("label")).checkpoint(eager=True)
-    for _ in range(MAX_ITERATIONS):
-        posts = edges.join(names, "name").groupBy("post").agg(F.min("label").alias("label"))
-        jumped = posts.join(
-            posts.select(F.col("post").alias("label"), F.col("label").alias("_next")), "label", "left"
-        ).select("post", F.least(F.col("label"), F.coalesce(F.col("_next"), F.col("label"))).alias("label"))
-        updated = edges.join(jumped, "post").groupBy("name").agg(F.min("label").alias("label"))
-        updated = updated.checkpoint(eager=True)
-        changed = updated.join(names.withColumnRenamed("label", "_old"), "name").where(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        names = updated
-        if not changed:
-            break
-    else:
-        raise RuntimeError("name and postcode labels did not settle")
-    posts = edges.join(names, "name").groupBy("post").agg(F.min("label").alias("label"))
+    found = connected_components(edges).select("node", F.substring("component", 2, 2**31 - 1).alias("label")).checkpoint()
+    end = F.substring("node", 2, 2**31 - 1)
+    names = found.where(F.col("node").startswith("1")).select(end.alias("name"), "label")
+    posts = found.where(F.col("node").startswith("0")).select(end.alias("post"), "label")
     sizes = names.groupBy("label").agg(F.count(F.lit(1)).alias("n_communes")).join(
         posts.groupBy("label").agg(F.count(F.lit(1)).alias("n_codes_postaux")), "label"
     )

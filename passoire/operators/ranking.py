@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from passoire.operators.reports import exact_sum
 from passoire.session import checkpoint_root
 
 # Offsets go to every task with the function; one per partition and group.
@@ -130,6 +131,11 @@ def renovation_order(view: DataFrame) -> DataFrame:
     return ranked.select("numero_dpe", "rang", "score_priorite", "cout_travaux", "cumul_cout")
 
 
+def within(cost: Column, budget) -> Column:
+    """True where a cost fits a budget, compared in whole cents."""
+    return F.round(cost, 2) <= F.round(budget if isinstance(budget, Column) else F.lit(float(budget)), 2)
+
+
 def greedy_prefix(ranked: DataFrame, budget: float, cumul_col: str = "cumul_cout", rank_col: str = "rang") -> DataFrame:
     """Rows ranked before the first one whose running cost exceeds ``budget``.
 
@@ -137,7 +143,7 @@ def greedy_prefix(ranked: DataFrame, budget: float, cumul_col: str = "cumul_cout
     over budget is still located explicitly so a cheaper later row is never
     taken.
     """
-    stop = ranked.where(F.col(cumul_col) > F.lit(budget)).agg(F.min(rank_col)).first()[0]
+    stop = ranked.where(~within(F.col(cumul_col), budget)).agg(F.min(rank_col)).first()[0]
     return ranked if stop is None else ranked.where(F.col(rank_col) < F.lit(stop))
 
 
@@ -151,7 +157,7 @@ def max_dwellings_within_budget(view: DataFrame, budget: float) -> DataFrame:
     """
     costs = view.where(F.col("cout_travaux").isNotNull()).groupBy("cout_travaux").agg(
         F.count(F.lit(1)).alias("_n"),
-        F.sum(F.col("cout_travaux").try_cast("decimal(38,4)")).cast("double").alias("_total"),
+        exact_sum("cout_travaux").alias("_total"),
     )
     ranked = running_totals(
         costs,
@@ -159,7 +165,7 @@ def max_dwellings_within_budget(view: DataFrame, budget: float) -> DataFrame:
         sums={"_cum_n": F.col("_n"), "_cum_total": F.col("_total")},
         rank_col="_rank",
     )
-    fits = F.col("_cum_total") <= F.lit(budget)
+    fits = within(F.col("_cum_total"), budget)
     summary = ranked.agg(
         F.max(F.when(fits, F.col("_cum_n"))).alias("_full_n"),
         F.max(F.when(fits, F.col("_cum_total"))).alias("_full_total"),
@@ -170,7 +176,7 @@ def max_dwellings_within_budget(view: DataFrame, budget: float) -> DataFrame:
     room = F.lit(budget) - full_total
     extra = F.when(
         F.col("_next").isNotNull() & (F.col("_next.cout_travaux") > 0),
-        F.least(F.floor(room / F.col("_next.cout_travaux")), F.col("_next._n") - 1),
+        F.least(F.floor(F.round(room / F.col("_next.cout_travaux"), 6)), F.col("_next._n") - 1),
     ).otherwise(F.lit(0))
     extra = F.greatest(extra, F.lit(0))
     return summary.select(
@@ -190,6 +196,6 @@ def budget_selection_by_department(view: DataFrame, budget: float) -> DataFrame:
     chosen = greedy_prefix(ranked, budget)
     return chosen.groupBy("code_departement_ban").agg(
         F.count(F.lit(1)).alias("nombre_logements"),
-        F.sum(F.col("cout_travaux").try_cast("decimal(38,4)")).cast("double").alias("cout_total"),
-        F.sum(F.col("gain_financier").try_cast("decimal(38,4)")).cast("double").alias("gain_financier_total"),
+        exact_sum("cout_travaux").alias("cout_total"),
+        exact_sum("gain_financier").alias("gain_financier_total"),
     )

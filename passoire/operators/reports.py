@@ -12,15 +12,22 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Money and score values carry at most four decimals; summing them as
-# decimal(38,4) makes totals exact, so they do not depend on the order in which
-# partitions are added and sorted reports break ties the same way every run.
-SUM_TYPE = "decimal(38,4)"
+# Summing money and score values as decimals makes totals exact, so they do not
+# depend on the order in which partitions are added and sorted reports break
+# ties the same way every run.  The type leaves room for ten billion values.
+SUM_TYPE = "decimal(28,8)"
 
 
 def exact_sum(c: str) -> Column:
-    """Sum of a money or score column, exact at four decimals, as a double."""
-    return F.sum(F.col(c).try_cast(SUM_TYPE)).cast("double")
+    """Sum of a money or score column as a double, exact at eight decimals.
+
+    Values of 1e20 and more, which have no such decimal form, are added as
+    doubles.
+    """
+    exact = F.col(c).try_cast(SUM_TYPE)
+    large = F.sum(F.when(exact.isNull(), F.col(c)))
+    total = F.sum(exact).cast("double")
+    return F.when(large.isNull(), total).otherwise(large + F.coalesce(total, F.lit(0.0)))
 
 
 def exact_mean(c: str) -> Column:

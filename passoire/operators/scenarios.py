@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from passoire.functions import scoring as S
-from passoire.operators.ranking import running_totals
-from passoire.operators.reports import exact_sum
+from passoire.operators.ranking import running_totals, within
+from passoire.operators.reports import exact_mean, exact_sum
 from passoire.operators.scoring import AREA, KWH, LABEL
 
 MAX_SCENARIOS = 1_000
@@ -69,15 +69,16 @@ def score_by_scenario(eligible: DataFrame, scenarios: list[dict], types: dict) -
     )
 
 
-def kpis_by_scenario(scored: DataFrame) -> DataFrame:
-    """The five KPIs per scenario; one partial aggregate, a handful of groups."""
-    return scored.groupBy("scenario_id").agg(
+def kpis_by_scenario(scored: DataFrame, scenario_ids: list[int]) -> DataFrame:
+    """The five KPIs of every scenario, also of those without dwellings."""
+    found = scored.groupBy("scenario_id").agg(
         F.count("numero_dpe").alias("nombre_logements"),
         exact_sum("cout_travaux").alias("budget_total"),
         exact_sum("gain_financier").alias("gain_locatif_annuel"),
         exact_sum("gain_ecologique_euros").alias("gain_ecologique"),
-        F.try_divide(exact_sum("score_priorite"), F.count("score_priorite")).alias("score_moyen"),
+        exact_mean("score_priorite").alias("score_moyen"),
     )
+    return eligible_ids_frame(scored.sparkSession, scenario_ids).join(found, "scenario_id", "left").fillna(0, "nombre_logements")
 
 
 def budget_selection_by_scenario(scored: DataFrame, scenario_ids: list[int]) -> DataFrame:
@@ -103,7 +104,7 @@ def budget_selection_by_scenario(scored: DataFrame, scenario_ids: list[int]) ->
         group=["scenario_id"],
         rank_col="_grank",
     )
-    fits = F.col("_cum_cost") <= F.col("budget_total")
+    fits = within(F.col("_cum_cost"), F.col("budget_total"))
     edge_rank = groups.where(~fits).groupBy("scenario_id").agg(F.min("_grank").alias("_edge"))
     ranked_groups = groups.join(F.broadcast(edge_rank), "scenario_id", "left")
     whole = ranked_groups.where(F.col("_edge").isNull() | (F.col("_grank") < F.col("_edge")))
@@ -128,7 +129,7 @@ def budget_selection_by_scenario(scored: DataFrame, scenario_ids: list[int]) ->
         group=["scenario_id"],
         rank_col="_rank",
     )
-    edge_sum = edge_ranked.where(F.col("_cum_cost") <= F.col("_room")).groupBy("scenario_id").agg(
+    edge_sum = edge_ranked.where(within(F.col("_cum_cost"), F.col("_room"))).groupBy("scenario_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum(cost0).alias("cost"), F.sum("gain_financier").alias("rent"),
         F.sum("score_priorite").alias("score"),
     )

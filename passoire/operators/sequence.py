@@ -68,7 +68,9 @@ def number_within_groups(df: DataFrame, key: str, order: Sequence[Column], lead:
     spark = df.sparkSession
     checkpoint_root(spark)
     ordered = df.orderBy(F.col(key).asc(), *order).checkpoint(eager=True)
-    tagged = ordered.withColumn("_pid", F.spark_partition_id()).withColumn(
+    # pandas holds a long column with NULLs as floats, which changes large ids, so these travel as text.
+    longs = [f.name for f in df.schema.fields if isinstance(f.dataType, T.LongType) and f.name not in (key, *lead)]
+    tagged = ordered.withColumns({c: F.col(c).cast("string") for c in longs}).withColumn("_pid", F.spark_partition_id()).withColumn(
         "_pos", F.monotonically_increasing_id()
     )
     summary = _boundary_summaries(tagged, key, lead)
@@ -119,8 +121,8 @@ def number_within_groups(df: DataFrame, key: str, order: Sequence[Column], lead:
             yield prev_out
 
     out_schema = T.StructType(
-        list(df.schema.fields)
+        [T.StructField(f.name, T.StringType()) if f.name in longs else f for f in df.schema.fields]
         + [T.StructField(number_col, T.LongType())]
         + [T.StructField(f"next_{c}", T.LongType()) for c in lead]
     )
-    return tagged.mapInPandas(run, out_schema)
+    return tagged.mapInPandas(run, out_schema).withColumns({c: F.col(c).cast("long") for c in longs})

@@ -67,8 +67,8 @@ def score_by_scenario(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def kpis_by_scenario(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five dashboard KPIs per assumption scenario."""
-    scored, _ = _scored_by_scenario(spark, source_dir)
-    return scenarios.kpis_by_scenario(scored)
+    scored, rows = _scored_by_scenario(spark, source_dir)
+    return scenarios.kpis_by_scenario(scored, [r["scenario_id"] for r in rows])
 
 
 def budget_selection_by_scenario(spark: SparkSession, source_dir: str) -> DataFrame:

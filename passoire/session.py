@@ -15,13 +15,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "passoire") -> SparkSession:
-    """A session with adaptive execution on, UTC time, the web UI off and the
+def build_session(master: str | None = None, shuffle_partitions: int | None = None, app_name: str = "passoire") -> SparkSession:
+    """A session on the submitted master, unless one is given here, with adaptive execution on, UTC time, the web UI off and the
     RocksDB state store, which keeps large streaming state off the heap."""
+    builder = SparkSession.builder.appName(app_name)
+    if master is not None:
+        builder = builder.master(master)
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return (
-        SparkSession.builder.master(master)
-        .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from passoire.schema import EXTRACT_TEXT_COLUMNS, STAGING_COLUMNS
+from passoire.sources.storage import list_children
 
 # Columns of a lot file, after its header line; the lot comes from the folder.
 LOT_FILE_COLUMNS = ("ligne", *EXTRACT_TEXT_COLUMNS)
@@ -71,7 +72,8 @@ def _reader(spark: SparkSession, separator: str, encoding: str, keep_corrupt: bo
     fields = [*LOT_FILE_SCHEMA.fields, T.StructField("lot_id", T.LongType())]
     if keep_corrupt:
         fields.append(T.StructField(CORRUPT, T.StringType()))
-        options = {**csv_options(separator, encoding, "PERMISSIVE"), "columnNameOfCorruptRecord": CORRUPT}
+        # Without all its columns the parser doesn't notice a line with too few fields.
+        options = {**csv_options(separator, encoding, "PERMISSIVE"), "columnNameOfCorruptRecord": CORRUPT, "columnPruning": "false"}
     else:
         options = csv_options(separator, encoding)
     return spark.read.schema(T.StructType(fields)).options(**options)
@@ -86,17 +88,22 @@ def read_lot_files(spark: SparkSession, folder: str, manifest: DataFrame) -> Dat
     files of another format, and fail the job only if they belong to a lot of
     that pass's format: no value is ever dropped silently.
     """
+    named = [int(d.removeprefix("lot_id=")) for d in list_children(spark, folder) if d.removeprefix("lot_id=").lstrip("-").isdigit()]
+    delivered = spark.createDataFrame([(n,) for n in named], "lot_id long")
+    unlisted = delivered.join(manifest, "lot_id", "left_anti").limit(10).collect()
+    if unlisted:
+        raise ValueError(f"lots missing from the manifest: {sorted(r.lot_id for r in unlisted)}")
     parts = []
     for separator, encoding in lot_formats(manifest):
-        lots = manifest.where((F.col("separateur") == separator) & (F.col("encodage") == encoding)).select("lot_id")
+        lots = manifest.where((F.col("separateur") == separator) & (F.col("encodage") == encoding)).select("lot_id", F.col("separateur").alias("_format")).distinct()
         parsed = _reader(spark, separator, encoding, keep_corrupt=True).csv(folder)
-        kept = parsed.join(lots, "lot_id", "left_semi")
-        # The check rides on a kept column, so it runs after the lot filter.
-        ligne = F.when(
-            F.col(CORRUPT).isNotNull(),
-            F.raise_error(F.concat(F.lit("unreadable line in lot "), F.col("lot_id").cast("string"))),
-        ).otherwise(F.col("ligne"))
-        parts.append(kept.select(*[ligne.alias(c) if c == "ligne" else F.col(c) for c in kept.columns if c != CORRUPT]))
+        kept = parsed.join(lots, "lot_id")
+        # As a filter the check runs whichever columns are used later; with a column of the manifest, only for these lots.
+        readable = F.when(
+            F.col(CORRUPT).isNotNull() & F.col("_format").isNotNull(),
+            F.raise_error(F.concat_ws(" ", F.lit("unreadable line in lot"), "lot_id", F.lit("numbered"), "ligne")).cast("boolean"),
+        ).otherwise(F.lit(True))
+        parts.append(kept.where(readable).drop(CORRUPT, "_format"))
     if not parts:
         return to_staging(spark.createDataFrame([], T.StructType([*LOT_FILE_SCHEMA.fields, T.StructField("lot_id", T.LongType())])))
     out = parts[0]

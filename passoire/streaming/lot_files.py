@@ -22,8 +22,8 @@ from passoire.sources.storage import list_children, write_parquet
 from passoire.schema import STAGING_SCHEMA
 
 _LOT_DIR = re.compile(r"lot_id=(-?\d+)")
-# Files older than this behind the newest one are not picked up (Spark's default is a week).
-MAX_FILE_AGE = "365d"
+# Spark skips files that are much older than the newest one; no file is older than this.
+MAX_FILE_AGE = "1000000d"
 
 
 class LotFileStager:

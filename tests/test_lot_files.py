@@ -60,5 +60,11 @@ def test_unreadable_line_fails_the_read(spark):
     manifest = manifest.unionByName(spark.createDataFrame([(9, ";", "UTF-8")], manifest.schema))
     with pytest.raises(Exception, match="unreadable line in lot 9"):
         read_lot_files(spark, folder, manifest).collect()
-    # The other lots still read, even though each pass also sees files of the other format.
-    assert read_lot_files(spark, folder, manifest.where("lot_id <> 9")).count() == len(ODD_ROWS)
+    # The check doesn't depend on the columns used.
+    with pytest.raises(Exception, match="unreadable line in lot 9"):
+        read_lot_files(spark, folder, manifest).select("numero_dpe", "etiquette_dpe").collect()
+    with pytest.raises(Exception, match="unreadable line in lot 9"):
+        read_lot_files(spark, folder, manifest).count()
+    # Files of a lot that the manifest doesn't list are reported, not left out.
+    with pytest.raises(ValueError, match="missing from the manifest"):
+        read_lot_files(spark, folder, manifest.where("lot_id <> 9"))
