@@ -11,7 +11,7 @@ clean ones lack.
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -141,22 +141,34 @@ def learn_stems(labelled: Iterable[tuple[str, int]], least_share: float = 0.01,
     Near copies count once: texts count by the smallest hash of their three-word
     runs, which copies mostly share.
     """
-    seen: dict[str, tuple[set, set]] = defaultdict(lambda: (set(), set()))
-    keys: Counter = Counter()
-    for text, toxic in labelled:
-        words = split_words(pa.array([text]))
-        key = int(shingles(words.hashes, 3).min()) if len(words.hashes) else 0
-        keys[toxic, key] += 1
-        for stem in {w[:n] for w in set(WORD.findall(text.lower())) for n in STEM_LENGTHS if len(w) >= n}:
-            seen[stem][toxic].add(key)
-    least = max(least_texts, least_share * sum(toxic for toxic, _ in keys))
+    keyed = [(text, toxic, _copy_key(text)) for text, toxic in labelled]
+    least = max(least_texts, least_share * len({key for _, toxic, key in keyed if toxic}))
+    in_toxic: dict[str, set] = defaultdict(set)
+    for text, toxic, key in keyed:
+        for stem in _stems(text) if toxic else ():
+            in_toxic[stem].add(key)
+    frequent = {stem: len(keys) for stem, keys in in_toxic.items() if len(keys) >= least}
+    in_toxic.clear()
+    in_clean: dict[str, set] = {stem: set() for stem in frequent}
+    for text, toxic, key in keyed:
+        for stem in () if toxic else _stems(text) & frequent.keys():
+            in_clean[stem].add(key)
     found: list[str] = []
-    for stem, (clean, toxic) in sorted(seen.items(), key=lambda x: (len(x[0]), x[0])):
-        if len(toxic) >= least and len(toxic) >= precision * (len(toxic) + len(clean)) and not stem.startswith(tuple(found)):
+    for stem, times in sorted(frequent.items(), key=lambda x: (len(x[0]), x[0])):
+        if times >= precision * (times + len(in_clean[stem])) and not stem.startswith(tuple(found)):
             found.append(stem)
     return found
 
 
+def _copy_key(text: str) -> int:
+    words = split_words(pa.array([text]))
+    return int(shingles(words.hashes, 3).min()) if len(words.hashes) else 0
+
+
+def _stems(text: str) -> set[str]:
+    return {w[:n] for w in set(WORD.findall(text.lower())) for n in STEM_LENGTHS if len(w) >= n}
+
+
 def fit(labelled: list[tuple[str, int]]) -> Toxicity:
     """A lexicon and weights from (text, toxic 0 or 1) samples."""
     model = Toxicity(tuple({*INSULTS, *learn_stems(labelled)}))
@@ -182,7 +194,7 @@ def toxicity_score(text: Column, model: Toxicity) -> Column:
     return run(text)
 
 
-def learn(docs: DataFrame, labels: DataFrame, sample_documents: int = 8000, longest: int = 50_000, held_out: int = 0, folds: int = 5) -> Toxicity:
+def learn(docs: DataFrame, labels: DataFrame, sample_documents: int = 5000, longest: int = 50_000, held_out: int = 0, folds: int = 5) -> Toxicity:
     """Fit on up to ``sample_documents`` labelled texts of up to ``longest`` characters outside the held-out part."""
     known = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & (fold("doc_id", folds) != held_out)).select("doc_id", "toxic")
     sample = smallest_hashes(known.distinct(), sample_documents, "doc_id", "toxic")
