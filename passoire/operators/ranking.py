@@ -121,14 +121,21 @@ def running_totals(df: DataFrame, order: Sequence[Column], sums: Mapping[str, Co
     return tagged.mapInPandas(_local_totals(group, names, rank_col, _offsets(stats, group, names)), out_schema)
 
 
-def renovation_order(view: DataFrame) -> DataFrame:
-    """Every scored dwelling ranked by score, highest first, with running cost."""
-    ranked = running_totals(
-        view.select("numero_dpe", "score_priorite", "cout_travaux"),
+RANKING_COLUMNS = ("numero_dpe", "rang", "score_priorite", "cout_travaux", "cumul_cout")
+
+
+def with_running_cost(view: DataFrame) -> DataFrame:
+    """The rows with their rank by score, highest first, and the running cost."""
+    return running_totals(
+        view,
         order=[F.col("score_priorite").desc_nulls_last(), F.col("numero_dpe").asc()],
         sums={"cumul_cout": F.col("cout_travaux")},
     )
-    return ranked.select("numero_dpe", "rang", "score_priorite", "cout_travaux", "cumul_cout")
+
+
+def renovation_order(view: DataFrame) -> DataFrame:
+    """Every scored dwelling ranked by score, highest first, with running cost."""
+    return with_running_cost(view.select("numero_dpe", "score_priorite", "cout_travaux")).select(*RANKING_COLUMNS)
 
 
 def within(cost: Column, budget) -> Column:
@@ -147,6 +154,25 @@ def greedy_prefix(ranked: DataFrame, budget: float, cumul_col: str = "cumul_cout
     return ranked if stop is None else ranked.where(F.col(rank_col) < F.lit(stop))
 
 
+def select_within_budget(view: DataFrame, budget: float) -> DataFrame:
+    """The top of the renovation ranking whose running cost fits ``budget``, with the view's other columns.
+
+    Totals per distinct score show at which score the money runs out, so only
+    dwellings at or above that score are sorted and ranked.
+    """
+    checkpoint_root(view.sparkSession)
+    view = view.checkpoint()
+    totals = running_totals(
+        view.groupBy("score_priorite").agg(exact_sum("cout_travaux").alias("_cost")),
+        order=[F.col("score_priorite").desc_nulls_last()],
+        sums={"_cumul": F.col("_cost")},
+    )
+    edge = totals.where(~within(F.col("_cumul"), budget)).orderBy("rang").select("score_priorite").first()
+    if edge is not None and edge[0] is not None:
+        view = view.where(F.col("score_priorite") >= F.lit(edge[0]))
+    return greedy_prefix(with_running_cost(view), budget)
+
+
 def max_dwellings_within_budget(view: DataFrame, budget: float) -> DataFrame:
     """Largest number of dwellings one budget can renovate, and their cost.
 
@@ -188,12 +214,9 @@ def max_dwellings_within_budget(view: DataFrame, budget: float) -> DataFrame:
 
 def budget_selection_by_department(view: DataFrame, budget: float) -> DataFrame:
     """Dwellings, works cost and yearly rent of the greedy selection, per department."""
-    ranked = running_totals(
-        view.select("numero_dpe", "code_departement_ban", "score_priorite", "cout_travaux", "gain_financier"),
-        order=[F.col("score_priorite").desc_nulls_last(), F.col("numero_dpe").asc()],
-        sums={"cumul_cout": F.col("cout_travaux")},
+    chosen = select_within_budget(
+        view.select("numero_dpe", "code_departement_ban", "score_priorite", "cout_travaux", "gain_financier"), budget
     )
-    chosen = greedy_prefix(ranked, budget)
     return chosen.groupBy("code_departement_ban").agg(
         F.count(F.lit(1)).alias("nombre_logements"),
         exact_sum("cout_travaux").alias("cout_total"),

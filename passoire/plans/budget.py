@@ -32,7 +32,8 @@ def select_within_budget(spark: SparkSession, source_dir: str, budget: float | N
     """The top of the ranking whose running cost fits the budget (greedy)."""
     if budget is None:
         budget = _baseline_budget(spark, source_dir)
-    return ranking.greedy_prefix(renovation_order(spark, source_dir), budget)
+    view = view_from_source(spark, source_dir).select("numero_dpe", "score_priorite", "cout_travaux")
+    return ranking.select_within_budget(view, budget).select(*ranking.RANKING_COLUMNS)
 
 
 def max_dwellings_within_budget(spark: SparkSession, source_dir: str, budget: float | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ not the plan built on staging.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -37,6 +38,9 @@ from passoire.sources.storage import (
 from passoire.sources.tables import read_extract, read_lots
 
 
+log = logging.getLogger(__name__)
+
+
 class ContractError(RuntimeError):
     """A batch would break the clean table's contract; nothing was written."""
 
@@ -120,11 +124,13 @@ def append_clean(spark: SparkSession, staging_path: str, target_path: str) -> No
 
 
 def strict_append_clean(spark: SparkSession, source_dir: str, already_loaded: Iterable[int] | None = None,
-                        to_append: Iterable[int] | None = None, work: str | None = None) -> DataFrame:
+                        to_append: Iterable[int] | None = None, work: str | None = None,
+                        must_append: bool = False) -> DataFrame:
     """Load lots ``already_loaded``, then append lots ``to_append`` all or nothing.
 
     By default every lot but the last is loaded and the last one appended.
-    Returns the target after the append; a refused append leaves it as loaded.
+    Returns the target after the append.  A refused append leaves it as loaded
+    and is logged as a warning; with ``must_append`` it raises ``ContractError``.
     """
     if (already_loaded is None) != (to_append is None):
         raise ValueError("give both lot sets or neither")
@@ -144,13 +150,15 @@ def strict_append_clean(spark: SparkSession, source_dir: str, already_loaded: It
     stage(extract.where(in_b), departments, staging_path)
     try:
         append_clean(spark, staging_path, target.clean_path)
-    except ContractError:
-        pass
+    except ContractError as refusal:
+        if must_append:
+            raise
+        log.warning("%s; the target stays as it was loaded", refusal)
     return read_clean(spark, target.clean_path)
 
 
 def incremental_lot_load(spark: SparkSession, source_dir: str, target: str | None = None,
-                         lots_per_batch: int = 4, max_batches: int | None = None) -> DataFrame:
+                         lots_per_batch: int | None = None, max_batches: int | None = None) -> DataFrame:
     """Load import lots in ascending order, each exactly once, resuming after a stop.
 
     Each batch of lots is prepared like a full load, minus the keys already
@@ -159,23 +167,27 @@ def incremental_lot_load(spark: SparkSession, source_dir: str, target: str | Non
     the lots, their completeness check against the announced line counts,
     and the folder written.  The table is the union of folders named in the
     ledger, so a batch interrupted before its entry is simply redone.
-    ``lots_per_batch`` trades commit granularity for fewer, larger jobs.
+    All pending lots are one batch unless ``lots_per_batch`` asks for smaller ones.
     """
     target = target or new_work_dir(spark, "incremental")
     departments = departments_in_scope(spark, source_dir)
     extract = read_extract(spark, source_dir)
-    lots = read_lots(spark, source_dir).select("lot_id")
+    lots = read_lots(spark, source_dir).where(F.col("lot_id").isNotNull())
+    lot_ids = lots.select("lot_id").distinct()
     done = 0
     while max_batches is None or done < max_batches:
         ledger = _read_ledger(spark, target)
-        pending = lots.join(ledger.select("lot_id"), "lot_id", "left_anti") if ledger else lots
-        batch = [r[0] for r in pending.orderBy("lot_id").limit(lots_per_batch).collect()]
-        if not batch:
+        batch = lot_ids.join(ledger.select("lot_id"), "lot_id", "left_anti") if ledger else lot_ids
+        if lots_per_batch is not None:
+            batch = batch.orderBy("lot_id").limit(lots_per_batch)
+        first, last = batch.agg(F.min("lot_id"), F.max("lot_id")).first()
+        if first is None:
             break
-        name = f"b-{min(batch):020d}-{uuid.uuid4().hex[:8]}"
+        # The range reaches the scan; the join leaves out lots inside it that are already done.
+        delivered = extract.where(F.col("lot_id").between(first, last)).join(batch, "lot_id", "left_semi")
+        name = f"b-{first:020d}-{uuid.uuid4().hex[:8]}"
         seen = _seen_keys(spark, target, ledger)
-        scoped = scope_and_columns(extract.where(F.col("lot_id").isin(batch)), departments)
-        flagged = _prepare(scoped)
+        flagged = _prepare(scope_and_columns(delivered, departments))
         if seen is not None:
             # Narrow the committed keys to this batch's keys first: the batch
             # side is small, so adaptive execution broadcasts it and the
@@ -190,10 +202,9 @@ def incremental_lot_load(spark: SparkSession, source_dir: str, target: str | Non
         finally:
             flagged.unpersist()
         # Each lot's completeness check goes into the ledger with the commit.
-        checks = lot_completeness(
-            read_lots(spark, source_dir).where(F.col("lot_id").isin(batch)),
-            extract.where(F.col("lot_id").isin(batch)),
-        ).select("lot_id", F.lit(name).alias("folder"), "lignes_annoncees", "lignes_distinctes", "conforme")
+        checks = lot_completeness(lots.join(batch, "lot_id", "left_semi"), delivered).select(
+            "lot_id", F.lit(name).alias("folder"), "lignes_annoncees", "lignes_distinctes", "conforme"
+        )
         checks.coalesce(1).write.mode("errorifexists").json(f"{target}/ledger/{name}")
         done += 1
     return read_incremental(spark, target)

@@ -55,6 +55,8 @@ def test_strict_append_all_or_nothing(spark):
     clash = [*good, (2, 10, "D01", "1/1/2030", "F", "maison", "1990", "10", "X", "75001", "75", "300", "1")]
     kept = load.strict_append_clean(spark, write_source(spark, rows=clash), already_loaded=[1], to_append=[2])
     assert kept.count() == 6
+    with pytest.raises(load.ContractError):
+        load.strict_append_clean(spark, write_source(spark, rows=clash), already_loaded=[1], to_append=[2], must_append=True)
 
 
 def test_append_keeps_staging_on_failure(spark):
@@ -66,7 +68,7 @@ def test_append_keeps_staging_on_failure(spark):
 
 def test_incremental_resumes_and_equals_full_load(spark, sf001):
     target = new_work_dir(spark, "t-incr")
-    first = load.incremental_lot_load(spark, sf001, target=target, max_batches=1)
+    first = load.incremental_lot_load(spark, sf001, target=target, lots_per_batch=4, max_batches=1)
     assert len(list_children(spark, f"{target}/ledger")) == 1
     assert first.count() > 0
     final = load.incremental_lot_load(spark, sf001, target=target)
@@ -82,7 +84,7 @@ def test_incremental_resumes_and_equals_full_load(spark, sf001):
 def test_incremental_redoes_an_uncommitted_batch(spark):
     src = write_source(spark)
     target = new_work_dir(spark, "t-incr-crash")
-    load.incremental_lot_load(spark, src, target=target, max_batches=1)
+    load.incremental_lot_load(spark, src, target=target, lots_per_batch=1, max_batches=1)
     # A batch that wrote rows but no ledger entry is ignored and redone.
     spark.createDataFrame([("D99",)], "numero_dpe string").write.parquet(f"{target}/rows/b-orphan")
     final = load.incremental_lot_load(spark, src, target=target)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from passoire.functions.scoring import round_half_away
 from passoire.operators.components import connected_components
-from passoire.operators.ranking import greedy_prefix, max_dwellings_within_budget, renovation_order
+from passoire.operators.ranking import greedy_prefix, max_dwellings_within_budget, renovation_order, select_within_budget
 from passoire.operators.reports import exact_mean, exact_sum
 from passoire.operators.scenarios import kpis_by_scenario
 from passoire.operators.sequence import number_within_groups
@@ -27,9 +27,20 @@ def test_budget_met_exactly_selects_all_three_dwellings(spark):
     )
     assert greedy_prefix(renovation_order(view), 78_480).count() == 3
     assert greedy_prefix(renovation_order(view), 78_479.99).count() == 2
+    assert select_within_budget(view, 78_480).count() == 3
+    assert select_within_budget(view, 78_479.99).count() == 2
     assert max_dwellings_within_budget(view, 78_480).first()["nombre_logements"] == 3
 
 
+def test_selection_stops_inside_a_score_and_before_cheaper_dwellings(spark):
+    rows = [("a", 3.0, 50.0), ("c", 2.0, 40.0), ("b", 2.0, 30.0), ("d", 1.0, 1.0), ("e", None, 5.0)]
+    view = spark.createDataFrame(rows, "numero_dpe string, score_priorite double, cout_travaux double")
+    chosen = lambda budget: [(r.numero_dpe, r.rang, r.cumul_cout) for r in select_within_budget(view, budget).orderBy("rang").collect()]
+    assert chosen(100) == [("a", 1, 50.0), ("b", 2, 80.0)]
+    assert chosen(10) == []
+    assert [c[0] for c in chosen(125)] == ["a", "b", "c", "d"] and len(chosen(126)) == 5
+
+
 def test_rounding_without_digits_is_null(spark):
     rows = spark.createDataFrame([(0.52205, 4), (0.52205, None), (None, 4), (1e300, 4)], "x double, digits int")
     assert [r[0] for r in rows.select(round_half_away(F.col("x"), F.col("digits"))).collect()] == [0.5221, None, None, 1e300]
