@@ -11,7 +11,7 @@ from __future__ import annotations
 import random
 import re
 import string
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,7 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+ORDINARY = re.compile(r"[A-Za-z0-9+/_=-]{4,}")
 KINDS = ("assign", "access", "hex", "random")
 ALPHABET = string.ascii_letters + string.digits + "+/_=-"
 #: A string must be this many times likelier (as a natural logarithm) under the model of random strings.
@@ -32,12 +33,17 @@ _CODE = np.full(128, len(ALPHABET), np.int64)
 _CODE[[ord(c) for c in ALPHABET]] = np.arange(len(ALPHABET))
 
 
-def pair_model(samples: Iterable[str]) -> np.ndarray:
-    """Log probability of each character after each other one, smoothed with how often it occurs at all."""
+def pair_counts(samples: Iterable[str]) -> np.ndarray:
+    """How often each character follows each other one."""
     counts = np.zeros((len(ALPHABET) + 1,) * 2)
     for text in samples:
         code = _codes(text)
         np.add.at(counts, (code[:-1], code[1:]), 1)
+    return counts
+
+
+def pair_model(counts: np.ndarray) -> np.ndarray:
+    """Log probability of each character after each other one, smoothed with how often it occurs at all."""
     anywhere = (counts.sum(0) + 0.5) / (counts.sum() + 0.5 * len(counts))
     return np.log((counts + 5 * anywhere) / (counts.sum(1, keepdims=True) + 5))
 
@@ -49,7 +55,8 @@ def _codes(text: str) -> np.ndarray:
 def log_ratio_table(samples: Iterable[tuple[str, bool]]) -> np.ndarray:
     """The pair scores learned from labelled samples: (string, whether it is random)."""
     labelled = list(samples)
-    return pair_model(s for s, random_ in labelled if random_) - pair_model(s for s, random_ in labelled if not random_)
+    like_random, ordinary = (pair_counts(s for s, random_ in labelled if random_ == wanted) for wanted in (True, False))
+    return pair_model(like_random) - pair_model(ordinary)
 
 
 def random_strings(count: int, seed: int = 7) -> list[str]:
@@ -63,14 +70,25 @@ def learn_log_ratios(docs: DataFrame, text_col: str = "text", sample_documents:
     """Pair scores with ordinary strings taken from ``sample_documents`` texts of up to ``longest`` characters.
 
     The texts with the smallest hashes are taken, so reruns learn the same.
-    Parts that match a known form of secret are left out.
+    Parts that match a known form of secret are left out.  Tasks count the
+    character pairs; only these counts reach the driver.
     """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((len(ALPHABET) + 1) ** 2)
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                rest = HEX.sub(" ", ACCESS.sub(" ", ASSIGN.sub(" ", text)))
+                total += pair_counts(m[0] for m in ORDINARY.finditer(rest)).ravel()
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["pair", "count"])
+
     texts = docs.where(F.length(text_col).between(1, longest)).select(F.col(text_col).alias("text"))
-    ordinary = []
-    for row in texts.orderBy(F.xxhash64("text"), "text").limit(sample_documents).collect():
-        rest = HEX.sub(" ", ACCESS.sub(" ", ASSIGN.sub(" ", row.text)))
-        ordinary += re.findall(r"[A-Za-z0-9+/_=-]{4,}", rest)
-    return log_ratio_table([(s, False) for s in ordinary] + [(s, True) for s in random_strings(2000)])
+    sample = texts.orderBy(F.xxhash64("text"), "text").limit(sample_documents)
+    ordinary = np.zeros((len(ALPHABET) + 1,) * 2)
+    for row in sample.mapInArrow(count, "pair long, count double").groupBy("pair").agg(F.sum("count").alias("times")).collect():
+        ordinary.flat[row.pair] = row.times
+    return pair_model(pair_counts(random_strings(2000))) - pair_model(ordinary)
 
 
 def find_spans(text: str | None, ratios: np.ndarray) -> list[tuple[str, int, int]]:

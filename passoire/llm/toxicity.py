@@ -11,8 +11,6 @@ clean ones lack.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
-from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +20,7 @@ from pyspark.sql import functions as F
 
 from passoire.llm.samples import fold, smallest_hashes
 from passoire.llm.words import shingles, split_words
+from passoire.session import checkpoint_root
 
 #: Stems of common insults and threats, and whole function words, in English, German, French and Spanish.
 INSULTS = "idiot moron stupid pathetic worthless disgusting scum arschloch connard imbécile imbécil pendejo".split()
@@ -34,6 +33,7 @@ WORDS = {
 CLAUSE = re.compile(r"[.!?;:\n]")
 WORD = re.compile(r"[\w']+")
 STEM_LENGTHS = (4, 5, 6)
+_MARKS = pa.struct([("copy", pa.int64()), ("stems", pa.list_(pa.string()))])
 
 State, Symbol = str, str
 Transducer = dict[tuple[State, Symbol], tuple[State, Symbol]]
@@ -135,51 +135,58 @@ class Toxicity:
         return float(1 / (1 + np.exp(-np.clip(z, -30, 30))))
 
 
-def learn_stems(labelled: Iterable[tuple[str, int]], least_share: float = 0.01, least_texts: int = 5, precision: float = 0.95) -> list[str]:
-    """Beginnings of words that mark toxic texts.
+def learn_stems(labelled: DataFrame, least_share: float = 0.01, least_texts: int = 5, precision: float = 0.95) -> list[str]:
+    """Beginnings of words that mark toxic texts, from rows of text and toxic (0 or 1).
 
     Near copies count once: texts count by the smallest hash of their three-word
     runs, which copies mostly share.
     """
-    keyed = [(text, toxic, _copy_key(text)) for text, toxic in labelled]
-    least = max(least_texts, least_share * len({key for _, toxic, key in keyed if toxic}))
-    in_toxic: dict[str, set] = defaultdict(set)
-    for text, toxic, key in keyed:
-        for stem in _stems(text) if toxic else ():
-            in_toxic[stem].add(key)
-    frequent = {stem: len(keys) for stem, keys in in_toxic.items() if len(keys) >= least}
-    in_toxic.clear()
-    in_clean: dict[str, set] = {stem: set() for stem in frequent}
-    for text, toxic, key in keyed:
-        for stem in () if toxic else _stems(text) & frequent.keys():
-            in_clean[stem].add(key)
+
+    @F.arrow_udf("struct<copy:long,stems:array<string>>")
+    def marks(column: pa.Array) -> pa.Array:
+        return pa.array([{"copy": _copy_key(t), "stems": _stems(t)} for t in column.to_pylist()], _MARKS)
+
+    marked = labelled.select("toxic", marks("text").alias("marks")).select("toxic", "marks.*")
+    least = max(least_texts, least_share * marked.where("toxic = 1").select("copy").distinct().count())
+    uses = marked.select("toxic", "copy", F.explode("stems").alias("stem")).distinct()
+    counted = uses.groupBy("stem").agg(F.sum("toxic").alias("in_toxic"), F.count(F.lit(1)).alias("texts"))
+    telling = counted.where((F.col("in_toxic") >= least) & (F.col("in_toxic") >= precision * F.col("texts")))
     found: list[str] = []
-    for stem, times in sorted(frequent.items(), key=lambda x: (len(x[0]), x[0])):
-        if times >= precision * (times + len(in_clean[stem])) and not stem.startswith(tuple(found)):
+    for stem in sorted((row.stem for row in telling.select("stem").collect()), key=lambda x: (len(x), x)):
+        if not stem.startswith(tuple(found)):
             found.append(stem)
     return found
 
 
 def _copy_key(text: str) -> int:
     words = split_words(pa.array([text]))
-    return int(shingles(words.hashes, 3).min()) if len(words.hashes) else 0
+    return int(shingles(words.hashes, 3).view(np.int64).min()) if len(words.hashes) else 0
+
 
+def _stems(text: str) -> list[str]:
+    return list({w[:n] for w in set(WORD.findall(text.lower())) for n in STEM_LENGTHS if len(w) >= n})
 
-def _stems(text: str) -> set[str]:
-    return {w[:n] for w in set(WORD.findall(text.lower())) for n in STEM_LENGTHS if len(w) >= n}
 
+def fit(labelled: DataFrame) -> Toxicity:
+    """A lexicon and weights from rows of text and toxic (0 or 1).
+
+    Tasks read the texts; the driver gets each distinct set of outcomes with its number of texts.
+    """
+    model = Toxicity(tuple(sorted({*INSULTS, *learn_stems(labelled)})))
+
+    @F.arrow_udf("array<double>")
+    def outcomes(column: pa.Array) -> pa.Array:
+        return pa.array([model.outcomes(t) for t in column.to_pylist()], pa.list_(pa.float64()))
 
-def fit(labelled: list[tuple[str, int]]) -> Toxicity:
-    """A lexicon and weights from (text, toxic 0 or 1) samples."""
-    model = Toxicity(tuple({*INSULTS, *learn_stems(labelled)}))
-    x = np.array([[1.0, *np.log1p(model.outcomes(text))] for text, _ in labelled]).reshape(-1, len(OUTCOMES) + 1)
-    y = np.array([toxic for _, toxic in labelled], float)
+    rows = sorted(labelled.groupBy(outcomes("text").alias("outcomes"), "toxic").agg(F.count(F.lit(1)).alias("texts")).collect())
+    x = np.array([[1.0, *np.log1p(row.outcomes)] for row in rows]).reshape(-1, len(OUTCOMES) + 1)
+    y, texts = (np.array([row[c] for row in rows], float) for c in ("toxic", "texts"))
     # Where no sample speaks for an outcome, its weight stays near the prior one: negated and reported words count less.
     prior = np.array([-3.0, *(1.5 if o.startswith(("negated", "reported")) else 5.0 for o in OUTCOMES)])
     w, ridge = prior.copy(), np.full(len(prior), 0.5)
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        w = w - np.linalg.solve(x.T * (p * (1 - p)) @ x + np.diag(ridge), x.T @ (p - y) + ridge * (w - prior)) * 0.7
+        w = w - np.linalg.solve(x.T * (texts * p * (1 - p)) @ x + np.diag(ridge), x.T @ (texts * (p - y)) + ridge * (w - prior)) * 0.7
     model.weights = w
     return model
 
@@ -199,8 +206,8 @@ def learn(docs: DataFrame, labels: DataFrame, sample_documents: int = 5000, long
     known = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & (fold("doc_id", folds) != held_out)).select("doc_id", "toxic")
     sample = smallest_hashes(known.distinct(), sample_documents, "doc_id", "toxic")
     texts = docs.where(F.length("text") <= longest).select("doc_id", "text")
-    rows = texts.join(F.broadcast(sample), "doc_id").orderBy("doc_id", "toxic", "text").select("text", "toxic").toArrow()
-    return fit(list(zip(rows["text"].to_pylist(), rows["toxic"].to_pylist())))
+    checkpoint_root(docs.sparkSession)
+    return fit(texts.join(F.broadcast(sample), "doc_id").select("text", F.col("toxic").cast("int")).checkpoint())
 
 
 def score_documents(spark: SparkSession, source_dir: str) -> DataFrame:
