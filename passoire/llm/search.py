@@ -2,9 +2,13 @@
 
 Document frequencies and lengths are gathered over all documents first.  Then
 every task indexes its own documents in blocks and keeps each term's greatest
-score per block.  For a query these maxima add up to a bound for every block;
-blocks are scored from the highest bound down until no bound reaches the k-th
-best score.  With global statistics the shards' results merge exactly.
+score per block.  For a query these maxima add up to a bound for every block,
+and only blocks whose bound exceeds the k-th best score so far are scored.  With
+global statistics the shards' results merge exactly.
+
+Many queries are answered at once.  The longest posting lists form a table, so
+that a matrix product adds up their scores for all queries that a block is
+still open to; the other lists are read query by query.
 
 Queries are sent to the tasks in blocks of bounded size, so any number of them
 can run against all documents.
@@ -29,6 +33,11 @@ BLOCK_DOCUMENTS = 64
 #: Documents that are indexed together, and characters of queries that are sent together.
 SHARD_DOCUMENTS = 4096
 QUERY_CHARACTERS = 16_000_000
+#: Posting lists of a shard that are kept as a table, and queries that are answered at once.
+COMMON_TERMS = 512
+QUERY_GROUP = 512
+#: A term's score is a whole number of such parts, so sums are exact in any order and equal texts tie.
+STEPS = 2.0**32
 
 
 @dataclass
@@ -76,40 +85,50 @@ def statistics(docs: DataFrame, queries: Queries) -> Queries:
     return Queries(queries.ids, queries.terms, queries.each, np.log(1 + (documents - found + 0.5) / (found + 0.5)), max(words, 1) / max(documents, 1))
 
 
-def search_shard(column: pa.Array, ids: np.ndarray, queries: Queries, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each query its number, and places and scores of the k best documents of a shard; ties go to smaller ids."""
+def search_shard(column: pa.Array, ids: np.ndarray, queries: Queries, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Query numbers, places and scores of each query's k best documents of a shard; ties go to smaller ids."""
     doc, term, count, length = queries.uses(column)
-    score = queries.idf[term] * count * (K1 + 1) / (count + K1 * (1 - B + B * length[doc] / queries.mean_length))
-    score = score.astype(np.float64)
+    if not len(doc):
+        return
+    score = np.rint(STEPS * queries.idf[term] * count * (K1 + 1) / (count + K1 * (1 - B + B * length[doc] / queries.mean_length)))
+    by_id, by_term = np.argsort(ids, kind="stable"), np.argsort(term, kind="stable")
+    term, doc, score = term[by_term], np.argsort(by_id)[doc[by_term]], score[by_term]
+    present, first, size = np.unique(term, return_index=True, return_counts=True)
     blocks = ceil(len(length) / BLOCK_DOCUMENTS)
-    present, local = np.unique(term, return_inverse=True)
-    highest = np.zeros((len(present) + 1, blocks))
-    np.maximum.at(highest, (local, doc // BLOCK_DOCUMENTS), score)
-    ends = np.searchsorted(doc, np.minimum(np.arange(blocks + 1) * BLOCK_DOCUMENTS, len(length)))
-    asked = np.zeros(len(present) + 1, bool)
-    for number, terms in enumerate(queries.each):
-        at = np.searchsorted(present, terms)
-        at = at[(at < len(present)) & (present[np.minimum(at, len(present) - 1)] == terms)] if len(present) else at[:0]
-        if not len(at):
-            continue
-        asked[at] = True
-        bound = highest[at].sum(0) * (1 + 1e-9)
-        best, places, worst = np.zeros(0), np.zeros(0, np.int64), 0.0
-        for block in np.argsort(-bound, kind="stable"):
-            if bound[block] < worst or bound[block] == 0:
-                break
-            part = slice(ends[block], ends[block + 1])
-            used = asked[local[part]]
-            first = int(block) * BLOCK_DOCUMENTS
-            total = np.bincount(doc[part][used] - first, score[part][used])
-            good = np.flatnonzero((total > 0) & (total >= worst))
-            best, places = np.append(best, total[good]), np.append(places, good + first)
-            if len(best) > k:
-                keep = np.lexsort((ids[places], -best))[:k]
-                best, places = best[keep], places[keep]
-            worst = best.min() if len(best) == k else 0.0
-        asked[at] = False
-        yield number, places, best
+
+    row = np.full(len(present), -1)
+    common = np.argsort(-size, kind="stable")[:COMMON_TERMS]
+    row[common] = np.arange(len(common))
+    own = np.repeat(row, size)
+    table = np.zeros((len(common), blocks * BLOCK_DOCUMENTS))
+    table[own[own >= 0], doc[own >= 0]] = score[own >= 0]
+    highest = table.reshape(len(common), blocks, BLOCK_DOCUMENTS).max(2)
+
+    for start in range(0, len(queries.each), QUERY_GROUP):
+        group = queries.each[start : start + QUERY_GROUP]
+        asked, rest = np.zeros((len(group), len(common))), np.zeros((len(group), table.shape[1]))
+        for i, terms in enumerate(group):
+            at = np.searchsorted(present, terms)
+            at = at[present[np.minimum(at, len(present) - 1)] == terms]
+            asked[i, row[at][row[at] >= 0]] = 1
+            rare = at[row[at] < 0]
+            ends = np.cumsum(size[rare])
+            if len(rare):
+                uses = np.repeat(first[rare] + size[rare] - ends, size[rare]) + np.arange(ends[-1])
+                rest[i] = np.bincount(doc[uses], score[uses], minlength=table.shape[1])
+        bound = asked @ highest + rest.reshape(len(group), blocks, BLOCK_DOCUMENTS).max(2)
+        best, places = np.zeros((len(group), k)), np.zeros((len(group), k), np.int64)
+        for block in range(blocks):
+            part = slice(block * BLOCK_DOCUMENTS, (block + 1) * BLOCK_DOCUMENTS)
+            left = np.flatnonzero(bound[:, block] > best[:, -1])
+            total = asked[left] @ table[:, part] + rest[left, part]
+            better = total.max(1, initial=0) > best[left, -1]
+            left, total = left[better], total[better]
+            both = np.hstack([best[left], total])
+            at = np.hstack([places[left], np.broadcast_to(np.arange(part.start, part.stop), total.shape)])
+            keep = np.argsort(-both, axis=1, kind="stable")[:, :k]
+            best[left], places[left] = np.take_along_axis(both, keep, 1), np.take_along_axis(at, keep, 1)
+        yield start + np.nonzero(best)[0], by_id[places[best > 0]], best[best > 0] / STEPS
 
 
 def search(docs: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -133,10 +152,8 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "doc_
                 for start in range(0, batch.num_rows, SHARD_DOCUMENTS):
                     shard = batch.slice(start, SHARD_DOCUMENTS)
                     ids, own = shard.column(0).to_numpy(), sent.value
-                    rows = list(search_shard(shard.column(1), ids, own, k))
-                    if rows:
-                        query = np.repeat([n for n, _, _ in rows], [len(p) for _, p, _ in rows])
-                        columns = np.array(own.ids)[query], ids[np.concatenate([p for _, p, _ in rows])], np.concatenate([s for _, _, s in rows])
+                    for query, place, score in search_shard(shard.column(1), ids, own, k):
+                        columns = np.array(own.ids)[query], ids[place], score
                         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (arrow, arrow, pa.float64()))], ["query_id", id_col, "score"])
 
         return run
