@@ -10,6 +10,10 @@ Many queries are answered at once.  The longest posting lists form a table, so
 that a matrix product adds up their scores for all queries that a block is
 still open to; the other lists are read query by query.
 
+Before all documents are searched, growing samples of them are.  The k-th best
+score in a sample is one that the final results must reach, so shards return no
+document below it, and the rows they return grow with the queries, not the shards.
+
 Queries are sent to the tasks in blocks of bounded size, so any number of them
 can run against all documents.
 """
@@ -17,8 +21,8 @@ can run against all documents.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from math import ceil
+from dataclasses import dataclass, replace
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +37,8 @@ BLOCK_DOCUMENTS = 64
 #: Documents that are indexed together, and characters of queries that are sent together.
 SHARD_DOCUMENTS = 4096
 QUERY_CHARACTERS = 16_000_000
+#: The k-th best score in one of so many documents is the floor for a search in all of them.
+SAMPLE_STEP = 8
 #: Posting lists of a shard that are kept as a table, and queries that are answered at once.
 COMMON_TERMS = 512
 QUERY_GROUP = 512
@@ -42,13 +48,18 @@ STEPS = 2.0**32
 
 @dataclass
 class Queries:
-    """Queries as numbers of their distinct terms; ``terms`` are the sorted hashes of all terms."""
+    """Queries as numbers of their distinct terms; ``terms`` are the sorted hashes of all terms.
+
+    No document below a query's ``floor`` score can be among its best ones.
+    """
 
     ids: list
     terms: np.ndarray
     each: list[np.ndarray]
     idf: np.ndarray | None = None
     mean_length: float = 1.0
+    documents: int = 0
+    floor: np.ndarray | None = None
 
     @classmethod
     def of(cls, rows: list[tuple]) -> Queries:
@@ -82,7 +93,8 @@ def statistics(docs: DataFrame, queries: Queries) -> Queries:
     total = np.zeros(size + 2)
     total[rows["term"].to_numpy()] = rows["count"].to_numpy()
     found, documents, words = total[:size], total[-2], total[-1]
-    return Queries(queries.ids, queries.terms, queries.each, np.log(1 + (documents - found + 0.5) / (found + 0.5)), max(words, 1) / max(documents, 1))
+    idf = np.log(1 + (documents - found + 0.5) / (found + 0.5))
+    return replace(queries, idf=idf, mean_length=max(words, 1) / max(documents, 1), documents=int(documents))
 
 
 def search_shard(column: pa.Array, ids: np.ndarray, queries: Queries, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -117,7 +129,8 @@ def search_shard(column: pa.Array, ids: np.ndarray, queries: Queries, k: int) ->
                 uses = np.repeat(first[rare] + size[rare] - ends, size[rare]) + np.arange(ends[-1])
                 rest[i] = np.bincount(doc[uses], score[uses], minlength=table.shape[1])
         bound = asked @ highest + rest.reshape(len(group), blocks, BLOCK_DOCUMENTS).max(2)
-        best, places = np.zeros((len(group), k)), np.zeros((len(group), k), np.int64)
+        floor = np.zeros(len(group)) if queries.floor is None else np.maximum(queries.floor[start : start + QUERY_GROUP] * STEPS - 1, 0)
+        best, places = np.repeat(floor[:, None], k, axis=1), np.full((len(group), k), -1)
         for block in range(blocks):
             part = slice(block * BLOCK_DOCUMENTS, (block + 1) * BLOCK_DOCUMENTS)
             left = np.flatnonzero(bound[:, block] > best[:, -1])
@@ -128,7 +141,8 @@ def search_shard(column: pa.Array, ids: np.ndarray, queries: Queries, k: int) ->
             at = np.hstack([places[left], np.broadcast_to(np.arange(part.start, part.stop), total.shape)])
             keep = np.argsort(-both, axis=1, kind="stable")[:, :k]
             best[left], places[left] = np.take_along_axis(both, keep, 1), np.take_along_axis(at, keep, 1)
-        yield start + np.nonzero(best)[0], by_id[places[best > 0]], best[best > 0] / STEPS
+        found = places >= 0
+        yield start + np.nonzero(found)[0], by_id[places[found]], best[found] / STEPS
 
 
 def search(docs: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -158,13 +172,22 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "doc_
 
         return run
 
-    arrow = to_arrow_type(kind)
+    def ranked(rows: DataFrame) -> DataFrame:
+        best = Window.partitionBy("query_id").orderBy(F.desc("score"), id_col)
+        return rows.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+
+    arrow, broadcast = to_arrow_type(kind), docs.sparkSession.sparkContext.broadcast
     for part in range(parts):
         rows = asked.where(F.pmod(F.xxhash64("id", "text"), F.lit(parts)) == part).collect()
-        sent = docs.sparkSession.sparkContext.broadcast(statistics(texts, Queries.of([(r.id, r.text) for r in rows])))
-        found = found.union(texts.mapInArrow(run_with(sent), schema))
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), id_col)
-    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", id_col, "rank", "score")
+        own = statistics(texts, Queries.of([(r.id, r.text) for r in rows]))
+        for level in range(ceil(log(max(own.documents / SHARD_DOCUMENTS, 1), SAMPLE_STEP)), 0, -1):
+            share = SAMPLE_STEP**level
+            sample = texts.where(F.pmod(F.xxhash64("id"), F.lit(share)) == 0).repartition(ceil(own.documents / share / SHARD_DOCUMENTS))
+            last = ranked(sample.mapInArrow(run_with(broadcast(own)), schema)).where(F.col("rank") == k)
+            floor = {r.query_id: r.score for r in last.collect()}
+            own = replace(own, floor=np.array([floor.get(i, 0.0) for i in own.ids]))
+        found = found.union(texts.mapInArrow(run_with(broadcast(own)), schema))
+    return ranked(found).select("query_id", id_col, "rank", "score")
 
 
 def search_similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
