@@ -69,7 +69,7 @@ def random_strings(count: int, seed: int = 7) -> list[str]:
 def learn_log_ratios(docs: DataFrame, text_col: str = "text", sample_documents: int = 1000, longest: int = 20_000) -> np.ndarray:
     """Pair scores with ordinary strings taken from ``sample_documents`` texts of up to ``longest`` characters.
 
-    The texts with the smallest hashes are taken, so reruns learn the same.
+    The distinct texts with the smallest hashes are taken, so reruns learn the same.
     Parts that match a known form of secret are left out.  Tasks count the
     character pairs; only these counts reach the driver.
     """
@@ -84,7 +84,9 @@ def learn_log_ratios(docs: DataFrame, text_col: str = "text", sample_documents:
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["pair", "count"])
 
     texts = docs.where(F.length(text_col).between(1, longest)).select(F.col(text_col).alias("text"))
-    sample = texts.orderBy(F.xxhash64("text"), "text").limit(sample_documents)
+    key = F.xxhash64("text")
+    last = texts.select(key.alias("key")).distinct().orderBy("key").limit(sample_documents).agg(F.max("key")).first()[0]
+    sample = texts.where(key <= F.lit(last).cast("long")).distinct()
     ordinary = np.zeros((len(ALPHABET) + 1,) * 2)
     for row in sample.mapInArrow(count, "pair long, count double").groupBy("pair").agg(F.sum("count").alias("times")).collect():
         ordinary.flat[row.pair] = row.times
