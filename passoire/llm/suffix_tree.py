@@ -1,16 +1,18 @@
 """Text scores from a probabilistic suffix tree over words.
 
-The most frequent words are symbols of their own, all others share one, and each
-text ends with an end symbol.  The tree predicts the next symbol from the
-longest retained context of up to three symbols.  A context is retained when
-what follows it differs from what follows its suffix by more than chance would
-explain, and its distribution is smoothed with that suffix's.  A word without a
-symbol takes its part of the shared symbol by its count; words not seen in
-training share what singly seen words suggest for them.
-
-Alphabet and contexts are bounded: a context makes up a fixed share of all
-places, so the tree is small for any corpus.  Word counts have no bound and stay
-distributed.
+Every word used often enough is a symbol of its own, all others share one, and
+each text ends with an end symbol.  The tree predicts the next symbol from the
+longest retained context of up to three symbols.  A context is retained when it
+is used often enough and what follows it differs from what follows its suffix by
+more than chance would explain; its distribution is smoothed with that suffix's.
+A word without a symbol takes its part of the shared symbol by its count; words
+not seen in training share what singly seen words suggest for them.
+
+"Often enough" is a fixed count, so the tree grows with the corpus, and no
+process ever holds all of it.  Each batch of texts sends its distinct contexts
+and followers, as packed arrays, to shards by context.  A shard learns its
+contexts and answers every batch with the chances it asked for: first for
+contexts of one symbol, then for those of two and three.
 """
 
 from __future__ import annotations
@@ -27,97 +29,125 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from passoire.llm.samples import fold
-from passoire.llm.words import split_words
+from passoire.llm.words import mix, split_words
 from passoire.session import new_work_dir
 
-#: Number of symbols; the first stands for all words without their own, the second for a text's end.
-SYMBOLS = 1024
-OTHER, END = 0, 1
-DEPTH = 3
-LEAST_SHARE = 1e-3
+#: Symbols of all words without their own, of a text's end, and of places before a text's start.
+OTHER, END, NONE = 0, 1, 2
+#: Training uses from which a word has its own symbol and a context may be retained.
+LEAST_USES = 10
+#: Contexts are dealt to two to the power of this many shards.
+SHARD_BITS = 10
 #: Texts whose words are gathered together.
 BATCH_TEXTS = 4096
 SMOOTHING = 5.0
 
 
-def context_codes(symbols: np.ndarray, depth: int) -> np.ndarray:
-    """The ``depth`` symbols before each place as one number, -1 where the text has fewer.
+def joined(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """One hash for each pair of symbols or contexts."""
+    return mix(mix(a) + b)
 
-    ``symbols`` holds whole texts, each with its end.  The end before a text
-    counts as its oldest context.
-    """
-    before = np.concatenate([np.full(depth, END), symbols]).astype(np.int64)
-    code, inside = np.zeros(len(symbols), np.int64), np.ones(len(symbols), bool)
-    for back in range(depth, 0, -1):
-        symbol = before[depth - back : len(before) - back]
-        code = code * SYMBOLS + symbol
-        if back < depth:
-            inside &= symbol != END
-    return np.where(inside, code, -1)
 
+def smoothed(context: np.ndarray, symbol: np.ndarray, uses: np.ndarray, shorter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The chance of each symbol after its context, and how often training has both.
 
-def positions(known: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    """The place of each code among sorted known ones, -1 for others."""
-    if not len(known):
-        return np.full(len(codes), -1)
-    at = np.minimum(np.searchsorted(known, codes), len(known) - 1)
-    return np.where(known[at] == codes, at, -1)
+    The same pair may come several times, each with a part of its uses.
+    ``shorter`` has the chances after the context's suffix, which stay where the
+    context is not retained.
+    """
+    _, first, which = np.unique(joined(context, symbol), return_index=True, return_inverse=True)
+    count, parent = np.bincount(which, uses, len(first)), shorter[first].astype(float)
+    _, of = np.unique(context[first], return_inverse=True)
+    total = np.bincount(of, count)[of]
+    gain = np.where(count > 0, count * np.log(np.maximum(count, 1) / np.maximum(total, 1) / parent) - 1, 0)
+    kept = (total >= LEAST_USES) & (np.bincount(of, gain)[of] > 0)
+    return np.where(kept, (count + SMOOTHING * parent) / (total + SMOOTHING), parent)[which], count[which]
 
 
 @dataclass
-class SuffixTree:
-    """For each depth, the codes of frequent contexts and the next-symbol chances of their longest retained suffix."""
+class Cells:
+    """The distinct (context, older symbol, symbol) of a batch, by shard, and ``which`` of them each place has."""
 
-    levels: list[tuple[np.ndarray, np.ndarray]]
+    columns: dict[str, np.ndarray]
+    which: np.ndarray
+    shard: np.ndarray
 
-    def chances(self, symbols: np.ndarray) -> np.ndarray:
-        """The probability of every symbol of whole texts given those before it."""
-        out = np.zeros(len(symbols))
-        for depth, (known, table) in enumerate(self.levels):
-            at = positions(known, context_codes(symbols, depth))
-            out = np.where(at >= 0, table[at, symbols], out)
-        return out
+    @classmethod
+    def of(cls, context: np.ndarray, older: np.ndarray, symbol: np.ndarray, training: np.ndarray, shorter: np.ndarray) -> Cells:
+        _, first, which = np.unique(joined(joined(context, older), symbol), return_index=True, return_inverse=True)
+        spread = mix(context[first] + np.uint64(1))
+        order = np.lexsort((symbol[first], spread))  # equal neighbours compress well
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        uses, first = np.bincount(which, training, len(first))[order], first[order]
+        columns = {"context": context[first], "older": older[first], "symbol": symbol[first], "uses": uses.astype(np.uint32), "shorter": shorter[first].astype(np.float32)}
+        return cls(columns, place[which], (spread[order] >> np.uint64(64 - SHARD_BITS)).astype(np.int64))
 
+    def rows(self, batch: int) -> pa.RecordBatch:
+        """One row per shard with its part of every column."""
+        shards, starts = np.unique(self.shard, return_index=True)
+        parts = [packed(values, np.append(starts, len(self.shard))) for values in self.columns.values()]
+        return pa.RecordBatch.from_arrays([pa.array(np.full(len(shards), batch)), pa.array(shards), *parts], ["batch", "shard", *self.columns])
 
-def followers(texts: DataFrame, depth: int, known: np.ndarray) -> np.ndarray:
-    """How often each symbol follows each known context in the training texts."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(known) * SYMBOLS, np.int64)
-        for batch in batches:
-            symbols = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint16)
-            at = positions(known, context_codes(symbols, depth))
-            total += np.bincount(at[at >= 0] * SYMBOLS + symbols[at >= 0], minlength=len(total))
-        some = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["cell", "count"])
-
-    cells = texts.where("training").select("symbols").mapInArrow(run, "cell long, count long").groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
-    out = np.zeros(len(known) * SYMBOLS)
-    out[cells["cell"].to_numpy()] = cells["count"].to_numpy()
-    return out.reshape(len(known), SYMBOLS)
-
-
-def learn(texts: DataFrame) -> SuffixTree:
-    """A tree from a table of texts with ``symbols`` (two bytes each) and ``training``."""
-    known, levels = np.zeros(1, np.int64), []
-    for depth in range(DEPTH + 1):
-        counts = followers(texts, depth, known)
-        total = counts.sum(1, keepdims=True)
-        if depth:
-            shorter, table = levels[-1]
-            parent = table[positions(shorter, known % SYMBOLS ** (depth - 1))]
-            gain = np.where(counts > 0, counts * np.log(np.maximum(counts, 1) / np.maximum(total, 1) / parent), 0).sum(1)
-            kept = gain > (counts > 0).sum(1)
-            table = np.where(kept[:, None], (counts + SMOOTHING * parent) / (total + SMOOTHING), parent)
-        else:
-            table = (counts + 0.5) / (total + 0.5 * SYMBOLS)
-        levels.append((known, table))
-        # A longer context is one of these with one of its followers, unless a text ends there.
-        codes = known[:, None] * SYMBOLS + np.arange(SYMBOLS)
-        often = counts >= max(1.0, LEAST_SHARE * counts.sum()) if depth else counts > 0
-        often[:, END] &= depth == 0
-        known = np.sort(codes[often])
-    return SuffixTree(levels)
+def packed(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """The bytes of the values between each two cuts."""
+    offsets = (cuts * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def unpacked(column: pa.ChunkedArray | list, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column if isinstance(column, list) else column.to_pylist()), kind)
+
+
+def answers(asked: DataFrame, longer: bool) -> DataFrame:
+    """For every batch and shard the chances of its cells, and their uses; ``longer`` contexts add the older symbol."""
+
+    def run(group: pa.Table) -> pa.Table:
+        context, older, symbol = (unpacked(group[c], np.uint64) for c in ("context", "older", "symbol"))
+        uses = unpacked(group["uses"], np.uint32)
+        chance, count = smoothed(context, symbol, uses, unpacked(group["shorter"], np.float32))
+        if longer:
+            chance, count = smoothed(joined(context, older), symbol, np.where(older == NONE, 0, uses), chance)
+        cuts = np.cumsum([0, *(len(u) // 4 for u in group["uses"].to_pylist())])
+        return pa.table({"batch": group["batch"], "shard": group["shard"], "chance": packed(chance.astype(np.float32), cuts), "uses": packed(count.astype(np.uint32), cuts)})
+
+    return asked.groupBy("shard").applyInArrow(run, "batch long, shard long, chance binary, uses binary")
+
+
+def by_batch(found: DataFrame, name: str) -> DataFrame:
+    return found.groupBy("batch").agg(F.collect_list(F.struct("shard", "chance", "uses")).alias(name))
+
+
+def answered(row: dict, name: str) -> tuple[np.ndarray, np.ndarray]:
+    """A batch's answers in the order of its cells."""
+    parts = sorted(row[name] or [], key=lambda a: a["shard"])
+    return unpacked([a["chance"] for a in parts], np.float32), unpacked([a["uses"] for a in parts], np.uint32)
+
+
+class Places:
+    """All places of a batch's texts: the symbol, those before it, and whether training has it."""
+
+    def __init__(self, row: dict):
+        sequence = np.frombuffer(row["sequence"], np.uint32)
+        self.symbol = np.frombuffer(row["symbols"], np.uint64)[sequence]
+        self.alone = np.frombuffer(row["chances"], np.float64)[sequence]
+        self.lengths = np.array([t["n_tokens"] for t in row["texts"]])
+        self.training = np.repeat([t["training"] for t in row["texts"]], self.lengths)
+        before = np.concatenate([np.full(3, END, np.uint64), self.symbol])
+        self.one, self.two, self.three = before[2:-1], before[1:-2], before[:-3]
+
+    def short(self) -> Cells:
+        return Cells.of(self.one, np.full(len(self.one), NONE, np.uint64), self.symbol, self.training, self.alone)
+
+    def long(self, row: dict) -> tuple[np.ndarray, np.ndarray, Cells]:
+        """Chances after one symbol, the places whose two symbols before are used often enough, and their cells."""
+        which = self.short().which
+        chance, uses = (values[which] for values in answered(row, "short"))
+        often = np.append(False, uses[:-1] >= LEAST_USES) & (self.one != END)
+        older = np.where(self.two == END, np.uint64(NONE), self.three)
+        cells = Cells.of(joined(self.two, self.one)[often], older[often], self.symbol[often], self.training[often], chance[often])
+        return chance, often, cells
 
 
 def word_uses(docs: DataFrame) -> DataFrame:
@@ -169,15 +199,17 @@ def score_texts(docs: DataFrame, training: str, id_col: str = "doc_id", text_col
     same = Window.partitionBy("word", F.when(F.col("word").isNull(), F.col("batch")))
     word_uses(
         docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
-    ).withColumns({"count": F.sum("count").over(same), "first": F.min("batch").over(same) == F.col("batch")}).write.parquet(f"{folder}/uses")
+    ).withColumns({"count": F.sum("count").over(same), "first": F.min("batch").over(same) == F.col("batch")}).write.parquet(f"{folder}/uses", compression="zstd")
     uses = spark.read.parquet(f"{folder}/uses")
     counts = uses.where("first and word is not null and count > 0")
     texts = uses.where("word is null").agg(F.sum("count")).first()[0] or 0
-    seen, distinct, once = counts.agg(F.sum("count"), F.count(F.lit(1)), F.count_if(F.col("count") == 1)).first()
+    rare = F.col("count") < LEAST_USES
+    seen, distinct, once, rare_uses, rare_words = counts.agg(
+        F.sum("count"), F.count(F.lit(1)), F.count_if(F.col("count") == 1), F.sum(F.when(rare, F.col("count"))), F.count_if(rare)
+    ).first()
     tokens, new = (seen or 0) + texts, max(once, 1)
-    frequent = counts.orderBy(F.desc("count"), "word").limit(SYMBOLS - 2).select("word", "count").collect()
-    symbol = {r.word: i for i, r in enumerate(frequent, 2)}
-    others = tokens - texts - sum(r["count"] for r in frequent) + new
+    shared = rare_uses or 0
+    others, size = shared + new, tokens + 0.5 * (distinct - rare_words + 2)
     least = np.log10(tokens + 0.5 * (distinct + bool(texts) + 1))
     id_type = docs.schema[id_col].dataType
 
@@ -188,37 +220,58 @@ def score_texts(docs: DataFrame, training: str, id_col: str = "doc_id", text_col
         length = about.field("length").to_numpy()
         sequence = np.frombuffer(whole["sequence"][0].as_py(), np.uint32)
         count = words["count"].to_numpy()
-        code = np.array([symbol.get(w, OTHER) for w in words["word"].to_pylist()], np.uint16)
+        code = words["symbol"].to_numpy().view(np.uint64)
         # A word without a symbol has its part of the shared one; new words together have the part of one more.
         part = np.where(code == OTHER, np.log10(np.where(count > 0, count, new) / others), 0.0)
         row = np.repeat(np.arange(len(about)), length)
         add = lambda values: np.bincount(row, values[sequence], len(about)) if len(row) else np.zeros(len(about))
-        ends = np.cumsum(length)
-        symbols = np.insert(code[sequence], ends, END).astype(np.uint16).tobytes()
-        cuts = 2 * np.append(0, ends + np.arange(1, len(about) + 1))
+        numbers = np.insert(sequence + np.uint32(1), np.cumsum(length), 0).astype(np.uint32)
+        chances = (np.append(texts, np.where(code == OTHER, shared, count)) + 0.5) / size
+        about = pa.StructArray.from_arrays(
+            [about.field("id"), about.field("training"), pa.array(length + 1), pa.array((add(count > 0) + bool(texts)).astype(np.int64)),
+             pa.array(add(np.log10(count + 0.5)) + np.log10(texts + 0.5) - (length + 1) * least), pa.array(add(part))],
+            ["id", "training", "n_tokens", "n_known", "base_score", "words_score"],
+        )
         return pa.table({
-            id_col: about.field("id"), "training": about.field("training"), "n_tokens": length + 1,
-            "n_known": (add(count > 0) + bool(texts)).astype(np.int64),
-            "base_score": add(np.log10(count + 0.5)) + np.log10(texts + 0.5) - (length + 1) * least,
-            "words_score": add(part), "symbols": pa.array([symbols[a:b] for a, b in zip(cuts, cuts[1:])], pa.binary()),
+            "batch": whole["batch"], "symbols": pa.array([np.append(np.uint64(END), code).tobytes()], pa.binary()),
+            "chances": pa.array([chances.tobytes()], pa.binary()), "sequence": pa.array([numbers.tobytes()], pa.binary()),
+            "texts": pa.ListArray.from_arrays(pa.array([0, len(about)], pa.int32()), about),
         })
 
-    uses.drop("first").groupBy("batch").applyInArrow(
-        texts_of, f"{id_col} {id_type.simpleString()}, training boolean, n_tokens long, n_known long, base_score double, words_score double, symbols binary"
-    ).write.parquet(f"{folder}/texts")
+    def ask_short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (r for batch in batches for i in range(batch.num_rows) for r in batch.slice(i, 1).to_pylist()):
+            yield Places(row).short().rows(row["batch"])
+
+    def ask_long(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (r for batch in batches for i in range(batch.num_rows) for r in batch.slice(i, 1).to_pylist()):
+            yield Places(row).long(row)[2].rows(row["batch"])
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for one in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
+            row = one.to_pylist()[0]
+            places = Places(row)
+            chance, often, cells = places.long(row)
+            chance = chance.astype(float)
+            chance[often] = answered(row, "long")[0][cells.which]
+            about = one.column("texts").flatten()
+            tree = np.add.reduceat(np.log10(chance), np.cumsum(places.lengths) - places.lengths)
+            columns = [about.field(c) for c in ("id", "n_tokens", "n_known", "base_score")]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(about.field("words_score").to_numpy() + tree)], [id_col, "n_tokens", "n_known", "base_score", "score"])
+
+    kind = id_type.simpleString()
+    about_type = f"array<struct<id:{kind},training:boolean,n_tokens:long,n_known:long,base_score:double,words_score:double>>"
+    symbol = F.when(F.col("count") >= LEAST_USES, F.xxhash64("word")).otherwise(OTHER)
+    uses.drop("first").withColumn("symbol", symbol).groupBy("batch").applyInArrow(
+        texts_of, f"batch long, symbols binary, chances binary, sequence binary, texts {about_type}"
+    ).write.parquet(f"{folder}/texts", compression="zstd")
     coded = spark.read.parquet(f"{folder}/texts")
-    tree = spark.sparkContext.broadcast(learn(coded))
-
-    @F.arrow_udf("double")
-    def tree_score(column: pa.Array) -> pa.Array:
-        each = column.to_pylist()
-        logs = np.log10(tree.value.chances(np.frombuffer(b"".join(each), np.uint16)))
-        return pa.array(np.add.reduceat(logs, np.cumsum([0, *(len(s) // 2 for s in each[:-1])])) if each else [], pa.float64())
-
-    return coded.select(
-        id_col, "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score",
-        (F.col("words_score") + tree_score("symbols")).alias("score"),
-    )
+    cells = "batch long, shard long, context binary, older binary, symbol binary, uses binary, shorter binary"
+    answers(coded.mapInArrow(ask_short, cells), longer=False).write.parquet(f"{folder}/short", compression="zstd")
+    known = coded.join(by_batch(spark.read.parquet(f"{folder}/short"), "short"), "batch")
+    found = by_batch(answers(known.mapInArrow(ask_long, cells), longer=True), "long")
+    return known.join(found, "batch", "left").mapInArrow(
+        finish, f"{id_col} {kind}, n_tokens long, n_known long, base_score double, score double"
+    ).select(id_col, "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def score_documents(spark: SparkSession, source_dir: str) -> DataFrame:
