@@ -56,12 +56,12 @@ def priority_score(label, area, rent, gain, bonus_g, bonus_other, cost_g, fallba
 def round_half_away(x, digits) -> Column:
     """Round to ``digits`` decimals, halves away from zero.
 
-    A decimal half such as 0.52205 is rarely exact in binary; the tiny nudge
-    makes it round up as written.  Values that have no fraction left at that
+    A decimal half such as 0.52205 is rarely exact in binary, so values within
+    1e-9 of a half count as one.  Values that have no fraction left at that
     scale are returned unchanged.  NULL digits give NULL.
     """
     x = _c(x)
     scale = F.pow(F.lit(10.0), _c(digits).cast("double"))
     scaled = F.abs(x) * scale
-    rounded = F.signum(x) * F.floor(scaled + F.lit(0.5) + F.lit(1e-7)) / scale
+    rounded = F.signum(x) * F.floor(scaled + F.lit(0.5) + F.lit(1e-9) * scale) / scale
     return F.when(scaled < F.lit(2.0**52), rounded).when(scale.isNotNull(), x)

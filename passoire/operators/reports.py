@@ -8,6 +8,7 @@ reports sort only their small aggregated result.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -148,6 +149,53 @@ def priority_table(view: DataFrame, sort_by: str = "gain_financier") -> DataFram
     )
 
 
+FIGURE_GROUPS = ("nom_commune_ban", "code_postal_ban", "code_departement_ban", "etiquette_dpe")
+AMOUNTS = ("cout_travaux", "gain_financier", "gain_ecologique_euros")
+
+
+def group_figures(view: DataFrame, *by: Column) -> DataFrame:
+    """Counts and sums per group of the columns that the dashboard shows; all its figures follow from them."""
+    return view.groupBy(*by, *FIGURE_GROUPS).agg(
+        F.count(F.lit(1)).alias("nombre_logements"), *[exact_sum(c).alias(c) for c in AMOUNTS],
+        exact_sum("score_priorite").alias("somme_scores"), F.count("score_priorite").alias("nombre_scores"),
+    )
+
+
+def _totals(figures: DataFrame, shown: tuple[str, ...]) -> DataFrame:
+    return figures.groupBy(*shown).agg(
+        F.coalesce(F.sum("nombre_logements"), F.lit(0)).alias("nombre_logements"), *[exact_sum(c).alias(c) for c in AMOUNTS],
+        F.try_divide(exact_sum("somme_scores"), F.sum("nombre_scores")).alias("score_priorite"),
+    )
+
+
+def kpis_of_figures(figures: DataFrame) -> DataFrame:
+    """The five KPI cards from group figures, without their dwellings."""
+    return _totals(figures, ()).toDF(*KPI_COLUMNS)
+
+
+def dashboard_visuals(figures: DataFrame) -> DataFrame:
+    """The rows behind the four dashboard visuals, marked by ``visuel``, from group figures.
+
+    The KPI cards are one row, even over no dwellings.  The others have a row per
+    group of the columns they show; columns that a visual does not show are NULL.
+    """
+    visuals = {
+        "kpi": (),
+        "histogramme": ("code_departement_ban", "etiquette_dpe"),
+        "tableau": PRIORITY_KEYS,
+        "carte": ("code_postal_ban", "etiquette_dpe"),
+    }
+    each = [
+        _totals(figures, shown).select(
+            F.lit(name).alias("visuel"),
+            *[(F.col(c) if c in shown else F.lit(None).cast("string")).alias(c) for c in FIGURE_GROUPS],
+            "nombre_logements", *AMOUNTS, "score_priorite",
+        )
+        for name, shown in visuals.items()
+    ]
+    return reduce(DataFrame.unionByName, each)
+
+
 def count_by_building_type_period(clean: DataFrame) -> DataFrame:
     """Certificates per building type and construction decade."""
     decade = (F.floor(F.col("annee_construction") / F.lit(10)) * F.lit(10)).cast("int")

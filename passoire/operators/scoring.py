@@ -50,6 +50,28 @@ def score_dwellings(clean: DataFrame, p: Assumptions = Assumptions(), keep: tupl
     )
 
 
+def scoring_select(source: str, p: Assumptions = Assumptions()) -> str:
+    """``score_dwellings`` as SQL text over a relation, for views that outlive the session."""
+    area, kwh, label = AREA, KWH, LABEL
+    scale = f"{10.0 ** p.score_digits}D"
+    return f"""
+SELECT {", ".join(VIEW_COLUMNS[:7])}, cout_travaux, gain_financier, gain_ecologique_euros,
+  signum(score) * floor(abs(score) * {scale} + 0.5D + 1e-9D * {scale}) / {scale} AS score_priorite
+FROM (
+  SELECT *, CASE WHEN {label} = 'G'
+      THEN (gain_financier + gain_ecologique_euros) * {p.bonus_g}D / ({area} * {p.cost_per_m2_g}D)
+      ELSE (gain_financier + gain_ecologique_euros) * {p.bonus_other}D / ({area} * {p.fallback_cost_per_m2}D) END AS score
+  FROM (
+    SELECT *,
+      CASE {label} WHEN 'G' THEN {area} * {p.cost_per_m2_g}D WHEN 'F' THEN {area} * {p.cost_per_m2_f}D END AS cout_travaux,
+      {area} * {p.rent_per_m2_month}D * {p.months} AS gain_financier,
+      ({kwh} - {p.target_kwh_per_m2}D) * {area} * {p.price_per_kwh}D AS gain_ecologique_euros
+    FROM {source}
+    WHERE {area} > 0 AND {kwh} IS NOT NULL
+  )
+)"""
+
+
 def expired_certificates(clean: DataFrame, reference_date: str = "2027-01-01", p: Assumptions = Assumptions()) -> DataFrame:
     """Scored dwellings whose certificate expired before ``reference_date``."""
     scored = score_dwellings(clean, p, keep=("date_fin_validite_dpe",))

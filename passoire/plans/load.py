@@ -23,12 +23,13 @@ from passoire.operators.conversion import to_typed
 from passoire.operators.dedup import deduplicate
 from passoire.operators.reports import lot_completeness, priority_table
 from passoire.operators.scope import scope_and_columns
-from passoire.operators.scoring import score_dwellings
+from passoire.operators.scoring import scoring_select
 from passoire.plans.common import departments_in_scope
 from passoire.schema import CLEAN_SCHEMA, POSITION_COLUMNS, STAGING_SCHEMA, TARGET_LABELS
 from passoire.session import new_work_dir
 from passoire.sources.storage import (
     conform,
+    create_view,
     export_snapshot,
     list_children,
     read_clean,
@@ -239,17 +240,14 @@ def read_incremental(spark: SparkSession, target: str) -> DataFrame:
     return read_clean(spark, *[f"{target}/rows/{f}" for f in _committed_folders(ledger)])
 
 
-def publish_view(spark: SparkSession, clean_path: str, table_name: str, view_name: str,
-                 snapshot_path: str | None = None) -> DataFrame:
-    """Register the clean table, (re)define the scoring view and export it.
+def publish_view(spark: SparkSession, clean_path: str, view_name: str, snapshot_path: str | None = None) -> DataFrame:
+    """(Re)define the lasting scoring view over the clean table at ``clean_path`` and export it.
 
-    The view is defined over the catalog table, so readers see the table as
-    it is when they read.  The snapshot holds the view's columns only and a
-    new export replaces the previous one.
+    The view reads the table's folder anew each time, so every session sees the
+    table as it is when it reads.  The snapshot holds the view's columns only and
+    a new export replaces the previous one.
     """
-    spark.sql(f"DROP TABLE IF EXISTS {table_name}")
-    spark.catalog.createTable(table_name, path=clean_path, source="parquet", schema=CLEAN_SCHEMA)
-    score_dwellings(spark.table(table_name)).createOrReplaceTempView(view_name)
+    create_view(spark, view_name, scoring_select(f"parquet.`{clean_path}`"))
     if snapshot_path is not None:
         export_snapshot(spark.table(view_name), snapshot_path)
     return spark.table(view_name)
@@ -260,8 +258,7 @@ def publish_priority_view(spark: SparkSession, source_dir: str, view_name: str =
     """Load, publish the renovation-priority view and export its snapshot."""
     work = work or new_work_dir(spark, "publish")
     result = run_load(spark, read_extract(spark, source_dir), departments_in_scope(spark, source_dir), work)
-    table = f"dpe_propres_{uuid.uuid4().hex[:8]}"
-    return publish_view(spark, result.clean_path, table, view_name, f"{work}/snapshot")
+    return publish_view(spark, result.clean_path, view_name, f"{work}/snapshot")
 
 
 def renovation_priority_report(spark: SparkSession, source_dir: str, work: str | None = None) -> DataFrame:
@@ -271,7 +268,6 @@ def renovation_priority_report(spark: SparkSession, source_dir: str, work: str |
 
 
 
-
 def quarantine_report(spark: SparkSession, source_dir: str, work: str | None = None) -> DataFrame:
     """Run the load, then count the survivors it set aside per rule and lot.
 

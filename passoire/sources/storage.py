@@ -7,6 +7,8 @@ after a successful load.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,6 +55,30 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p))
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of one small text file."""
+    sc = spark.sparkContext
+    file = sc._jvm.org.apache.hadoop.fs.Path(path)
+    source = file.getFileSystem(sc._jsc.hadoopConfiguration()).open(file)
+    try:
+        return sc._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8")
+    finally:
+        source.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small text file that appears as a whole; fails if ``path`` exists."""
+    sc = spark.sparkContext
+    fs = sc._jvm.org.apache.hadoop.fs
+    conf = sc._jsc.hadoopConfiguration()
+    draft, final = fs.Path(f"{path}.{uuid.uuid4().hex}"), fs.Path(path)
+    out = final.getFileSystem(conf).create(draft, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+    renames = sc._gateway.new_array(getattr(fs, "Options$Rename"), 0)
+    fs.FileContext.getFileContext(final.toUri(), conf).rename(draft, final, renames)
+
+
 def create_clean_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Register an empty typed clean table ``name`` stored at ``path``."""
     spark.createDataFrame([], CLEAN_SCHEMA).write.mode("errorifexists").parquet(path)
@@ -60,6 +86,11 @@ def create_clean_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     return spark.table(name)
 
 
+def create_view(spark: SparkSession, name: str, select: str) -> None:
+    """Define a lasting view in the catalog, or replace its definition in one step."""
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {select}")
+
+
 def export_snapshot(df: DataFrame, path: str) -> None:
     """Write the dashboard's copy of a view, replacing the previous export."""
     df.write.mode("overwrite").parquet(path)

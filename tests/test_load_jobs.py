@@ -99,14 +99,14 @@ def test_publish_view_matches_sql_and_stays_current(spark, sf001, duck001):
     snapshot = spark.read.parquet(f"{work}/snapshot")
     assert snapshot.columns == view.columns
     assert snapshot.count() == view.count()
-    before = spark.table("vue_test").count()
+    reader = spark.newSession()
+    before = reader.table("vue_test").count()
     extra = spark.createDataFrame(
         [("ZZZ", None, "G", "maison", None, 10.0, "X", "75001", "75", 400.0, None)],
         read_clean(spark, f"{work}/clean").schema,
     )
-    table = [t.name for t in spark.catalog.listTables() if t.name.startswith("dpe_propres_")][-1]
-    extra.write.insertInto(table)
-    assert spark.table("vue_test").count() == before + 1
+    extra.write.mode("append").parquet(f"{work}/clean")
+    assert reader.table("vue_test").count() == before + 1
 
 
 def test_renovation_priority_report_matches_sql(spark, sf001, duck001):
