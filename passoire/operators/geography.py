@@ -53,6 +53,34 @@ def same_dwelling_certificates(clean_with_address: DataFrame) -> DataFrame:
     return keyed.join(groups, key).select("numero_dpe", "groupe", "n_certificats")
 
 
+def dwelling_register(certificates: DataFrame, same_dwelling: DataFrame, view: DataFrame) -> DataFrame:
+    """One row per dwelling with its current certificate, how many it has, and that certificate's cost and rent.
+
+    Certificates belong to one dwelling if one replaces the other, if
+    ``same_dwelling`` puts them in one group, or if a chain of such links joins
+    them.  ``certificates`` has numero_dpe, numero_dpe_remplace and
+    date_etablissement_dpe.  The current one has the latest date; anything but a
+    real yyyy-mm-dd date counts as earliest, and ties go to the greatest id.
+    """
+    known = certificates.select(F.col("numero_dpe").alias("numero_dpe_remplace"))
+    replaced = certificates.select("numero_dpe", "numero_dpe_remplace").join(known, "numero_dpe_remplace", "left_semi")
+    links = replaced.select(F.col("numero_dpe").alias("a"), F.col("numero_dpe_remplace").alias("b")).unionByName(
+        same_dwelling.select(F.col("numero_dpe").alias("a"), F.col("groupe").alias("b"))
+    )
+    found = connected_components(links).select(F.col("node").alias("numero_dpe"), "component")
+    text = F.col("date_etablissement_dpe")
+    date = F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(text, "yyyy-MM-dd"))
+    current = (
+        certificates.select("numero_dpe", date.alias("date"))
+        .join(found, "numero_dpe", "left")
+        .groupBy(F.coalesce("component", "numero_dpe").alias("dwelling"))
+        .agg(F.max(F.struct("date", "numero_dpe"))["numero_dpe"].alias("numero_dpe"), F.count(F.lit(1)).alias("n_certificats"))
+    )
+    return current.join(view.select("numero_dpe", "cout_travaux", "gain_financier"), "numero_dpe", "left").select(
+        "numero_dpe", "n_certificats", "cout_travaux", "gain_financier"
+    )
+
+
 def commune_postcode_components(clean: DataFrame) -> DataFrame:
     """Connected groups of names and postcodes linked by certificates.
 

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from passoire.operators import ranking, scenarios
+from passoire.operators import ranking, scenarios, tranches
 from passoire.operators.scoring import filter_eligible
 from passoire.plans.common import clean_from_source, view_from_source
 from passoire.schema import HYPOTHESES_SCHEMA
-from passoire.session import checkpoint_root
+from passoire.session import checkpoint_root, new_work_dir
+from passoire.sources.storage import write_parquet
 from passoire.sources.tables import read_hypotheses
 
 _TYPES = {f.name: f.dataType.simpleString() for f in HYPOTHESES_SCHEMA.fields}
@@ -50,6 +51,15 @@ def budget_selection_by_department(spark: SparkSession, source_dir: str, budget:
     return ranking.budget_selection_by_department(view_from_source(spark, source_dir), budget)
 
 
+def renovation_plan_by_year(spark: SparkSession, source_dir: str, budget: float | None = None, work: str | None = None) -> DataFrame:
+    """Write the list of dwellings with the year each is renovated in; returns the totals per year."""
+    if budget is None:
+        budget = _baseline_budget(spark, source_dir)
+    work = work or new_work_dir(spark, "plan")
+    write_parquet(tranches.yearly_tranches(view_from_source(spark, source_dir), budget, f"{work}/ranking"), f"{work}/dwellings")
+    return tranches.totals_by_year(spark.read.parquet(f"{work}/dwellings"))
+
+
 def _scored_by_scenario(spark: SparkSession, source_dir: str, complete_only: bool = False):
     rows = scenarios.scenario_rows(read_hypotheses(spark, source_dir), complete_only)
     eligible = filter_eligible(clean_from_source(spark, source_dir))

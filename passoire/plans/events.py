@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from passoire.operators import events as ev
+from passoire.operators.backlog import backlog_by_day
 from passoire.operators.scoring import score_dwellings
 from passoire.plans.common import clean_from_source, departments_in_scope
 from passoire.plans.load import run_load
@@ -54,3 +55,8 @@ def view_changes_from_events(spark: SparkSession, source_dir: str) -> DataFrame:
     clean = clean_from_source(spark, source_dir)
     merged, _ = ev.merge_events(clean, read_events(spark, source_dir), departments_in_scope(spark, source_dir))
     return ev.view_changes(score_dwellings(clean), score_dwellings(merged))
+
+
+def renovation_backlog_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The dashboard KPIs at the end of each day on which certificate events took effect."""
+    return backlog_by_day(clean_from_source(spark, source_dir), read_events(spark, source_dir), departments_in_scope(spark, source_dir))

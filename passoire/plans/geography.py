@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from passoire.operators import chains, geography, sketches
 from passoire.operators.dedup import deduplicate
+from passoire.operators.scoring import score_dwellings
 from passoire.plans.common import clean_from_source, view_from_source
+from passoire.session import new_work_dir
+from passoire.sources.storage import write_parquet
 from passoire.sources.tables import read_extract
 
 
@@ -50,6 +53,18 @@ def same_dwelling_certificates(spark: SparkSession, source_dir: str) -> DataFram
     return geography.same_dwelling_certificates(clean)
 
 
+def dwelling_register(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each dwelling once, with its current certificate and how many it has.
+
+    The clean certificates are written first, as the links, the choice of the
+    current certificate and the scores all read them.
+    """
+    folder = f"{new_work_dir(spark, 'register')}/certificates"
+    write_parquet(clean_from_source(spark, source_dir, keep=("date_etablissement_dpe", "numero_dpe_remplace")), folder)
+    certificates = spark.read.parquet(folder)
+    return geography.dwelling_register(certificates, same_dwelling_certificates(spark, source_dir), score_dwellings(certificates))
+
+
 def replacement_chains(spark: SparkSession, source_dir: str) -> DataFrame:
     """The latest certificate reached by following replacement links."""
     return chains.replacement_chains(read_extract(spark, source_dir))
