@@ -23,15 +23,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """One document of each group that shares four fifths of its five-word shingles.
 
-    Of rows that repeat an id one stays.  Rows without an id all stay.
+    Rows that share an id but not a text are documents of their own; of equal
+    ones one stays.  Rows without an id all stay, as do NULL and blank texts.
     """
-    groups = near_duplicates.near_duplicates(docs).where("doc_id is not null").checkpoint()
-    dropped = groups.where("not kept").select("doc_id").distinct()
-    repeated = groups.where("kept").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id")
-    if repeated.isEmpty():
-        return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
-    once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return docs.join(dropped.union(repeated), "doc_id", "left_anti").unionByName(once).select(docs.columns)
+    numbered = docs.withColumn("_row", F.col("doc_id").cast("long"))
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id").checkpoint()
+    if not repeated.isEmpty():
+        once = numbered.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).withColumn("_row", F.xxhash64("doc_id", "text"))
+        numbered = numbered.join(repeated, "doc_id", "left_anti").unionByName(once).checkpoint()
+    groups = near_duplicates.near_duplicates(numbered, id_col="_row")
+    return numbered.join(groups.where("not kept").select("_row"), "_row", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from passoire.llm.words import shingles, split_words
+from passoire.llm.words import portions, shingles, split_words
 from passoire.operators.components import connected_components
 from passoire.session import checkpoint_root
 
@@ -68,7 +68,7 @@ def sketches(docs: DataFrame, id_col: str, text_col: str, shingle_words: int) ->
     """id, n_shingles, set_key (a 128-bit name of the shingle set) and registers of every document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             words = split_words(batch.column(1))
             sizes, keys, sketch = [], [], []
             for a, b in zip(words.rows, words.rows[1:]):
@@ -162,7 +162,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent:
     """The pairs whose whole shingle sets are similar enough."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches, 3):
             near = []
             for a, b in zip(_sets(batch.column(2), shingle_words), _sets(batch.column(3), shingle_words)):
                 shared = len(np.intersect1d(a, b, assume_unique=True))
@@ -177,64 +177,88 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent:
     return both.select("a", "b", "ta", "tb").mapInArrow(run, pairs.select("a", "b").schema).distinct()
 
 
+def _meetings(members: DataFrame) -> DataFrame:
+    """Members dealt to the blocks (key, i, j) in which every outside member meets every other of its bucket.
+
+    A bucket of any size is spread over blocks with ``BLOCK`` members or so on either side.
+    """
+    counts = members.groupBy("key").agg(F.count_if("outside").alias("n_outside"), F.count(F.lit(1)).alias("size")).where("n_outside > 0 and size > 1")
+    rows, columns = F.ceil(F.col("n_outside") / BLOCK), F.ceil(F.col("size") / BLOCK)
+    rest, share = members.join(counts, "key"), F.xxhash64("node")
+    asks = rest.where("outside").select(
+        "key", "node", "component", "outside", F.pmod(share, rows).alias("i"), F.explode(F.sequence(F.lit(0), columns - 1)).alias("j")
+    )
+    answers = rest.select(
+        "key", "node", "component", F.lit(False).alias("outside"), F.explode(F.sequence(F.lit(0), rows - 1)).alias("i"), F.pmod(share, columns).alias("j")
+    )
+    return asks.unionByName(answers)
+
+
 def _outside_links(members: DataFrame, found: DataFrame, nodes: DataFrame, texts: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
     """Links within a bucket, between different components, that do not involve its hub.
 
-    Every other band is looked at: even a link right at the threshold has no
-    equal band among those only once in 20,000 times.
+    Sketches meet first.  Only members whose sketch is like another's bring
+    their whole shingle sets.  Of several links between two components in a
+    block, one is returned.
     """
 
+    def pairs(group: pd.DataFrame) -> Iterator[tuple[int, np.ndarray]]:
+        """Each outside member with those of other components whose sketch is like its own."""
+        sketch = np.frombuffer(b"".join(group["registers"]), np.uint16).reshape(-1, REGISTERS)
+        component, outside = group["component"].to_numpy(), group["outside"].to_numpy()
+        others = np.flatnonzero(~outside)
+        for i in np.flatnonzero(outside):
+            likely = estimate(sketch[others], sketch[i]) >= similarity - ESTIMATE_MARGIN
+            near = others[likely & (component[others] != component[i])]
+            if len(near):
+                yield i, near
+
+    def alike(group: pd.DataFrame) -> pd.DataFrame:
+        either = np.zeros(len(group), bool)
+        for i, near in pairs(group):
+            either[i] = either[near] = True
+        return group.loc[either, ["key", "node"]].drop_duplicates()
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [np.sort(s.astype(np.uint32)).tobytes() for s in _sets(batch.column(1), shingle_words)]
+        for batch in portions(batches):
+            sets = [s.tobytes() for s in _sets(batch.column(1), shingle_words)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["node", "shingles"])
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        sketch = np.frombuffer(b"".join(group["registers"]), np.uint16).reshape(-1, REGISTERS)
-        sets = [np.frombuffer(s, np.uint32) for s in group["shingles"]]
+        sets = [np.frombuffer(s, np.uint64) for s in group["shingles"]]
         sizes = np.array([len(s) for s in sets])
-        node, component, outside = (group[c].to_numpy() for c in ("node", "component", "outside"))
-        others = np.flatnonzero(~outside)
+        node, joined = group["node"].to_numpy(), pd.factorize(group["component"])[0]
         a, b = [], []
-        for i in np.flatnonzero(outside):
-            likely = estimate(sketch[others], sketch[i]) >= similarity - ESTIMATE_MARGIN
-            near = others[likely & (component[others] != component[i])]
+        for i, near in pairs(group):
+            near = near[joined[near] != joined[i]]
             if len(near):
-                joined = np.concatenate([sets[k] for k in near])
-                at = np.minimum(np.searchsorted(sets[i], joined), sizes[i] - 1)
-                shared = np.add.reduceat((sets[i][at] == joined).astype(int), np.cumsum(sizes[near]) - sizes[near])
+                every = np.concatenate([sets[k] for k in near])
+                at = np.minimum(np.searchsorted(sets[i], every), sizes[i] - 1)
+                shared = np.add.reduceat((sets[i][at] == every).astype(int), np.cumsum(sizes[near]) - sizes[near])
                 near = near[100 * shared >= round(100 * similarity) * (sizes[i] + sizes[near] - shared)]
-                a += [node[i]] * len(near)
-                b += list(node[near])
-        return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).astype(node.dtype)
+                reached, first = np.unique(joined[near], return_index=True)
+                a += [node[i]] * len(first)
+                b += list(node[near[first]])
+                joined[np.isin(joined, reached)] = joined[i]
+        return pd.DataFrame({"a": a, "b": b}).astype(node.dtype)
 
+    kind = nodes.schema["node"].dataType.simpleString()
     known = found.select("node", "component")
     placed = (
-        members.where("size > 2 and band % 2 = 0")
+        members.where("size > 2")
         .join(known, "node", "left")
         .join(known.select(F.col("node").alias("hub"), F.col("component").alias("main")), "hub", "left")
-        .select("key", "node", "hub", "size", F.coalesce("component", "node").alias("component"), F.coalesce("main", "hub").alias("main"))
-        .withColumn("outside", F.col("component") != F.col("main"))
+        .select("key", "node", "hub", F.coalesce("component", "node").alias("component"), F.coalesce("main", "hub").alias("main"))
+        .where("node != hub")
+        .select("key", "node", "component", (F.col("component") != F.col("main")).alias("outside"))
         .checkpoint()
     )
-    open_buckets = placed.where("outside").groupBy("key").agg(F.count(F.lit(1)).alias("n_outside"))
-    rest = placed.where("node != hub").join(open_buckets, "key")
-    rows, columns = F.ceil(F.col("n_outside") / BLOCK), F.ceil(F.col("size") / BLOCK)
-    share = F.xxhash64("node")
-    asks = rest.where("outside").select(
-        "key", "node", "component", "outside", F.pmod(share, rows).alias("i"), F.explode(F.sequence(F.lit(0), columns - 1)).alias("j")
-    )
-    answers = rest.select(
-        "key", "node", "component", F.lit(False).alias("outside"),
-        F.explode(F.sequence(F.lit(0), rows - 1)).alias("i"), F.pmod(share, columns).alias("j"),
-    )
-    kind = nodes.schema["node"].dataType.simpleString()
-    needed = texts.join(rest.select("node").distinct(), "node", "left_semi").select("node", "text")
-    sets = needed.mapInArrow(pack, nodes.select("node", F.col("registers").alias("shingles")).schema)
-    return (
-        asks.unionByName(answers).join(nodes.select("node", "registers").join(sets, "node"), "node")
-        .groupBy("key", "i", "j").applyInPandas(compare, f"a {kind}, b {kind}").distinct()
-    )
+    sketched = nodes.select("node", "registers")
+    near = _meetings(placed).join(sketched, "node").groupBy("key", "i", "j").applyInPandas(alike, f"key long, node {kind}").distinct()
+    left = placed.join(near, ["key", "node"]).checkpoint()
+    needed = texts.join(left.select("node").distinct(), "node", "left_semi").select("node", "text")
+    sets = needed.mapInArrow(pack, f"node {kind}, shingles binary")
+    return _meetings(left).join(sketched.join(sets, "node"), "node").groupBy("key", "i", "j").applyInPandas(compare, f"a {kind}, b {kind}").distinct()
 
 
 def mark_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,12 +8,16 @@ bounded by the text itself plus one block.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 20
+#: Text whose words are handled together.
+PORTION_BYTES = 4 << 20
 #: Bytes between words: white space, or every ASCII character that is no letter or digit.
 SPACES = np.zeros(256, bool)
 SPACES[[0x20, *range(0x09, 0x0E)]] = True
@@ -67,6 +71,22 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
+def portions(batches: Iterable[pa.RecordBatch], text: int = 1, most: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches' rows in portions of at most ``most`` bytes of text, or a single longer text.
+
+    Arrow batches are counted in rows, so one can hold any amount of text; what is
+    computed for all its words at once has to be bounded by their number.
+    """
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        start = 0
+        while start < batch.num_rows:
+            before = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, before + most, side="right")))
+            yield batch.slice(start, stop - start)
+            start = stop
+
+
 def _blocks(data: np.ndarray, gap: np.ndarray):
     """Ends of blocks that cut the bytes between words."""
     at = 0
