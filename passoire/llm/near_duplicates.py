@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from passoire.llm.words import portions, shingles, split_words
 from passoire.operators.components import connected_components
-from passoire.session import checkpoint_root
+from passoire.session import checkpoint_root, new_work_dir
 
 REGISTERS = 256
 BAND = 5
@@ -158,6 +158,17 @@ def _sets(column: pa.Array, shingle_words: int) -> list[np.ndarray]:
     return [each[i] for i in texts.indices.to_pylist()]
 
 
+def _texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts of some documents, NULL ids aside.
+
+    The ids are written first.  Spark then knows their size, and shuffles the
+    texts only if there are too many ids to send to every task.
+    """
+    folder = new_work_dir(texts.sparkSession, "ids")
+    ids.distinct().write.parquet(folder)
+    return texts.join(texts.sparkSession.read.parquet(folder), "node", "left_semi")
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The pairs whose whole shingle sets are similar enough."""
 
@@ -169,8 +180,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent:
                 near.append(100 * shared >= percent * (len(a) + len(b) - shared) > 0)
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(near, pa.bool_()))
 
-    named = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    needed = texts.join(named, "node", "left_semi")
+    needed = _texts_of(texts, pairs.select(F.col("a").alias("node")).union(pairs.select("b")))
     both = pairs.join(needed.select(F.col("node").alias("a"), F.col("text").alias("ta")), "a").join(
         needed.select(F.col("node").alias("b"), F.col("text").alias("tb")), "b"
     )
@@ -256,8 +266,7 @@ def _outside_links(members: DataFrame, found: DataFrame, nodes: DataFrame, texts
     sketched = nodes.select("node", "registers")
     near = _meetings(placed).join(sketched, "node").groupBy("key", "i", "j").applyInPandas(alike, f"key long, node {kind}").distinct()
     left = placed.join(near, ["key", "node"]).checkpoint()
-    needed = texts.join(left.select("node").distinct(), "node", "left_semi").select("node", "text")
-    sets = needed.mapInArrow(pack, f"node {kind}, shingles binary")
+    sets = _texts_of(texts, left.select("node")).select("node", "text").mapInArrow(pack, f"node {kind}, shingles binary")
     return _meetings(left).join(sketched.join(sets, "node"), "node").groupBy("key", "i", "j").applyInPandas(compare, f"a {kind}, b {kind}").distinct()
 
 
