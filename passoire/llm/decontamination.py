@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from passoire.llm.words import PUNCTUATION, mix, split_words
+from passoire.llm.words import PUNCTUATION, cuts, mix, split_words
 
 #: Word edits allowed, as a share of the item's words.
 ERROR_SHARE = 0.2
@@ -93,6 +93,10 @@ def runs(hashes: np.ndarray, n: int) -> np.ndarray:
 
 def leaks(column: pa.Array, pieces: Pieces) -> list[tuple[int, object, int, int]]:
     """(row, item, edits, end word) of the nearest copy of every item found in every text."""
+    return [(a + row, *rest) for a, b in cuts(column) for row, *rest in _leaks(column[a:b], pieces)]
+
+
+def _leaks(column: pa.Array, pieces: Pieces) -> list[tuple[int, object, int, int]]:
     words = split_words(pc.utf8_lower(column), PUNCTUATION)
     found: dict[tuple[int, int], tuple[int, int]] = {}
     looked: dict[tuple[int, int], int] = {}

@@ -22,14 +22,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from passoire.llm.samples import fold
-from passoire.llm.words import mix, split_words
+from passoire.llm.words import mix, portions, split_words
 from passoire.session import new_work_dir
 
 #: Symbols of all words without their own, of a text's end, and of places before a text's start.
@@ -38,8 +37,8 @@ OTHER, END, NONE = 0, 1, 2
 LEAST_USES = 10
 #: Contexts are dealt to two to the power of this many shards.
 SHARD_BITS = 10
-#: Texts whose words are gathered together.
-BATCH_TEXTS = 4096
+#: Text whose words are gathered together.
+BATCH_BYTES = 8 << 20
 SMOOTHING = 5.0
 
 
@@ -150,39 +149,62 @@ class Places:
         return chance, often, cells
 
 
-def word_uses(docs: DataFrame) -> DataFrame:
-    """The distinct words of every batch of documents, and one row per batch with its texts.
+def text_words(docs: DataFrame) -> DataFrame:
+    """One row per batch of documents with the distinct words, their training uses, all words in order, and the texts.
 
-    ``docs`` has id, text and training.  A word's row has its number in the
-    batch and its uses in training texts.  The row of the texts has no word but
-    the numbers of all their words in order, and each text's id, length and part.
+    ``docs`` has id, text and training.  Words are 64-bit hashes.  ``sequence`` has
+    the number of each word of each text among the distinct ones; frequent words
+    have small numbers, which compress well.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId() << 32
-        pieces = (batch.slice(at, BATCH_TEXTS) for batch in batches for at in range(0, batch.num_rows, BATCH_TEXTS))
-        for number, batch in enumerate(pieces):
+        for number, batch in enumerate(portions(batches, most=BATCH_BYTES)):
             words = split_words(batch.column(1))
             lengths, learned = np.diff(words.rows), batch.column(2).to_numpy(zero_copy_only=False)
-            _, first, which, uses = np.unique(words.hashes, return_index=True, return_inverse=True, return_counts=True)
-            order = np.argsort(-uses, kind="stable")  # frequent words get small numbers, which compress well
+            distinct, which, uses = np.unique(words.hashes, return_inverse=True, return_counts=True)
+            order = np.argsort(-uses, kind="stable")
             place = np.empty(len(order), np.uint32)
             place[order] = np.arange(len(order))
-            training = np.bincount(which, np.repeat(learned, lengths), len(first)).astype(np.int64)[order]
-            texts = [words.text(i).lower().decode("utf-8", "replace") for i in first[order]]
-            batch_id = pa.array(np.full(len(texts), task + number))
-            none = lambda kind: pa.nulls(len(texts), kind)
-            yield pa.RecordBatch.from_arrays([batch_id, pa.array(texts, pa.string()), pa.array(np.arange(len(texts))), pa.array(training), none(pa.binary()), none(inner)], names)
+            training = np.bincount(which, np.repeat(learned, lengths), len(distinct)).astype(np.uint32)[order]
             about = pa.StructArray.from_arrays([batch.column(0), pa.array(lengths), batch.column(2)], ["id", "length", "training"])
             yield pa.RecordBatch.from_arrays(
-                [pa.array([task + number]), pa.nulls(1, pa.string()), pa.nulls(1, pa.int64()), pa.array([int(learned.sum())]), pa.array([place[which].tobytes()], pa.binary()), pa.ListArray.from_arrays([0, len(about)], about)], names
+                [pa.array([task + number]), *(pa.array([v.tobytes()], pa.binary()) for v in (distinct[order], training, place[which])), pa.ListArray.from_arrays([0, len(about)], about)],
+                ["batch", "words", "uses", "sequence", "texts"],
             )
 
-    names = ["batch", "word", "number", "count", "sequence", "texts"]
-    id_type = docs.schema["id"].dataType
-    inner = pa.list_(pa.struct([("id", to_arrow_type(id_type)), ("length", pa.int64()), ("training", pa.bool_())]))
-    texts = f"array<struct<id:{id_type.simpleString()},length:long,training:boolean>>"
-    return docs.select("id", "text", "training").mapInArrow(run, f"batch long, word string, number long, count long, sequence binary, texts {texts}")
+    texts = f"array<struct<id:{docs.schema['id'].dataType.simpleString()},length:long,training:boolean>>"
+    return docs.select("id", "text", "training").mapInArrow(run, f"batch long, words binary, uses binary, sequence binary, texts {texts}")
+
+
+#: What a shard of words adds to the totals: uses, words, words used once, uses and number of words below ``LEAST_USES``.
+TOTALS = ("seen", "distinct", "once", "rare_uses", "rare_words")
+
+
+def word_counts(texts: DataFrame) -> DataFrame:
+    """For every batch and shard the training uses of its words, in order of their hashes; one row per shard has its totals."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (r for batch in batches for i in range(batch.num_rows) for r in batch.slice(i, 1).to_pylist()):
+            words, uses = np.frombuffer(row["words"], np.uint64), np.frombuffer(row["uses"], np.uint32)
+            order = np.argsort(words)
+            shards, starts = np.unique(words[order] >> np.uint64(64 - SHARD_BITS), return_index=True)
+            cuts = np.append(starts, len(words))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(shards), row["batch"])), pa.array(shards.astype(np.int64)), packed(words[order], cuts), packed(uses[order], cuts)], ["batch", "shard", "words", "uses"]
+            )
+
+    def count(group: pa.Table) -> pa.Table:
+        _, first, which = np.unique(unpacked(group["words"], np.uint64), return_index=True, return_inverse=True)
+        total = np.bincount(which, unpacked(group["uses"], np.uint32), len(first)).astype(np.int64)
+        rare = total[total < LEAST_USES]
+        sums = total.sum(), (total > 0).sum(), (total == 1).sum(), rare.sum(), (rare > 0).sum()
+        cuts = np.cumsum([0, *(len(u) // 4 for u in group["uses"].to_pylist())])
+        columns = {c: pa.array([int(v), *[0] * (group.num_rows - 1)], pa.int64()) for c, v in zip(TOTALS, sums)}
+        return pa.table({"batch": group["batch"], "shard": group["shard"], "counts": packed(total[which], cuts), **columns})
+
+    asked = texts.select("batch", "words", "uses").mapInArrow(ask, "batch long, shard long, words binary, uses binary")
+    return asked.groupBy("shard").applyInArrow(count, "batch long, shard long, counts binary, " + ", ".join(f"{c} long" for c in TOTALS))
 
 
 def score_texts(docs: DataFrame, training: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -196,31 +218,32 @@ def score_texts(docs: DataFrame, training: str, id_col: str = "doc_id", text_col
     """
     spark = docs.sparkSession
     folder = new_work_dir(spark, "text-scores")
-    same = Window.partitionBy("word", F.when(F.col("word").isNull(), F.col("batch")))
-    word_uses(
+    text_words(
         docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
-    ).withColumns({"count": F.sum("count").over(same), "first": F.min("batch").over(same) == F.col("batch")}).write.parquet(f"{folder}/uses", compression="zstd")
-    uses = spark.read.parquet(f"{folder}/uses")
-    counts = uses.where("first and word is not null and count > 0")
-    texts = uses.where("word is null").agg(F.sum("count")).first()[0] or 0
-    rare = F.col("count") < LEAST_USES
-    seen, distinct, once, rare_uses, rare_words = counts.agg(
-        F.sum("count"), F.count(F.lit(1)), F.count_if(F.col("count") == 1), F.sum(F.when(rare, F.col("count"))), F.count_if(rare)
-    ).first()
-    tokens, new = (seen or 0) + texts, max(once, 1)
-    shared = rare_uses or 0
+    ).write.parquet(f"{folder}/words", compression="zstd")
+    batches = spark.read.parquet(f"{folder}/words")
+    word_counts(batches).write.parquet(f"{folder}/counts", compression="zstd")
+    counts = spark.read.parquet(f"{folder}/counts")
+    texts = batches.agg(F.sum(F.size(F.filter("texts", lambda t: t["training"])))).first()[0] or 0
+    seen, distinct, once, rare_uses, rare_words = (n or 0 for n in counts.agg(*[F.sum(c) for c in TOTALS]).first())
+    tokens, new = seen + texts, max(once, 1)
+    shared = rare_uses
     others, size = shared + new, tokens + 0.5 * (distinct - rare_words + 2)
     least = np.log10(tokens + 0.5 * (distinct + bool(texts) + 1))
     id_type = docs.schema[id_col].dataType
 
-    def texts_of(group: pa.Table) -> pa.Table:
-        words = group.filter(pc.is_valid(group["number"])).sort_by("number")
-        whole = group.filter(pc.is_null(group["number"])).combine_chunks()
-        about = whole["texts"].combine_chunks().flatten()
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for one in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
+            yield coded_texts(one)
+
+    def coded_texts(one: pa.RecordBatch) -> pa.RecordBatch:
+        row = one.select(["words", "sequence", "counts"]).to_pylist()[0]
+        about = one.column("texts").flatten()
         length = about.field("length").to_numpy()
-        sequence = np.frombuffer(whole["sequence"][0].as_py(), np.uint32)
-        count = words["count"].to_numpy()
-        code = words["symbol"].to_numpy().view(np.uint64)
+        words, sequence = np.frombuffer(row["words"], np.uint64), np.frombuffer(row["sequence"], np.uint32)
+        count = np.empty(len(words), np.int64)
+        count[np.argsort(words)] = unpacked([c["counts"] for c in sorted(row["counts"] or [], key=lambda c: c["shard"])], np.int64)
+        code = np.where(count >= LEAST_USES, words, np.uint64(OTHER))
         # A word without a symbol has its part of the shared one; new words together have the part of one more.
         part = np.where(code == OTHER, np.log10(np.where(count > 0, count, new) / others), 0.0)
         row = np.repeat(np.arange(len(about)), length)
@@ -232,11 +255,11 @@ def score_texts(docs: DataFrame, training: str, id_col: str = "doc_id", text_col
              pa.array(add(np.log10(count + 0.5)) + np.log10(texts + 0.5) - (length + 1) * least), pa.array(add(part))],
             ["id", "training", "n_tokens", "n_known", "base_score", "words_score"],
         )
-        return pa.table({
-            "batch": whole["batch"], "symbols": pa.array([np.append(np.uint64(END), code).tobytes()], pa.binary()),
-            "chances": pa.array([chances.tobytes()], pa.binary()), "sequence": pa.array([numbers.tobytes()], pa.binary()),
-            "texts": pa.ListArray.from_arrays(pa.array([0, len(about)], pa.int32()), about),
-        })
+        arrays = np.append(np.uint64(END), code), chances, numbers
+        return pa.RecordBatch.from_arrays(
+            [one.column("batch"), *(pa.array([v.tobytes()], pa.binary()) for v in arrays), pa.ListArray.from_arrays([0, len(about)], about)],
+            ["batch", "symbols", "chances", "sequence", "texts"],
+        )
 
     def ask_short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for batch in batches for i in range(batch.num_rows) for r in batch.slice(i, 1).to_pylist()):
@@ -260,9 +283,9 @@ def score_texts(docs: DataFrame, training: str, id_col: str = "doc_id", text_col
 
     kind = id_type.simpleString()
     about_type = f"array<struct<id:{kind},training:boolean,n_tokens:long,n_known:long,base_score:double,words_score:double>>"
-    symbol = F.when(F.col("count") >= LEAST_USES, F.xxhash64("word")).otherwise(OTHER)
-    uses.drop("first").withColumn("symbol", symbol).groupBy("batch").applyInArrow(
-        texts_of, f"batch long, symbols binary, chances binary, sequence binary, texts {about_type}"
+    by_words = counts.groupBy("batch").agg(F.collect_list(F.struct("shard", "counts")).alias("counts"))
+    batches.drop("uses").join(by_words, "batch", "left").mapInArrow(
+        encode, f"batch long, symbols binary, chances binary, sequence binary, texts {about_type}"
     ).write.parquet(f"{folder}/texts", compression="zstd")
     coded = spark.read.parquet(f"{folder}/texts")
     cells = "batch long, shard long, context binary, older binary, symbol binary, uses binary, shorter binary"

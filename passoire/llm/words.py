@@ -71,20 +71,26 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def portions(batches: Iterable[pa.RecordBatch], text: int = 1, most: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
-    """The batches' rows in portions of at most ``most`` bytes of text, or a single longer text.
+def cuts(column: pa.Array, most: int = PORTION_BYTES) -> Iterator[tuple[int, int]]:
+    """Rows from and to which a string column holds at most ``most`` bytes, or a single longer text.
 
     Arrow batches are counted in rows, so one can hold any amount of text; what is
     computed for all its words at once has to be bounded by their number.
     """
+    ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < len(column):
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + most, side="right")))
+        yield start, stop
+        start = stop
+
+
+def portions(batches: Iterable[pa.RecordBatch], text: int = 1, most: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches' rows in portions with a bounded amount of text."""
     for batch in batches:
-        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
-        start = 0
-        while start < batch.num_rows:
-            before = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, before + most, side="right")))
+        for start, stop in cuts(batch.column(text), most):
             yield batch.slice(start, stop - start)
-            start = stop
 
 
 def _blocks(data: np.ndarray, gap: np.ndarray):
