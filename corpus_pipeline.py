@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passoire.llm import decontamination, mixing, near_duplicates, secrets, toxicity
+from passoire.llm.tables import written
 from passoire.session import new_work_dir
 
 
@@ -31,10 +32,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str)
     if not repeated.isEmpty():
         once = numbered.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).withColumn("_row", F.xxhash64("doc_id", "text"))
         numbered = numbered.join(repeated, "doc_id", "left_anti").unionByName(once).checkpoint()
-    dropped = f"{new_work_dir(spark, 'dropped')}/rows"
-    near_duplicates.near_duplicates(numbered, id_col="_row").where("not kept").select("_row").write.parquet(dropped)
     # The size of a written table is known before the join, so the texts are only shuffled if it is large.
-    return numbered.join(spark.read.parquet(dropped), "_row", "left_anti").select(docs.columns)
+    dropped = written(near_duplicates.near_duplicates(numbered, id_col="_row").where("not kept").select("_row"), "dropped")
+    return numbered.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -22,9 +22,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from passoire.llm.tables import written
 from passoire.llm.words import portions, shingles, split_words
 from passoire.operators.components import connected_components
-from passoire.session import checkpoint_root, new_work_dir
+from passoire.session import checkpoint_root
 
 REGISTERS = 256
 BAND = 5
@@ -164,9 +165,7 @@ def _texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
     The ids are written first.  Spark then knows their size, and shuffles the
     texts only if there are too many ids to send to every task.
     """
-    folder = new_work_dir(texts.sparkSession, "ids")
-    ids.distinct().write.parquet(folder)
-    return texts.join(texts.sparkSession.read.parquet(folder), "node", "left_semi")
+    return texts.join(written(ids.distinct(), "ids"), "node", "left_semi")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
