@@ -127,7 +127,9 @@ class LanguageModel:
         return out
 
     def predict(self, column: pa.Array) -> tuple[list[str], np.ndarray]:
-        """The likeliest language of every text and its probability against the others."""
+        """The likeliest language of every text and its probability against the others; unknown if none was learned."""
+        if not self.languages:
+            return [UNKNOWN] * len(column), np.zeros(len(column))
         texts = pc.utf8_lower(column)
         words = split_words(texts, PUNCTUATION)
         _, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)

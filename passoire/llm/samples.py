@@ -12,5 +12,10 @@ def fold(id_col: str, folds: int) -> Column:
 
 
 def smallest_hashes(rows: DataFrame, count: int, *by: str) -> DataFrame:
-    """The ``count`` rows whose columns ``by`` have the smallest hashes: the same ones on every run."""
-    return rows.orderBy(F.xxhash64(*by), *by).limit(count)
+    """The ``count`` rows whose columns ``by`` have the smallest hashes: the same ones on every run.
+
+    The limit is found on the hashes alone, so tasks do not send whole rows to choose from.
+    """
+    hash_of = F.xxhash64(*by)
+    limit = rows.select(hash_of.alias("hash")).orderBy("hash").limit(count).agg(F.max("hash")).first()[0]
+    return rows.where(hash_of <= F.lit(limit).cast("long")).orderBy(hash_of, *by).limit(count)

@@ -103,9 +103,11 @@ def find_spans(text: str | None, ratios: np.ndarray) -> list[tuple[str, int, int
     if "AKIA" in text:
         found += [("access", *m.span()) for m in ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
-    known = list(found)
+    known, at, reach = sorted(span for _, *span in found), 0, 0
     for m in CANDIDATE.finditer(text):
-        if not any(m.start() < end and start < m.end() for _, start, end in known):
+        while at < len(known) and known[at][0] < m.end():
+            reach, at = max(reach, known[at][1]), at + 1
+        if reach <= m.start():
             code = _codes(m[0])
             if ratios[code[:-1], code[1:]].sum() >= LEAST_RATIO:
                 found.append(("random", *m.span()))
