@@ -33,19 +33,17 @@ def deduplicate(df: DataFrame, key: str = "numero_dpe", order_by: Sequence[str]
 def duplicate_key_report(extract: DataFrame) -> DataFrame:
     """Certificate ids delivered on more than one row, with copies, variants and lots.
 
-    Variants count distinct combinations of the eleven staging fields, NULL
-    equal to NULL, which a struct comparison gives directly.
+    Variants count distinct combinations of the eleven staging fields, NULL equal
+    to NULL.  Repeated ids are found on the id and lot alone, so only their rows
+    are compared as a whole.
     """
-    variant = F.struct(*[F.col(c) for c in STAGING_COLUMNS])
-    return (
-        extract.where(F.col("numero_dpe").isNotNull())
-        .groupBy("numero_dpe")
-        .agg(
-            F.count(F.lit(1)).alias("n_lignes"),
-            F.count_distinct(variant).alias("n_variantes"),
-            F.count_distinct("lot_id").alias("n_lots"),
-            F.min("lot_id").alias("premier_lot"),
-            F.max("lot_id").alias("dernier_lot"),
-        )
-        .where(F.col("n_lignes") > 1)
+    keyed = extract.where(F.col("numero_dpe").isNotNull())
+    per_lot = keyed.groupBy("numero_dpe", "lot_id").agg(F.count(F.lit(1)).alias("n"))
+    repeated = per_lot.groupBy("numero_dpe").agg(
+        F.sum("n").alias("n_lignes"), F.count("lot_id").alias("n_lots"), F.min("lot_id").alias("premier_lot"), F.max("lot_id").alias("dernier_lot")
+    ).where(F.col("n_lignes") > 1)
+    variants = (
+        keyed.select(*STAGING_COLUMNS).join(repeated.select("numero_dpe"), "numero_dpe", "left_semi")
+        .distinct().groupBy("numero_dpe").agg(F.count(F.lit(1)).alias("n_variantes"))
     )
+    return repeated.join(variants, "numero_dpe").select("numero_dpe", "n_lignes", "n_variantes", "n_lots", "premier_lot", "dernier_lot")

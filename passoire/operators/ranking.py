@@ -138,6 +138,11 @@ def renovation_order(view: DataFrame) -> DataFrame:
     return with_running_cost(view.select("numero_dpe", "score_priorite", "cout_travaux")).select(*RANKING_COLUMNS)
 
 
+def cents(euros: Column) -> Column:
+    """An amount in whole cents, halves up."""
+    return F.round(F.round(euros, 2) * 100).cast("long")
+
+
 def within(cost: Column, budget) -> Column:
     """True where a cost fits a budget, compared in whole cents."""
     return F.round(cost, 2) <= F.round(budget if isinstance(budget, Column) else F.lit(float(budget)), 2)

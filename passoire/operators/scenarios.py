@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from passoire.functions import scoring as S
-from passoire.operators.ranking import running_totals, within
+from passoire.operators.ranking import cents, running_totals, within
 from passoire.operators.reports import exact_mean, exact_sum
 from passoire.operators.scoring import AREA, KWH, LABEL
 
@@ -148,6 +148,25 @@ def budget_selection_by_scenario(scored: DataFrame, scenario_ids: list[int]) ->
     )
 
 
+def selection_robustness(scored: DataFrame, budget: float) -> DataFrame:
+    """For each dwelling, how many scenarios select it within ``budget``, and its best and worst rank.
+
+    Every scenario ranks all dwellings by its own scores, highest first, then by
+    id, and takes them until the next would exceed the budget.
+    """
+    ranked = running_totals(
+        scored.select("scenario_id", "numero_dpe", "score_priorite", F.coalesce(cents(F.col("cout_travaux")), F.lit(0)).alias("_cents")),
+        order=[F.col("score_priorite").desc_nulls_last(), F.col("numero_dpe").asc()],
+        sums={"_total": F.col("_cents")},
+        group=["scenario_id"],
+    )
+    # Costs are never negative, so once the total exceeds the budget it stays above.
+    selected = F.col("_total") <= cents(F.lit(float(budget)))
+    return ranked.groupBy("numero_dpe").agg(
+        F.count_if(selected).alias("nombre_scenarios"), F.min("rang").alias("meilleur_rang"), F.max("rang").alias("pire_rang")
+    )
+
+
 def eligible_ids_frame(spark, scenario_ids: list[int]) -> DataFrame:
     return spark.createDataFrame([(int(i),) for i in scenario_ids], "scenario_id int")
 

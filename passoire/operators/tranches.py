@@ -17,17 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from passoire.operators.ranking import running_totals
+from passoire.operators.ranking import cents, running_totals
 from passoire.operators.reports import exact_sum
 
 #: For a part of the ranking: the running cost before its open year, and the number of that year.
 Open = tuple[int, int]
 
 
-def _cents(euros) -> F.Column:
-    return F.round(F.round(euros, 2) * 100).cast("long")
-
-
 def _years(cost: np.ndarray, total: np.ndarray, budget: int, open_year: Open) -> tuple[np.ndarray, Open]:
     """The year of every dwelling of a stretch of the ranking, and the year open after it."""
     start, year = open_year
@@ -71,9 +67,9 @@ def yearly_tranches(view: DataFrame, budget: float, folder: str) -> DataFrame:
     passed over and has no year.  ``folder`` takes the ranking while it is cut.
     """
     spark = view.sparkSession
-    limit = spark.range(1).select(_cents(F.lit(float(budget)))).first()[0]
+    limit = spark.range(1).select(cents(F.lit(float(budget)))).first()[0]
     priced = view.select(
-        "numero_dpe", "score_priorite", "cout_travaux", "gain_financier", F.coalesce(_cents(F.col("cout_travaux")), F.lit(0)).alias("centimes")
+        "numero_dpe", "score_priorite", "cout_travaux", "gain_financier", F.coalesce(cents(F.col("cout_travaux")), F.lit(0)).alias("centimes")
     )
     affordable = running_totals(
         priced.where(F.col("centimes") <= limit), [F.col("score_priorite").desc_nulls_last(), F.col("numero_dpe").asc()], {"_total": F.col("centimes")}

@@ -8,6 +8,7 @@ from passoire.operators.cleaning import clean_certificates, prepared_certificate
 from passoire.operators.scope import target_departments
 from passoire.operators.scoring import score_dwellings
 from passoire.schema import Assumptions
+from passoire.sources.storage import read_clean
 from passoire.sources.tables import read_departements, read_extract
 
 
@@ -15,8 +16,14 @@ def departments_in_scope(spark: SparkSession, source_dir: str) -> list[str]:
     return target_departments(read_departements(spark, source_dir))
 
 
-def clean_from_source(spark: SparkSession, source_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    """The clean certificate rows that a load would write, computed lazily."""
+def clean_from_source(spark: SparkSession, source_dir: str, keep: tuple[str, ...] = (), clean_path: str | None = None) -> DataFrame:
+    """The clean certificate rows that a load would write, computed lazily.
+
+    With ``clean_path``, the clean table that a load has written there is read
+    instead, so nothing is deduplicated or converted again.
+    """
+    if clean_path is not None:
+        return read_clean(spark, clean_path)
     return clean_certificates(read_extract(spark, source_dir), departments_in_scope(spark, source_dir), keep=keep)
 
 
@@ -25,6 +32,6 @@ def prepared_from_source(spark: SparkSession, source_dir: str, keep: tuple[str,
 
 
 def view_from_source(spark: SparkSession, source_dir: str, p: Assumptions = Assumptions(),
-                     keep: tuple[str, ...] = ()) -> DataFrame:
+                     keep: tuple[str, ...] = (), clean_path: str | None = None) -> DataFrame:
     """The scoring view over the clean rows, computed lazily."""
-    return score_dwellings(clean_from_source(spark, source_dir), p, keep=keep)
+    return score_dwellings(clean_from_source(spark, source_dir, clean_path=clean_path), p, keep=keep)

@@ -9,7 +9,7 @@ from passoire.operators.backlog import backlog_by_day
 from passoire.operators.scoring import score_dwellings
 from passoire.plans.common import clean_from_source, departments_in_scope
 from passoire.plans.load import run_load
-from passoire.session import new_work_dir
+from passoire.session import checkpoint_root, new_work_dir
 from passoire.sources.storage import conform, read_clean, write_parquet
 from passoire.schema import CLEAN_SCHEMA
 from passoire.sources.tables import read_events, read_extract
@@ -51,9 +51,14 @@ def certificate_history(spark: SparkSession, source_dir: str, work: str | None =
 
 
 def view_changes_from_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Scored dwellings the event stream adds, removes or re-scores."""
-    clean = clean_from_source(spark, source_dir)
-    merged, _ = ev.merge_events(clean, read_events(spark, source_dir), departments_in_scope(spark, source_dir))
+    """Scored dwellings the event stream adds, removes or re-scores.
+
+    Only certificates that an event names can change, so only they are compared.
+    """
+    events = read_events(spark, source_dir)
+    checkpoint_root(spark)
+    clean = clean_from_source(spark, source_dir).join(events.select("numero_dpe").distinct(), "numero_dpe", "left_semi").checkpoint()
+    merged, _ = ev.merge_events(clean, events, departments_in_scope(spark, source_dir))
     return ev.view_changes(score_dwellings(clean), score_dwellings(merged))
 
 

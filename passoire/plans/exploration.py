@@ -64,22 +64,22 @@ def lot_completeness_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.lot_completeness(read_lots(spark, source_dir), read_extract(spark, source_dir))
 
 
-def count_by_label(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.count_by_label(clean_from_source(spark, source_dir))
+def count_by_label(spark: SparkSession, source_dir: str, clean_path: str | None = None) -> DataFrame:
+    return reports.count_by_label(clean_from_source(spark, source_dir, clean_path=clean_path))
 
 
-def count_by_commune(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.count_by_commune(clean_from_source(spark, source_dir))
+def count_by_commune(spark: SparkSession, source_dir: str, clean_path: str | None = None) -> DataFrame:
+    return reports.count_by_commune(clean_from_source(spark, source_dir, clean_path=clean_path))
 
 
-def count_by_building_type_period(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.count_by_building_type_period(clean_from_source(spark, source_dir))
+def count_by_building_type_period(spark: SparkSession, source_dir: str, clean_path: str | None = None) -> DataFrame:
+    return reports.count_by_building_type_period(clean_from_source(spark, source_dir, clean_path=clean_path))
 
 
-def energy_bill_by_label(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.energy_bill_by_label(clean_from_source(spark, source_dir))
+def energy_bill_by_label(spark: SparkSession, source_dir: str, clean_path: str | None = None) -> DataFrame:
+    return reports.energy_bill_by_label(clean_from_source(spark, source_dir, clean_path=clean_path))
 
 
-def label_grid_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+def label_grid_consistency(spark: SparkSession, source_dir: str, clean_path: str | None = None) -> DataFrame:
     """Stored labels against the label the energy-use grid gives."""
-    return reports.label_grid_consistency(clean_from_source(spark, source_dir))
+    return reports.label_grid_consistency(clean_from_source(spark, source_dir, clean_path=clean_path))

@@ -18,6 +18,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from passoire.operators.cleaning import consolidated_certificates
+from passoire.operators.cleaning import lot_line_ledger as ledger_of_lines
 from passoire.operators.contract import broken_rules
 from passoire.operators.conversion import to_typed
 from passoire.operators.dedup import deduplicate
@@ -25,7 +27,7 @@ from passoire.operators.reports import lot_completeness, priority_table
 from passoire.operators.scope import scope_and_columns
 from passoire.operators.scoring import scoring_select
 from passoire.plans.common import departments_in_scope
-from passoire.schema import CLEAN_SCHEMA, POSITION_COLUMNS, STAGING_SCHEMA, TARGET_LABELS
+from passoire.schema import CLEAN_SCHEMA, POSITION_COLUMNS, STAGING_SCHEMA, TARGET_LABELS, TEXT_WIDTHS
 from passoire.session import new_work_dir
 from passoire.sources.storage import (
     conform,
@@ -125,13 +127,12 @@ def append_clean(spark: SparkSession, staging_path: str, target_path: str) -> No
 
 
 def strict_append_clean(spark: SparkSession, source_dir: str, already_loaded: Iterable[int] | None = None,
-                        to_append: Iterable[int] | None = None, work: str | None = None,
-                        must_append: bool = False) -> DataFrame:
+                        to_append: Iterable[int] | None = None, work: str | None = None) -> DataFrame:
     """Load lots ``already_loaded``, then append lots ``to_append`` all or nothing.
 
     By default every lot but the last is loaded and the last one appended.
-    Returns the target after the append.  A refused append leaves it as loaded
-    and is logged as a warning; with ``must_append`` it raises ``ContractError``.
+    Returns the target after the append.  A refused append raises ``ContractError``
+    and leaves the target as it was loaded.
     """
     if (already_loaded is None) != (to_append is None):
         raise ValueError("give both lot sets or neither")
@@ -149,13 +150,19 @@ def strict_append_clean(spark: SparkSession, source_dir: str, already_loaded: It
     target = run_load(spark, extract.where(in_a), departments, f"{work}/target")
     staging_path = f"{work}/staging_append"
     stage(extract.where(in_b), departments, staging_path)
+    append_clean(spark, staging_path, target.clean_path)
+    return read_clean(spark, target.clean_path)
+
+
+def append_last_lot(spark: SparkSession, source_dir: str, already_loaded: Iterable[int] | None = None,
+                    to_append: Iterable[int] | None = None) -> DataFrame:
+    """The clean table after ``strict_append_clean``, or as it was loaded if the append was refused."""
+    work = new_work_dir(spark, "append")
     try:
-        append_clean(spark, staging_path, target.clean_path)
+        return strict_append_clean(spark, source_dir, already_loaded, to_append, work)
     except ContractError as refusal:
-        if must_append:
-            raise
         log.warning("%s; the target stays as it was loaded", refusal)
-    return read_clean(spark, target.clean_path)
+        return read_clean(spark, f"{work}/target/clean")
 
 
 def incremental_lot_load(spark: SparkSession, source_dir: str, target: str | None = None,
@@ -280,3 +287,19 @@ def quarantine_report(spark: SparkSession, source_dir: str, work: str | None = N
     return quarantined.select("lot_id", F.explode("regles").alias("regle")).groupBy("regle", "lot_id").agg(
         F.count(F.lit(1)).alias("n_lignes")
     )
+
+
+def lot_line_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every lot's delivered lines, from delivery to scoring, so that none is lost unnoticed."""
+    return ledger_of_lines(read_extract(spark, source_dir), read_lots(spark, source_dir), departments_in_scope(spark, source_dir))
+
+
+def consolidate_certificates(spark: SparkSession, source_dir: str, work: str | None = None) -> DataFrame:
+    """Write the certificates with their gaps filled from other copies; rows without a valid key are set aside."""
+    work = work or new_work_dir(spark, "consolidation")
+    rows = consolidated_certificates(read_extract(spark, source_dir), departments_in_scope(spark, source_dir))
+    write_parquet(rows.withColumn("accepte", F.coalesce(F.length("numero_dpe") <= TEXT_WIDTHS["numero_dpe"], F.lit(False))), f"{work}/all")
+    written = spark.read.parquet(f"{work}/all")
+    write_parquet(written.where("accepte").drop("accepte"), f"{work}/certificates")
+    write_parquet(written.where("not accepte").drop("accepte"), f"{work}/quarantine")
+    return spark.read.parquet(f"{work}/certificates")

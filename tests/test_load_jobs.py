@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from passoire.plans import load
+from passoire.plans import budget, dashboard, exploration, load
 from passoire.plans import reference_sql as R
 from passoire.session import new_work_dir
 from passoire.sources.storage import list_children, path_exists, read_clean
@@ -40,7 +40,7 @@ def test_load_on_fixture(spark):
 
 
 def test_strict_append_matches_sql(spark, sf001, duck001):
-    result = load.strict_append_clean(spark, sf001)
+    result = load.append_last_lot(spark, sf001)
     assert_same_rows(rows_of_spark(result), rows_of_duck(duck001, R.STRICT_APPEND_CLEAN_SQL))
 
 
@@ -50,19 +50,20 @@ def test_strict_append_all_or_nothing(spark):
     ok = load.strict_append_clean(spark, src, already_loaded=[1], to_append=[2])
     assert sorted(r[0] for r in ok.select("numero_dpe").collect()) == [
         "D01", "D02", "D03", "D04", "D06", "D07", "D08", "D09", "D10"]
-    refused = load.strict_append_clean(spark, write_source(spark), already_loaded=[1], to_append=[2])
+    refused = load.append_last_lot(spark, write_source(spark), already_loaded=[1], to_append=[2])
     assert sorted(r[0] for r in refused.select("numero_dpe").collect()) == ["D01", "D02", "D03", "D04", "D06", "D07"]
     clash = [*good, (2, 10, "D01", "1/1/2030", "F", "maison", "1990", "10", "X", "75001", "75", "300", "1")]
-    kept = load.strict_append_clean(spark, write_source(spark, rows=clash), already_loaded=[1], to_append=[2])
+    kept = load.append_last_lot(spark, write_source(spark, rows=clash), already_loaded=[1], to_append=[2])
     assert kept.count() == 6
     with pytest.raises(load.ContractError):
-        load.strict_append_clean(spark, write_source(spark, rows=clash), already_loaded=[1], to_append=[2], must_append=True)
+        load.strict_append_clean(spark, write_source(spark, rows=clash), already_loaded=[1], to_append=[2])
 
 
 def test_append_keeps_staging_on_failure(spark):
     src = write_source(spark)
     work = new_work_dir(spark, "t-append")
-    load.strict_append_clean(spark, src, already_loaded=[1], to_append=[2], work=work)
+    with pytest.raises(load.ContractError):
+        load.strict_append_clean(spark, src, already_loaded=[1], to_append=[2], work=work)
     assert path_exists(spark, f"{work}/staging_append")
 
 
@@ -122,3 +123,12 @@ def test_load_of_empty_extract(spark, rows):
 
 def test_quarantine_report_matches_sql(spark, sf001, duck001):
     assert_same_rows(rows_of_spark(load.quarantine_report(spark, sf001)), rows_of_duck(duck001, R.QUARANTINE_REPORT_SQL))
+
+
+def test_reports_read_a_stored_clean_table(spark, sf001):
+    work = new_work_dir(spark, "t-stored")
+    load.load_clean_table(spark, sf001, work=work)
+    for report in (dashboard.kpis, dashboard.count_by_postcode_label, exploration.count_by_commune, budget.score_by_scenario):
+        stored = report(spark, sf001, clean_path=f"{work}/clean")
+        assert_same_rows(rows_of_spark(stored), rows_of_spark(report(spark, sf001)))
+        assert "Window" not in stored._jdf.queryExecution().toString()
