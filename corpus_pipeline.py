@@ -15,8 +15,18 @@ from passoire.llm.tables import written
 from passoire.session import new_work_dir
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Hand texts to Python tasks by the thousand.
+
+    Arrow batches are counted in rows.  The default of 10,000 suits numbers; of
+    whole documents it would fill memory outside the heap, twice for every task.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that the toxicity grammar, fitted to ``labels``, scores below one half."""
+    bound_batches(spark)
     model = toxicity.learn(docs, spark.read.parquet(f"{source_dir}/labels.parquet"))
     return docs.where(toxicity.toxicity_score(F.col("text"), model) < 0.5)
 
@@ -27,6 +37,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str)
     Rows that share an id but not a text are documents of their own; of equal
     ones one stays.  Rows without an id all stay, as do NULL and blank texts.
     """
+    bound_batches(spark)
     numbered = docs.withColumn("_row", F.col("doc_id").cast("long"))
     repeated = docs.where("doc_id is not null").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id").checkpoint()
     if not repeated.isEmpty():
@@ -39,11 +50,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents without any passage of ``benchmark``."""
+    bound_batches(spark)
     return decontamination.without_leaks(docs, spark.read.parquet(f"{source_dir}/benchmark.parquet"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """All documents, with a mark in place of every secret and n_chars counted anew."""
+    bound_batches(spark)
     clean = docs.withColumn("text", secrets.redacted(F.col("text"), secrets.learn_log_ratios(docs)))
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 

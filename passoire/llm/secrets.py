@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from passoire.llm.words import each_text
+
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
@@ -123,7 +125,7 @@ def secret_spans(text: Column, ratios: np.ndarray) -> Column:
 
     @F.arrow_udf(SPANS)
     def spans(column: pa.Array) -> pa.Array:
-        each = [[dict(zip(("kind", "start", "end"), s)) for s in find_spans(t, ratios)] for t in column.to_pylist()]
+        each = [[dict(zip(("kind", "start", "end"), s)) for s in find_spans(t, ratios)] for t in each_text(column)]
         return pa.array(each, pa.list_(_SPAN))
 
     return spans(text)
@@ -142,7 +144,7 @@ def redacted(text: Column, ratios: np.ndarray, mark: str = "[secret]") -> Column
 
     @F.arrow_udf("string")
     def run(column: pa.Array) -> pa.Array:
-        return pa.array([clean(t) for t in column.to_pylist()], pa.string())
+        return pa.array([clean(t) for t in each_text(column)], pa.string())
 
     return run(text)
 

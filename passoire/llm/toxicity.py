@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passoire.llm.samples import fold, smallest_hashes
-from passoire.llm.words import shingles, split_words
+from passoire.llm.words import each_text, shingles, split_words
 from passoire.session import checkpoint_root
 
 #: Stems of common insults and threats, and whole function words, in English, German, French and Spanish.
@@ -144,7 +144,7 @@ def learn_stems(labelled: DataFrame, least_share: float = 0.01, least_texts: int
 
     @F.arrow_udf("struct<copy:long,stems:array<string>>")
     def marks(column: pa.Array) -> pa.Array:
-        return pa.array([{"copy": _copy_key(t), "stems": _stems(t)} for t in column.to_pylist()], _MARKS)
+        return pa.array([{"copy": _copy_key(t), "stems": _stems(t)} for t in each_text(column)], _MARKS)
 
     marked = labelled.select("toxic", marks("text").alias("marks")).select("toxic", "marks.*")
     least = max(least_texts, least_share * marked.where("toxic = 1").select("copy").distinct().count())
@@ -176,7 +176,7 @@ def fit(labelled: DataFrame) -> Toxicity:
 
     @F.arrow_udf("array<double>")
     def outcomes(column: pa.Array) -> pa.Array:
-        return pa.array([model.outcomes(t) for t in column.to_pylist()], pa.list_(pa.float64()))
+        return pa.array([model.outcomes(t) for t in each_text(column)], pa.list_(pa.float64()))
 
     rows = sorted(labelled.groupBy(outcomes("text").alias("outcomes"), "toxic").agg(F.count(F.lit(1)).alias("texts")).collect())
     x = np.array([[1.0, *np.log1p(row.outcomes)] for row in rows]).reshape(-1, len(OUTCOMES) + 1)
@@ -196,7 +196,7 @@ def toxicity_score(text: Column, model: Toxicity) -> Column:
 
     @F.arrow_udf("double")
     def run(column: pa.Array) -> pa.Array:
-        return pa.array([model.score(t) for t in column.to_pylist()], pa.float64())
+        return pa.array([model.score(t) for t in each_text(column)], pa.float64())
 
     return run(text)
 

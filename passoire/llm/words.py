@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 20
 #: Text whose words are handled together.
-PORTION_BYTES = 4 << 20
+PORTION_BYTES = 1 << 20
 #: Bytes between words: white space, or every ASCII character that is no letter or digit.
 SPACES = np.zeros(256, bool)
 SPACES[[0x20, *range(0x09, 0x0E)]] = True
@@ -87,10 +87,21 @@ def cuts(column: pa.Array, most: int = PORTION_BYTES) -> Iterator[tuple[int, int
 
 
 def portions(batches: Iterable[pa.RecordBatch], text: int = 1, most: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
-    """The batches' rows in portions with a bounded amount of text."""
+    """The batches' rows in portions with a bounded amount of text.
+
+    At the end, memory that Arrow keeps for later is given back, as the worker
+    process goes on to serve other stages.
+    """
     for batch in batches:
         for start, stop in cuts(batch.column(text), most):
             yield batch.slice(start, stop - start)
+    pa.default_memory_pool().release_unused()
+
+
+def each_text(column: pa.Array) -> Iterator[str | None]:
+    """The texts of a column, of which only a portion is held as Python strings."""
+    for start, stop in cuts(column):
+        yield from column[start:stop].to_pylist()
 
 
 def _blocks(data: np.ndarray, gap: np.ndarray):
