@@ -168,7 +168,7 @@ def test_publish_replaces_snapshot(spark):
     work = new_work_dir(spark, "t-snap")
     first = load.publish_priority_view(spark, src, view_name="vue_snap", work=work)
     assert first.count() == spark.read.parquet(f"{work}/snapshot").count() == len(GOLDEN)
-    again = load.publish_view(spark, f"{work}/clean", "snap_table", "vue_snap", f"{work}/snapshot")
+    again = load.publish_view(spark, f"{work}/clean", "vue_snap", f"{work}/snapshot")
     assert again.count() == spark.read.parquet(f"{work}/snapshot").count() == len(GOLDEN)
     # Loading the same work folder twice is refused rather than mixing two loads.
     with pytest.raises(Exception):
