@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from passoire.operators import reports
+from passoire.operators.estimation import EMISSIONS, comparable_certificates, estimate_energy_use, score_with_estimates
 from passoire.operators.scoring import expired_certificates as expired
 from passoire.operators.scoring import expiring_certificates as expiring
 from passoire.operators.scoring import filter_eligible
 from passoire.plans.common import clean_from_source, view_from_source
 from passoire.schema import Assumptions
+from passoire.session import checkpoint_root
 
 
 def eligible_dwellings(spark: SparkSession, source_dir: str, clean_path: str | None = None) -> DataFrame:
@@ -71,3 +73,10 @@ def rent_at_risk_by_deadline(spark: SparkSession, source_dir: str, clean_path: s
 
 def top_dwellings_per_department(spark: SparkSession, source_dir: str, k: int = 100, clean_path: str | None = None) -> DataFrame:
     return reports.top_dwellings_per_department(view_from_source(spark, source_dir, clean_path=clean_path), k)
+
+
+def estimate_missing_energy_use(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every dwelling with a living area, scored with an estimate where its energy use is missing."""
+    checkpoint_root(spark)
+    certificates = comparable_certificates(clean_from_source(spark, source_dir, keep=(EMISSIONS,))).checkpoint()
+    return score_with_estimates(estimate_energy_use(certificates))
