@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,9 +26,10 @@ from passoire.llm.words import PUNCTUATION, mix, split_words
 
 UNKNOWN = "und"
 WORD_START = "▁"
-LONGEST_PIECE = 10
-#: Words are scored in stretches of at most this many characters.
-STRETCH = 24
+#: Longer words are learned from in stretches of this many characters.  They are scored as a whole.
+STRETCH = 32
+#: Words are looked through this many places at a time.
+PLACES = 4096
 #: Probability of a character that no piece covers, and the floor of every piece.
 RARE = 1e-8
 LETTER = re.compile(r"[^\W\d_]")
@@ -35,10 +37,10 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def read_pieces(path: str) -> list[str]:
-    """The lower-case pieces of a SentencePiece vocabulary, up to the longest length used."""
+    """The lower-case pieces of a SentencePiece vocabulary that can stand in a word."""
     model = SentencePieceProcessor(model_file=path)
     plain = (i for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i)))
-    return sorted({p.lower() for p in map(model.id_to_piece, plain) if 0 < len(p) <= LONGEST_PIECE})
+    return sorted({p.lower() for p in map(model.id_to_piece, plain) if p and WORD_START not in p[1:]})
 
 
 def _characters(words: list[str]) -> np.ndarray:
@@ -51,6 +53,7 @@ class PieceIndex:
 
     def __init__(self, pieces: list[str]):
         self.size = len(pieces)
+        self.longest = max(map(len, pieces), default=1)
         keys = np.zeros(self.size, np.uint64)
         for n in {len(p) for p in pieces}:
             at = [i for i, p in enumerate(pieces) if len(p) == n]
@@ -71,7 +74,7 @@ class PieceIndex:
     def find(self, characters: np.ndarray) -> list[np.ndarray]:
         """For each length n from 1, the piece of n characters at every place; ``size`` means none."""
         out = []
-        for n in range(1, min(LONGEST_PIECE, characters.shape[1]) + 1):
+        for n in range(1, min(self.longest, characters.shape[1]) + 1):
             runs = self._runs(characters, n)
             ids = np.full(runs.shape, self.size, np.int32)
             likely = self.near[(runs >> np.uint64(44)).astype(np.int64)]
@@ -91,8 +94,10 @@ def stretches(words: list[str]) -> tuple[list[str], np.ndarray]:
 
 
 def by_length(parts: list[str]) -> Iterator[np.ndarray]:
-    """Positions of parts in groups of one length."""
+    """Positions of parts in groups of one length, or of nearly one for those longer than a stretch."""
     lengths = np.fromiter(map(len, parts), np.int64, len(parts))
+    long = lengths > STRETCH
+    lengths[long] = np.ceil(STRETCH * 1.2 ** np.ceil(np.log(lengths[long] / STRETCH) / np.log(1.2)))
     order = np.argsort(lengths, kind="stable")
     yield from (g for g in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1) if len(g))
 
@@ -118,12 +123,45 @@ class LanguageModel:
     chances: np.ndarray
 
     def word_scores(self, words: list[str]) -> np.ndarray:
-        parts, owner = stretches(words)
+        """Log probability of every word in each language, over all its segmentations."""
+        marked = [WORD_START + w for w in words]
         out = np.zeros((len(words), len(self.languages)))
-        for group in by_length(parts):
-            for chosen in np.array_split(group, len(group) // 20_000 + 1):
-                found = forward(self.index.find(_characters([parts[i] for i in chosen])), self.chances)[-1]
-                np.add.at(out, owner[chosen], np.log(found))
+        for group in by_length(marked):
+            width = max(len(marked[i]) for i in group)
+            for chosen in np.array_split(group, len(group) * width // 400_000 + 1):
+                out[chosen] = self._summed([marked[i] for i in chosen])
+        return out
+
+    def _summed(self, words: list[str]) -> np.ndarray:
+        """The forward algorithm for words of similar length.
+
+        Only the sums at the last places are kept, as many as the longest piece has
+        characters.  They are scaled up again and again, so that long words do not
+        end in sums of 0.
+        """
+        characters = _characters(words)
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        ending = set(lengths.tolist())
+        out = np.zeros((len(words), len(self.languages)))
+        scale = np.zeros_like(out)
+        recent = deque([np.ones_like(out)], self.index.longest)
+        for start in range(0, characters.shape[1], PLACES):
+            before = max(0, start - self.index.longest)
+            ids = self.index.find(characters[:, before : start + PLACES])
+            some = [(i != self.index.size).any(0) for i in ids]
+            for end in range(start + 1, min(start + PLACES, characters.shape[1]) + 1):
+                total = recent[0] * RARE
+                for n, earlier in enumerate(recent, 1):
+                    at = end - n - before
+                    if n <= len(ids) and some[n - 1][at]:
+                        total += earlier * self.chances[ids[n - 1][:, at]]
+                recent.appendleft(total)
+                if end in ending:
+                    done = lengths == end
+                    out[done] = np.log(total[done]) + scale[done]
+                if end % 16 == 0:
+                    scale += np.log(total)
+                    recent = deque([r / total for r in recent], self.index.longest)
         return out
 
     def predict(self, column: pa.Array) -> tuple[list[str], np.ndarray]:
