@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from passoire.session import checkpoint_root
+
 # Summing money and score values as decimals makes totals exact, so they do not
 # depend on the order in which partitions are added and sorted reports break
 # ties the same way every run.  The type leaves room for ten billion values.
@@ -92,32 +94,22 @@ def kpis_sliced(view: DataFrame, labels: Iterable[str] | None = None,
 def kpis_all_slicer_states(view: DataFrame) -> DataFrame:
     """KPIs for every single-value slicer state, open slicers included.
 
-    A cube gives all four grouping levels in one aggregation.  The all/all row
-    is joined onto a one-row frame so it exists even over no rows; the two
-    branches share the cube's exchange.
+    All states add up the same group figures, which are worked out once.  The
+    state with both slicers open has a row even over no dwellings.
     """
-    cube = view.cube("etiquette_dpe", "code_departement_ban").agg(
-        *kpi_aggregates(),
-        (F.grouping("etiquette_dpe") == 1).alias("toutes_etiquettes"),
-        (F.grouping("code_departement_ban") == 1).alias("tous_departements"),
-    )
-    cols = ["toutes_etiquettes", "tous_departements", "etiquette_dpe", "code_departement_ban", *KPI_COLUMNS]
-    partial = cube.where(~(F.col("toutes_etiquettes") & F.col("tous_departements"))).select(*cols)
-    spark = view.sparkSession
-    anchor = spark.range(1).select(F.lit(True).alias("_t"))
-    total = anchor.join(
-        cube.where(F.col("toutes_etiquettes") & F.col("tous_departements")).withColumn("_t", F.lit(True)),
-        on="_t",
-        how="left",
-    ).select(
-        F.lit(True).alias("toutes_etiquettes"),
-        F.lit(True).alias("tous_departements"),
-        F.lit(None).cast("string").alias("etiquette_dpe"),
-        F.lit(None).cast("string").alias("code_departement_ban"),
-        F.coalesce(F.col("nombre_logements"), F.lit(0)).cast("long").alias("nombre_logements"),
-        *[F.col(c) for c in KPI_COLUMNS[1:]],
-    )
-    return partial.unionByName(total)
+    checkpoint_root(view.sparkSession)
+    figures = group_figures(view).checkpoint()
+    slicers = ("etiquette_dpe", "code_departement_ban")
+    states = [
+        _totals(figures, shown).select(
+            F.lit(slicers[0] not in shown).alias("toutes_etiquettes"),
+            F.lit(slicers[1] not in shown).alias("tous_departements"),
+            *[(F.col(c) if c in shown else F.lit(None).cast("string")).alias(c) for c in slicers],
+            *[F.col(c).alias(name) for c, name in zip(("nombre_logements", *AMOUNTS, "score_priorite"), KPI_COLUMNS)],
+        )
+        for shown in ((), slicers[:1], slicers[1:], slicers)
+    ]
+    return reduce(DataFrame.unionByName, states)
 
 
 def count_by_department_label(view: DataFrame) -> DataFrame:

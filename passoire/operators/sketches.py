@@ -13,6 +13,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from passoire.session import checkpoint_root
+
 QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9)
 
 
@@ -81,7 +83,8 @@ def heavy_hitters(df: DataFrame, column: str, support: float = 0.01, error: floa
     summaries = df.select(column).mapInPandas(
         _misra_gries(column, k), "item string, count long, rows long"
     )
-    merged = summaries.groupBy("item").agg(F.sum("count").alias("nombre"), F.sum("rows").alias("_rows"))
+    checkpoint_root(df.sparkSession)
+    merged = summaries.groupBy("item").agg(F.sum("count").alias("nombre"), F.sum("rows").alias("_rows")).checkpoint()
     # The row count is a one-row aggregate, joined to every item as a scalar.
     total = merged.agg(F.sum("_rows").alias("n")).withColumn("_one", F.lit(1))
     threshold = F.col("n") * F.lit(support - error)
