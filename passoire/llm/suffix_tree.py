@@ -22,6 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,7 +80,7 @@ class Cells:
         place = np.empty(len(order), np.int64)
         place[order] = np.arange(len(order))
         uses, first = np.bincount(which, training, len(first))[order], first[order]
-        columns = {"context": context[first], "older": older[first], "symbol": symbol[first], "uses": uses.astype(np.uint32), "shorter": shorter[first].astype(np.float32)}
+        columns = {"context": context[first].astype(np.uint64), "older": older[first], "symbol": symbol[first], "uses": uses.astype(np.uint32), "shorter": shorter[first].astype(np.float32)}
         return cls(columns, place[which], (spread[order] >> np.uint64(64 - SHARD_BITS)).astype(np.int64))
 
     def rows(self, batch: int) -> pa.RecordBatch:
@@ -90,25 +91,37 @@ class Cells:
 
 
 def packed(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
-    """The bytes of the values between each two cuts."""
-    offsets = (cuts * values.itemsize).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
+    """The values between each two cuts, compressed.
+
+    First bytes come first, then second ones and so on: most numbers are small, so
+    their high bytes take hardly any space.
+    """
+    digits, squeeze = values.view(np.uint8).reshape(len(values), values.itemsize), zstandard.ZstdCompressor(level=1).compress
+    return pa.array([squeeze(digits[a:b].T.tobytes()) for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())
+
+
+def parts(column: pa.ChunkedArray | list, kind: type) -> list[np.ndarray]:
+    """The values of every row of a packed column."""
+    expand, size = zstandard.ZstdDecompressor().decompress, np.dtype(kind).itemsize
+    digits = (np.frombuffer(expand(p), np.uint8) for p in (column if isinstance(column, list) else column.to_pylist()))
+    return [np.ascontiguousarray(d.reshape(size, len(d) // size).T).view(kind).ravel() for d in digits]
 
 
 def unpacked(column: pa.ChunkedArray | list, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column if isinstance(column, list) else column.to_pylist()), kind)
+    return np.concatenate([np.zeros(0, kind), *parts(column, kind)])
 
 
 def answers(asked: DataFrame, longer: bool) -> DataFrame:
     """For every batch and shard the chances of its cells, and their uses; ``longer`` contexts add the older symbol."""
 
     def run(group: pa.Table) -> pa.Table:
-        context, older, symbol = (unpacked(group[c], np.uint64) for c in ("context", "older", "symbol"))
-        uses = unpacked(group["uses"], np.uint32)
+        context, older, symbol = (unpacked(group[c], kind) for c, kind in (("context", np.uint64), ("older", np.uint32), ("symbol", np.uint32)))
+        used = parts(group["uses"], np.uint32)
+        uses = np.concatenate(used)
         chance, count = smoothed(context, symbol, uses, unpacked(group["shorter"], np.float32))
         if longer:
             chance, count = smoothed(joined(context, older), symbol, np.where(older == NONE, 0, uses), chance)
-        cuts = np.cumsum([0, *(len(u) // 4 for u in group["uses"].to_pylist())])
+        cuts = np.cumsum([0, *map(len, used)])
         return pa.table({"batch": group["batch"], "shard": group["shard"], "chance": packed(chance.astype(np.float32), cuts), "uses": packed(count.astype(np.uint32), cuts)})
 
     return asked.groupBy("shard").applyInArrow(run, "batch long, shard long, chance binary, uses binary")
@@ -129,22 +142,22 @@ class Places:
 
     def __init__(self, row: dict):
         sequence = np.frombuffer(row["sequence"], np.uint32)
-        self.symbol = np.frombuffer(row["symbols"], np.uint64)[sequence]
+        self.symbol = np.frombuffer(row["symbols"], np.uint32)[sequence]
         self.alone = np.frombuffer(row["chances"], np.float64)[sequence]
         self.lengths = np.array([t["n_tokens"] for t in row["texts"]])
         self.training = np.repeat([t["training"] for t in row["texts"]], self.lengths)
-        before = np.concatenate([np.full(3, END, np.uint64), self.symbol])
+        before = np.concatenate([np.full(3, END, np.uint32), self.symbol])
         self.one, self.two, self.three = before[2:-1], before[1:-2], before[:-3]
 
     def short(self) -> Cells:
-        return Cells.of(self.one, np.full(len(self.one), NONE, np.uint64), self.symbol, self.training, self.alone)
+        return Cells.of(self.one, np.full(len(self.one), NONE, np.uint32), self.symbol, self.training, self.alone)
 
     def long(self, row: dict) -> tuple[np.ndarray, np.ndarray, Cells]:
         """Chances after one symbol, the places whose two symbols before are used often enough, and their cells."""
         which = self.short().which
         chance, uses = (values[which] for values in answered(row, "short"))
         often = np.append(False, uses[:-1] >= LEAST_USES) & (self.one != END)
-        older = np.where(self.two == END, np.uint64(NONE), self.three)
+        older = np.where(self.two == END, np.uint32(NONE), self.three)
         cells = Cells.of(joined(self.two, self.one)[often], older[often], self.symbol[often], self.training[often], chance[often])
         return chance, often, cells
 
@@ -182,7 +195,11 @@ TOTALS = ("seen", "distinct", "once", "rare_uses", "rare_words")
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
-    """For every batch and shard the training uses of its words, in order of their hashes; one row per shard has its totals."""
+    """For every batch and shard the training uses and symbols of its words, in order of their hashes; one row per shard has its totals.
+
+    Symbols are numbers of 32 bits, smaller for more frequent words.  They have room for
+    four million symbols in each shard.
+    """
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for batch in batches for i in range(batch.num_rows) for r in batch.slice(i, 1).to_pylist()):
@@ -196,15 +213,19 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
     def count(group: pa.Table) -> pa.Table:
         _, first, which = np.unique(unpacked(group["words"], np.uint64), return_index=True, return_inverse=True)
-        total = np.bincount(which, unpacked(group["uses"], np.uint32), len(first)).astype(np.int64)
+        used = parts(group["uses"], np.uint32)
+        total = np.bincount(which, np.concatenate(used), len(first)).astype(np.int64)
+        rank = np.empty(len(total), np.int64)
+        rank[np.argsort(-total, kind="stable")] = np.arange(len(total))
+        symbol = np.where(total >= LEAST_USES, (rank << SHARD_BITS) + group["shard"][0].as_py() + NONE + 1, OTHER).astype(np.uint32)
         rare = total[total < LEAST_USES]
         sums = total.sum(), (total > 0).sum(), (total == 1).sum(), rare.sum(), (rare > 0).sum()
-        cuts = np.cumsum([0, *(len(u) // 4 for u in group["uses"].to_pylist())])
+        cuts = np.cumsum([0, *map(len, used)])
         columns = {c: pa.array([int(v), *[0] * (group.num_rows - 1)], pa.int64()) for c, v in zip(TOTALS, sums)}
-        return pa.table({"batch": group["batch"], "shard": group["shard"], "counts": packed(total[which], cuts), **columns})
+        return pa.table({"batch": group["batch"], "shard": group["shard"], "counts": packed(total[which], cuts), "symbols": packed(symbol[which], cuts), **columns})
 
     asked = texts.select("batch", "words", "uses").mapInArrow(ask, "batch long, shard long, words binary, uses binary")
-    return asked.groupBy("shard").applyInArrow(count, "batch long, shard long, counts binary, " + ", ".join(f"{c} long" for c in TOTALS))
+    return asked.groupBy("shard").applyInArrow(count, "batch long, shard long, counts binary, symbols binary, " + ", ".join(f"{c} long" for c in TOTALS))
 
 
 def score_texts(docs: DataFrame, training: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -241,9 +262,9 @@ def score_texts(docs: DataFrame, training: str, id_col: str = "doc_id", text_col
         about = one.column("texts").flatten()
         length = about.field("length").to_numpy()
         words, sequence = np.frombuffer(row["words"], np.uint64), np.frombuffer(row["sequence"], np.uint32)
-        count = np.empty(len(words), np.int64)
-        count[np.argsort(words)] = unpacked([c["counts"] for c in sorted(row["counts"] or [], key=lambda c: c["shard"])], np.int64)
-        code = np.where(count >= LEAST_USES, words, np.uint64(OTHER))
+        count, code, order = np.empty(len(words), np.int64), np.empty(len(words), np.uint32), np.argsort(words)
+        found = sorted(row["counts"] or [], key=lambda c: c["shard"])
+        count[order], code[order] = unpacked([c["counts"] for c in found], np.int64), unpacked([c["symbols"] for c in found], np.uint32)
         # A word without a symbol has its part of the shared one; new words together have the part of one more.
         part = np.where(code == OTHER, np.log10(np.where(count > 0, count, new) / others), 0.0)
         row = np.repeat(np.arange(len(about)), length)
@@ -255,7 +276,7 @@ def score_texts(docs: DataFrame, training: str, id_col: str = "doc_id", text_col
              pa.array(add(np.log10(count + 0.5)) + np.log10(texts + 0.5) - (length + 1) * least), pa.array(add(part))],
             ["id", "training", "n_tokens", "n_known", "base_score", "words_score"],
         )
-        arrays = np.append(np.uint64(END), code), chances, numbers
+        arrays = np.append(np.uint32(END), code), chances, numbers
         return pa.RecordBatch.from_arrays(
             [one.column("batch"), *(pa.array([v.tobytes()], pa.binary()) for v in arrays), pa.ListArray.from_arrays([0, len(about)], about)],
             ["batch", "symbols", "chances", "sequence", "texts"],
@@ -283,7 +304,7 @@ def score_texts(docs: DataFrame, training: str, id_col: str = "doc_id", text_col
 
     kind = id_type.simpleString()
     about_type = f"array<struct<id:{kind},training:boolean,n_tokens:long,n_known:long,base_score:double,words_score:double>>"
-    by_words = counts.groupBy("batch").agg(F.collect_list(F.struct("shard", "counts")).alias("counts"))
+    by_words = counts.groupBy("batch").agg(F.collect_list(F.struct("shard", "counts", "symbols")).alias("counts"))
     batches.drop("uses").join(by_words, "batch", "left").mapInArrow(
         encode, f"batch long, symbols binary, chances binary, sequence binary, texts {about_type}"
     ).write.parquet(f"{folder}/texts", compression="zstd")
