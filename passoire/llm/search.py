@@ -1,21 +1,22 @@
-"""Exact top-k search by BM25 over document shards, pruned by block maxima.
+"""Exact top-k search by BM25 over document shards, pruned by bounds for blocks.
 
 Document frequencies and lengths are gathered over all documents first.  Then
-every task indexes its own documents in blocks and keeps each term's greatest
-score per block.  For a query these maxima add up to a bound for every block,
-and only blocks whose bound exceeds the k-th best score so far are scored.  With
+every task indexes its own documents in blocks.  A sum of single precision, with
+room for its error, bounds the best score of a query in every block, and only
+blocks whose bound exceeds the k-th best score so far are scored exactly.  With
 global statistics the shards' results merge exactly.
 
 Many queries are answered at once.  The longest posting lists form a table, so
-that a matrix product adds up their scores for all queries that a block is
-still open to; the other lists are read query by query.
+that a matrix product adds up their scores for all queries; the other lists are
+read query by query.
 
 Before all documents are searched, growing samples of them are.  The k-th best
 score in a sample is one that the final results must reach, so shards return no
 document below it, and the rows they return grow with the queries, not the shards.
 
-Queries are sent to the tasks in blocks of bounded size, so any number of them
-can run against all documents.
+Queries are sent to the tasks in parts of bounded size, so any number of them
+can run against all documents.  The words of all documents are read again for
+every part, so parts are large.
 """
 
 from __future__ import annotations
@@ -30,13 +31,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from passoire.llm.words import PUNCTUATION, split_words
+from passoire.llm.words import PUNCTUATION, cuts, split_words
 
 K1, B = 1.2, 0.75
 BLOCK_DOCUMENTS = 64
 #: Documents that are indexed together, and characters of queries that are sent together.
-SHARD_DOCUMENTS = 4096
-QUERY_CHARACTERS = 16_000_000
+SHARD_DOCUMENTS = 8192
+QUERY_CHARACTERS = 128_000_000
 #: The k-th best score in one of so many documents is the floor for a search in all of them.
 SAMPLE_STEP = 8
 #: Posting lists of a shard that are kept as a table, and queries that are answered at once.
@@ -44,6 +45,8 @@ COMMON_TERMS = 512
 QUERY_GROUP = 512
 #: A term's score is a whole number of such parts, so sums are exact in any order and equal texts tie.
 STEPS = 2.0**32
+#: More than the relative error of a sum of single precision over the common terms.
+ROUNDING = 1e-3
 
 
 @dataclass
@@ -63,18 +66,31 @@ class Queries:
 
     @classmethod
     def of(cls, rows: list[tuple]) -> Queries:
-        words = split_words(pa.array([text for _, text in rows], pa.string()), PUNCTUATION)
-        terms, number = np.unique(words.hashes, return_inverse=True)
-        return cls([key for key, _ in rows], terms, [np.unique(number[a:b]) for a, b in zip(words.rows, words.rows[1:])])
+        texts, found, ends = pa.array([text for _, text in rows], pa.string()), [np.zeros(0, np.uint64)], [0]
+        for start, stop in cuts(texts):
+            words = split_words(texts[start:stop], PUNCTUATION)
+            for a, b in zip(words.rows, words.rows[1:]):
+                found.append(np.unique(words.hashes[a:b]))
+                ends.append(ends[-1] + len(found[-1]))
+        terms, number = np.unique(np.concatenate(found), return_inverse=True)
+        number = number.astype(np.int32)
+        return cls([key for key, _ in rows], terms, [number[a:b] for a, b in zip(ends, ends[1:])])
 
     def uses(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Documents, query terms and counts of all uses in a text column, by document; and each text's length."""
-        words = split_words(column, PUNCTUATION)
-        length = np.diff(words.rows)
-        at = np.minimum(np.searchsorted(self.terms, words.hashes), max(len(self.terms) - 1, 0))
-        known = self.terms[at] == words.hashes if len(self.terms) else np.zeros(len(at), bool)
-        pairs, count = np.unique(np.repeat(np.arange(len(length)), length)[known] * max(len(self.terms), 1) + at[known], return_counts=True)
-        return pairs // max(len(self.terms), 1), pairs % max(len(self.terms), 1), count, length
+        size, pairs, counts, lengths = max(len(self.terms), 1), [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for start, stop in cuts(column):
+            words = split_words(column[start:stop], PUNCTUATION)
+            distinct = pa.array(words.hashes).dictionary_encode()
+            hashes, which = distinct.dictionary.to_numpy(), distinct.indices.to_numpy()
+            at = np.minimum(np.searchsorted(self.terms, hashes), size - 1)
+            at = np.where(self.terms[at] == hashes, at, -1)[which] if len(self.terms) else np.full(len(which), -1)
+            length = np.diff(words.rows)
+            pair, count = np.unique((np.repeat(np.arange(start, stop), length) * size + at)[at >= 0], return_counts=True)
+            for values, new in zip((pairs, counts, lengths), (pair, count, length)):
+                values.append(new)
+        pair = np.concatenate(pairs)
+        return pair // size, pair % size, np.concatenate(counts), np.concatenate(lengths)
 
 
 def statistics(docs: DataFrame, queries: Queries) -> Queries:
@@ -114,26 +130,32 @@ def search_shard(column: pa.Array, ids: np.ndarray, queries: Queries, k: int) ->
     own = np.repeat(row, size)
     table = np.zeros((len(common), blocks * BLOCK_DOCUMENTS))
     table[own[own >= 0], doc[own >= 0]] = score[own >= 0]
-    highest = table.reshape(len(common), blocks, BLOCK_DOCUMENTS).max(2)
+    rough = table.astype(np.float32)
+    place = np.full(len(queries.terms), -1)
+    place[present] = np.arange(len(present))
 
     for start in range(0, len(queries.each), QUERY_GROUP):
         group = queries.each[start : start + QUERY_GROUP]
         asked, rest = np.zeros((len(group), len(common))), np.zeros((len(group), table.shape[1]))
         for i, terms in enumerate(group):
-            at = np.searchsorted(present, terms)
-            at = at[present[np.minimum(at, len(present) - 1)] == terms]
+            at = place[terms]
+            at = at[at >= 0]
             asked[i, row[at][row[at] >= 0]] = 1
             rare = at[row[at] < 0]
             ends = np.cumsum(size[rare])
             if len(rare):
                 uses = np.repeat(first[rare] + size[rare] - ends, size[rare]) + np.arange(ends[-1])
                 rest[i] = np.bincount(doc[uses], score[uses], minlength=table.shape[1])
-        bound = asked @ highest + rest.reshape(len(group), blocks, BLOCK_DOCUMENTS).max(2)
+        bound = asked.astype(np.float32) @ rough
+        bound += rest
+        bound = bound.reshape(len(group), blocks, BLOCK_DOCUMENTS).max(2) * (1 + ROUNDING)
         floor = np.zeros(len(group)) if queries.floor is None else np.maximum(queries.floor[start : start + QUERY_GROUP] * STEPS - 1, 0)
         best, places = np.repeat(floor[:, None], k, axis=1), np.full((len(group), k), -1)
         for block in range(blocks):
             part = slice(block * BLOCK_DOCUMENTS, (block + 1) * BLOCK_DOCUMENTS)
             left = np.flatnonzero(bound[:, block] > best[:, -1])
+            if not len(left):
+                continue
             total = asked[left] @ table[:, part] + rest[left, part]
             better = total.max(1, initial=0) > best[left, -1]
             left, total = left[better], total[better]
