@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passoire.sources.lot_files import read_lot_file_paths
-from passoire.sources.storage import list_children, write_parquet
+from passoire.sources.storage import create_text, list_children, write_parquet
 from passoire.schema import STAGING_SCHEMA
 
 _LOT_DIR = re.compile(r"lot_id=(-?\d+)")
@@ -31,16 +31,18 @@ class LotFileStager:
 
     def __init__(self, spark: SparkSession, landing: str, manifest: DataFrame, work: str):
         self.spark, self.landing, self.manifest, self.work = spark, landing, manifest, work
+        self._committed: dict[int, str] | None = None
 
-    def committed(self) -> dict[int, dict]:
-        if not list_children(self.spark, f"{self.work}/commits"):
-            return {}
-        # Every note is one short line; all are read in a single small job.
-        notes = {}
-        for (line,) in self.spark.read.text(f"{self.work}/commits/*").collect():
-            note = json.loads(line)
-            notes[int(note["batch"])] = note
-        return notes
+    def committed(self) -> dict[int, str]:
+        """The folder of staged rows of every committed batch.
+
+        Notes are listed once; later ones are this stager's own.
+        """
+        if self._committed is None:
+            # A note has the name of its batch's folder; names with a dot are drafts of notes.
+            names = [n for n in list_children(self.spark, f"{self.work}/commits") if "." not in n]
+            self._committed = {int(n.split("-")[0]): f"{self.work}/rows/{n}" for n in names}
+        return self._committed
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id in self.committed():
@@ -59,18 +61,17 @@ class LotFileStager:
             raise ValueError(f"lots missing from the manifest: {sorted(missing)}")
         staged = read_lot_file_paths(self.spark, self.landing, paths, {p: formats[lot_of[p]] for p in paths})
         tag = f"{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        write_parquet(staged, f"{self.work}/rows/{tag}")
-        note = {"batch": batch_id, "rows": f"{self.work}/rows/{tag}"}
-        self.spark.createDataFrame([(json.dumps(note),)], "value string").coalesce(1).write.text(
-            f"{self.work}/commits/{tag}"
-        )
+        rows = f"{self.work}/rows/{tag}"
+        write_parquet(staged, rows)
+        create_text(self.spark, f"{self.work}/commits/{tag}", json.dumps({"batch": batch_id, "rows": rows}))
+        self.committed()[batch_id] = rows
 
     def staged(self) -> DataFrame:
         """Every committed staged row."""
-        notes = self.committed()
-        if not notes:
+        folders = self.committed().values()
+        if not folders:
             return self.spark.createDataFrame([], STAGING_SCHEMA)
-        return self.spark.read.schema(STAGING_SCHEMA).parquet(*[n["rows"] for n in notes.values()])
+        return self.spark.read.schema(STAGING_SCHEMA).parquet(*folders)
 
 
 def stage_landing_folder(spark: SparkSession, landing: str, manifest: DataFrame, work: str,

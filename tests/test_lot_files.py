@@ -8,6 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from passoire.sources.lot_files import LOT_FILE_COLUMNS, csv_options, read_lot_files
+from passoire.streaming import lot_files as lot_stream
 from tests.fixtures import extract_rows
 from passoire.schema import EXTRACT_SCHEMA
 
@@ -68,3 +69,18 @@ def test_unreadable_line_fails_the_read(spark):
     # Files of a lot that the manifest doesn't list are reported, not left out.
     with pytest.raises(ValueError, match="missing from the manifest"):
         read_lot_files(spark, folder, manifest.where("lot_id <> 9"))
+
+
+def test_lot_stream_lists_its_notes_once_per_run(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="passoire-lots-")
+    landing, work = os.path.join(root, "landing"), os.path.join(root, "work")
+    manifest = _write_lots(spark, landing)
+    listed, list_children = [], lot_stream.list_children
+    monkeypatch.setattr(lot_stream, "list_children", lambda spark, path: listed.append(path) or list_children(spark, path))
+    first = lot_stream.stage_landing_folder(spark, landing, manifest, work, max_files_per_trigger=1)
+    assert first.staged().count() == len(ODD_ROWS) and len(first.committed()) == 2
+    assert listed == [f"{work}/commits"]
+    # After a restart, a batch that is replayed is skipped.
+    again = lot_stream.stage_landing_folder(spark, landing, manifest, work)
+    again(spark.createDataFrame([(f"{landing}/lot_id=7/none.csv",)], "path string"), 0)
+    assert sorted(again.staged().collect()) == sorted(read_lot_files(spark, landing, manifest).collect())
