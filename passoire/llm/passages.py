@@ -7,6 +7,8 @@ share a passage.  These two are found first, by an aggregation, and then joined
 all uses of the seed, so a seed in a third of the documents can be split over tasks.
 The first and last document of a seed may share less than the passage around it, so
 runs of neighbouring seeds, up to the length of a passage, are matched in the same way.
+So are runs of as many words as a passage has at least, unless their seeds lead all
+documents that have them to the same one.
 The matches of two documents are merged along diagonals and
 chained in order with gap costs, using a Fenwick tree for the best predecessor.
 Chains are then aligned on the words themselves, which moves their ends to where
@@ -23,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passoire.llm.tables import written
-from passoire.llm.words import mix, portions, shingles, split_words
+from passoire.llm.words import mix, portions, powers, shingles, split_words
 from passoire.session import checkpoint_root
 
 SEED_WORDS = 8
@@ -39,6 +41,9 @@ ALIGNED = np.uint16
 LARGEST_GAP = 12
 #: While the alignment moves on, an equal word counts 1 and a different one this much less.
 DIFFERENCE = 4
+#: The hash of a run of words adds up each word's times a power of this; the other undoes a power.
+STEP = np.uint64(0x9E3779B97F4A7C15)
+STEP_BACK = np.uint64(pow(int(STEP), -1, 2**64))
 
 
 def seed_places(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -73,6 +78,26 @@ def seed_runs(seeds: np.ndarray, at: np.ndarray, number: np.ndarray, least_words
     return np.concatenate(keys), np.concatenate(places)
 
 
+def word_runs(hashes: np.ndarray, at: np.ndarray, number: np.ndarray, line: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and positions of the runs of ``least_words`` words that may be shared but that seeds do not match as a whole.
+
+    ``at`` and ``number`` are those of the text's seeds that others have, ``line`` the
+    first document with a seed and its distance there.  Any 25 equal words hold an equal
+    seed, so both ends of a shared run do.  Where neighbouring seeds have the same line
+    throughout a run, every document with the run is matched with that first document.
+    """
+    start, seeds = np.arange(max(len(hashes) - least_words + 1, 0)), np.zeros(len(hashes) + 1, np.int64)
+    seeds[at + 1] = 1
+    before = np.cumsum(seeds)
+    held = lambda place: before[np.minimum(place + WINDOW, len(hashes))] > before[place]
+    first = np.flatnonzero(np.append(True, (np.diff(number) != 1) | (np.diff(line) != 0)))
+    ends = np.append(0, at[np.append(first[1:], len(at)) - 1] + SEED_WORDS)
+    matched = ends[np.searchsorted(at[first], start, side="right")]
+    start = start[held(start) & held(start + max(least_words - WINDOW - SEED_WORDS + 1, 0)) & (start + least_words > matched)]
+    total = np.append(np.uint64(0), np.cumsum(hashes * powers(len(hashes), STEP)))
+    return mix((total[start + least_words] - total[start]) * powers(len(hashes), STEP_BACK)[start]), start
+
+
 def first_uses(hashes: np.ndarray) -> np.ndarray:
     """Where each hash stands for the first time."""
     first = np.zeros(len(hashes), bool)
@@ -203,17 +228,19 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                 yield pa.RecordBatch.from_arrays(columns, ["id", "seed", "at", "first_use", "number"])
 
     def join_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            each = []
-            for places in batch.column(1):
-                number, at, seeds = (places.values.field(c).to_numpy() for c in ("number", "at", "seed"))
+        for batch in portions(batches, 2, TEXT_BYTES):
+            words, each = split_words(batch.column(2)), []
+            for places, a, b in zip(batch.column(1), words.rows, words.rows[1:]):
+                number, at, seeds, line = (places.values.field(c).to_numpy() for c in ("number", "at", "seed", "line"))
                 order = np.lexsort((at, number))
-                each.append(seed_runs(seeds[order].view(np.uint64), at[order], number[order], least_words))
+                number, at, seeds, line = number[order], at[order], seeds[order].view(np.uint64), line[order]
+                both = seed_runs(seeds, at, number, least_words), word_runs(words.hashes[a:b], at, number, line, least_words)
+                each.append([np.concatenate(values) for values in zip(*both)])
             if each:
                 row = np.repeat(np.arange(len(each)), [len(keys) for keys, _ in each])
                 keys, starts = (np.concatenate([e[i] for e in each]) for i in (0, 1))
                 new = np.concatenate([first_uses(k) for k, _ in each])
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), pa.array(keys.view(np.int64)), pa.array(starts), pa.array(new)], ["id", "seed", "at", "first_use"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), pa.array(keys.view(np.int64)), pa.array(starts.astype(np.int32)), pa.array(new)], ["id", "seed", "at", "first_use"])
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -253,7 +280,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     seeds = written(texts.mapInArrow(seed, f"id {kind}, seed long, at int, first_use boolean, number int"), "seeds")
     shared = written(with_ends(seeds), "shared-seeds")
     # A seed of only two documents matches them already, so runs with it would add nothing.
-    runs = shared.where("many").groupBy("id").agg(F.collect_list(F.struct("number", "at", "seed")).alias("places")).mapInArrow(
+    line = F.xxhash64("first", F.col("first_at") - F.col("at")).alias("line")
+    runs = shared.where("many").groupBy("id").agg(F.collect_list(F.struct("number", "at", "seed", line)).alias("places")).join(texts, "id").mapInArrow(
         join_seeds, f"id {kind}, seed long, at int, first_use boolean"
     )
     partners = F.expr("inline(array(struct(first as other_id, first_at as other_at), struct(last as other_id, last_at as other_at)))")
