@@ -111,7 +111,7 @@ def with_ends(uses: DataFrame) -> DataFrame:
         F.min("id").alias("first"), F.min_by("at", "id").alias("first_at"), F.max("id").alias("last"), F.max_by("at", "id").alias("last_at"),
         (F.count(F.lit(1)) > 2).alias("many"),
     )
-    return uses.drop("first_use").join(ends.where("first != last").checkpoint(), "seed")
+    return uses.drop("first_use").join(written(ends.where("first != last"), "seed-ends"), "seed")
 
 
 class Fenwick:
@@ -281,9 +281,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     shared = written(with_ends(seeds), "shared-seeds")
     # A seed of only two documents matches them already, so runs with it would add nothing.
     line = F.xxhash64("first", F.col("first_at") - F.col("at")).alias("line")
-    runs = shared.where("many").groupBy("id").agg(F.collect_list(F.struct("number", "at", "seed", line)).alias("places")).join(texts, "id").mapInArrow(
-        join_seeds, f"id {kind}, seed long, at int, first_use boolean"
-    )
+    places = shared.where("many").groupBy("id").agg(F.collect_list(F.struct("number", "at", "seed", line)).alias("places"))
+    runs = written(places.join(texts, "id").mapInArrow(join_seeds, f"id {kind}, seed long, at int, first_use boolean"), "runs")
     partners = F.expr("inline(array(struct(first as other_id, first_at as other_at), struct(last as other_id, last_at as other_at)))")
     matches = shared.drop("number").unionByName(with_ends(runs)).select("id", "at", partners).where("id != other_id").groupBy("id", "other_id").agg(
         F.collect_list(F.struct("at", "other_at")).alias("places")
