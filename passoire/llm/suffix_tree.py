@@ -29,8 +29,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from passoire.llm.samples import fold
+from passoire.llm.tables import stored
 from passoire.llm.words import mix, portions, split_words
 from passoire.session import new_work_dir
+from passoire.sources.storage import remove_tree
 
 #: Symbols of all words without their own, of a text's end, and of places before a text's start.
 OTHER, END, NONE = 0, 1, 2
@@ -48,20 +50,33 @@ def joined(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return mix(mix(a) + b)
 
 
-def smoothed(context: np.ndarray, symbol: np.ndarray, uses: np.ndarray, shorter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The chance of each symbol after its context, and how often training has both.
+def kinds(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A place of each different key, in the order of the keys, and for every place the number of its key among them."""
+    order = np.argsort(keys)
+    new = np.append(True, keys[order[1:]] != keys[order[:-1]])[: len(keys)]
+    which = np.empty(len(keys), np.int64)
+    which[order] = np.cumsum(new) - 1
+    return order[new], which
+
+
+def learned(context: np.ndarray, symbol: np.ndarray, uses: np.ndarray, shorter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How often training has each symbol after its context, and the context, which is 0 where it is not retained.
 
     The same pair may come several times, each with a part of its uses.
-    ``shorter`` has the chances after the context's suffix, which stay where the
-    context is not retained.
+    ``shorter`` has the chances after the context's suffix.
     """
-    _, first, which = np.unique(joined(context, symbol), return_index=True, return_inverse=True)
+    first, which = kinds(joined(context, symbol))
     count, parent = np.bincount(which, uses, len(first)), shorter[first].astype(float)
-    _, of = np.unique(context[first], return_inverse=True)
+    _, of = kinds(context[first])
     total = np.bincount(of, count)[of]
     gain = np.where(count > 0, count * np.log(np.maximum(count, 1) / np.maximum(total, 1) / parent) - 1, 0)
     kept = (total >= LEAST_USES) & (np.bincount(of, gain)[of] > 0)
-    return np.where(kept, (count + SMOOTHING * parent) / (total + SMOOTHING), parent)[which], count[which]
+    return count[which], np.where(kept, total, 0)[which]
+
+
+def smoothed(count: np.ndarray, total: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """The chance of each symbol after its context; the one after the context's suffix stays where it is not retained."""
+    return np.where(total > 0, (count + SMOOTHING * shorter.astype(float)) / (total + SMOOTHING), shorter)
 
 
 @dataclass
@@ -74,14 +89,18 @@ class Cells:
 
     @classmethod
     def of(cls, context: np.ndarray, older: np.ndarray, symbol: np.ndarray, training: np.ndarray, shorter: np.ndarray) -> Cells:
-        _, first, which = np.unique(joined(joined(context, older), symbol), return_index=True, return_inverse=True)
-        spread = mix(context[first] + np.uint64(1))
-        order = np.lexsort((symbol[first], spread))  # equal neighbours compress well
+        first, which = kinds(joined(joined(context, older), symbol))
+        shard = mix(context[first] + np.uint64(1)) >> np.uint64(64 - SHARD_BITS)
+        # Neighbours within a shard are alike, which compresses well: they have equal or close contexts and, after one symbol, close followers.
+        near = context[first]
+        if near.max(initial=0) < 1 << 32:
+            near = near << np.uint64(32) | symbol[first]
+        order = np.argsort(shard << np.uint64(64 - SHARD_BITS) | near << np.uint64(5) >> np.uint64(SHARD_BITS))
         place = np.empty(len(order), np.int64)
         place[order] = np.arange(len(order))
         uses, first = np.bincount(which, training, len(first))[order], first[order]
-        columns = {"context": context[first].astype(np.uint64), "older": older[first], "symbol": symbol[first], "uses": uses.astype(np.uint32), "shorter": shorter[first].astype(np.float32)}
-        return cls(columns, place[which], (spread[order] >> np.uint64(64 - SHARD_BITS)).astype(np.int64))
+        columns = {"context": context[first], "older": older[first], "symbol": symbol[first], "uses": uses.astype(np.uint32), "shorter": shorter[first].astype(np.float32)}
+        return cls(columns, place[which], shard[order].astype(np.int64))
 
     def rows(self, batch: int) -> pa.RecordBatch:
         """One row per shard with its part of every column."""
@@ -100,6 +119,11 @@ def packed(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
     return pa.array([squeeze(digits[a:b].T.tobytes()) for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())
 
 
+def whole(values: np.ndarray) -> pa.Array:
+    """All values in one row."""
+    return packed(values, np.array([0, len(values)]))
+
+
 def parts(column: pa.ChunkedArray | list, kind: type) -> list[np.ndarray]:
     """The values of every row of a packed column."""
     expand, size = zstandard.ZstdDecompressor().decompress, np.dtype(kind).itemsize
@@ -111,54 +135,61 @@ def unpacked(column: pa.ChunkedArray | list, kind: type) -> np.ndarray:
     return np.concatenate([np.zeros(0, kind), *parts(column, kind)])
 
 
+#: What shards answer for each cell of contexts of one symbol, and of longer ones.  Counts take less space than chances.
+SHORT, LONG = {"count": np.uint32, "total": np.uint64}, {"chance": np.float32}
+
+
 def answers(asked: DataFrame, longer: bool) -> DataFrame:
-    """For every batch and shard the chances of its cells, and their uses; ``longer`` contexts add the older symbol."""
+    """For every batch and shard what training has for its cells; ``longer`` contexts add the older symbol."""
+    columns = LONG if longer else SHORT
 
     def run(group: pa.Table) -> pa.Table:
         context, older, symbol = (unpacked(group[c], kind) for c, kind in (("context", np.uint64), ("older", np.uint32), ("symbol", np.uint32)))
-        used = parts(group["uses"], np.uint32)
+        used, shorter = parts(group["uses"], np.uint32), unpacked(group["shorter"], np.float32)
         uses = np.concatenate(used)
-        chance, count = smoothed(context, symbol, uses, unpacked(group["shorter"], np.float32))
+        found = learned(context, symbol, uses, shorter)
         if longer:
-            chance, count = smoothed(joined(context, older), symbol, np.where(older == NONE, 0, uses), chance)
+            chance = smoothed(*found, shorter)
+            found = [smoothed(*learned(joined(context, older), symbol, np.where(older == NONE, 0, uses), chance), chance)]
         cuts = np.cumsum([0, *map(len, used)])
-        return pa.table({"batch": group["batch"], "shard": group["shard"], "chance": packed(chance.astype(np.float32), cuts), "uses": packed(count.astype(np.uint32), cuts)})
+        return pa.table({"batch": group["batch"], "shard": group["shard"]} | {c: packed(values.astype(columns[c]), cuts) for c, values in zip(columns, found)})
 
-    return asked.groupBy("shard").applyInArrow(run, "batch long, shard long, chance binary, uses binary")
+    return asked.groupBy("shard").applyInArrow(run, "batch long, shard long, " + ", ".join(f"{c} binary" for c in columns))
 
 
 def by_batch(found: DataFrame, name: str) -> DataFrame:
-    return found.groupBy("batch").agg(F.collect_list(F.struct("shard", "chance", "uses")).alias(name))
+    return found.groupBy("batch").agg(F.collect_list(F.struct(*[c for c in found.columns if c != "batch"])).alias(name))
 
 
-def answered(row: dict, name: str) -> tuple[np.ndarray, np.ndarray]:
+def answered(found: list[dict] | None, columns: dict[str, type]) -> list[np.ndarray]:
     """A batch's answers in the order of its cells."""
-    parts = sorted(row[name] or [], key=lambda a: a["shard"])
-    return unpacked([a["chance"] for a in parts], np.float32), unpacked([a["uses"] for a in parts], np.uint32)
+    parts = sorted(found or [], key=lambda a: a["shard"])
+    return [unpacked([a[c] for a in parts], kind) for c, kind in columns.items()]
 
 
 class Places:
     """All places of a batch's texts: the symbol, those before it, and whether training has it."""
 
-    def __init__(self, row: dict):
-        sequence = np.frombuffer(row["sequence"], np.uint32)
-        self.symbol = np.frombuffer(row["symbols"], np.uint32)[sequence]
-        self.alone = np.frombuffer(row["chances"], np.float64)[sequence]
+    def __init__(self, row: dict, size: float):
+        sequence = unpacked([row["sequence"]], np.uint32)
+        self.symbol = unpacked([row["symbols"]], np.uint32)[sequence]
+        self.alone = ((unpacked([row["counts"]], np.int64) + 0.5) / size).astype(np.float32)[sequence]
         self.lengths = np.array([t["n_tokens"] for t in row["texts"]])
         self.training = np.repeat([t["training"] for t in row["texts"]], self.lengths)
         before = np.concatenate([np.full(3, END, np.uint32), self.symbol])
         self.one, self.two, self.three = before[2:-1], before[1:-2], before[:-3]
 
     def short(self) -> Cells:
-        return Cells.of(self.one, np.full(len(self.one), NONE, np.uint32), self.symbol, self.training, self.alone)
+        return Cells.of(self.one.astype(np.uint64), np.full(len(self.one), NONE, np.uint32), self.symbol, self.training, self.alone)
 
     def long(self, row: dict) -> tuple[np.ndarray, np.ndarray, Cells]:
         """Chances after one symbol, the places whose two symbols before are used often enough, and their cells."""
         which = self.short().which
-        chance, uses = (values[which] for values in answered(row, "short"))
-        often = np.append(False, uses[:-1] >= LEAST_USES) & (self.one != END)
+        count, total = (values[which] for values in answered(row["short"], SHORT))
+        chance = smoothed(count, total, self.alone).astype(np.float32)
+        often = np.append(False, count[:-1] >= LEAST_USES) & (self.one != END)
         older = np.where(self.two == END, np.uint32(NONE), self.three)
-        cells = Cells.of(joined(self.two, self.one)[often], older[often], self.symbol[often], self.training[often], chance[often])
+        cells = Cells.of((self.two.astype(np.uint64) << np.uint64(32) | self.one)[often], older[often], self.symbol[often], self.training[often], chance[often])
         return chance, often, cells
 
 
@@ -182,7 +213,7 @@ def text_words(docs: DataFrame) -> DataFrame:
             training = np.bincount(which, np.repeat(learned, lengths), len(distinct)).astype(np.uint32)[order]
             about = pa.StructArray.from_arrays([batch.column(0), pa.array(lengths), batch.column(2)], ["id", "length", "training"])
             yield pa.RecordBatch.from_arrays(
-                [pa.array([task + number]), *(pa.array([v.tobytes()], pa.binary()) for v in (distinct[order], training, place[which])), pa.ListArray.from_arrays([0, len(about)], about)],
+                [pa.array([task + number]), *map(whole, (distinct[order], training, place[which])), pa.ListArray.from_arrays([0, len(about)], about)],
                 ["batch", "words", "uses", "sequence", "texts"],
             )
 
@@ -203,7 +234,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for batch in batches for i in range(batch.num_rows) for r in batch.slice(i, 1).to_pylist()):
-            words, uses = np.frombuffer(row["words"], np.uint64), np.frombuffer(row["uses"], np.uint32)
+            words, uses = unpacked([row["words"]], np.uint64), unpacked([row["uses"]], np.uint32)
             order = np.argsort(words)
             shards, starts = np.unique(words[order] >> np.uint64(64 - SHARD_BITS), return_index=True)
             cuts = np.append(starts, len(words))
@@ -237,14 +268,10 @@ def score_texts(docs: DataFrame, training: str, id_col: str = "doc_id", text_col
     tree.  Both take all words unseen in training as one.  NULL and blank texts
     consist of their end.  Rows may repeat ids.
     """
-    spark = docs.sparkSession
-    folder = new_work_dir(spark, "text-scores")
-    text_words(
-        docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
-    ).write.parquet(f"{folder}/words", compression="zstd")
-    batches = spark.read.parquet(f"{folder}/words")
-    word_counts(batches).write.parquet(f"{folder}/counts", compression="zstd")
-    counts = spark.read.parquet(f"{folder}/counts")
+    given = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
+    folder = new_work_dir(docs.sparkSession, "text-scores")
+    batches = stored(text_words(given), f"{folder}/words/texts")
+    counts = stored(word_counts(batches), f"{folder}/words/counts")
     texts = batches.agg(F.sum(F.size(F.filter("texts", lambda t: t["training"])))).first()[0] or 0
     seen, distinct, once, rare_uses, rare_words = (n or 0 for n in counts.agg(*[F.sum(c) for c in TOTALS]).first())
     tokens, new = seen + texts, max(once, 1)
@@ -261,7 +288,7 @@ def score_texts(docs: DataFrame, training: str, id_col: str = "doc_id", text_col
         row = one.select(["words", "sequence", "counts"]).to_pylist()[0]
         about = one.column("texts").flatten()
         length = about.field("length").to_numpy()
-        words, sequence = np.frombuffer(row["words"], np.uint64), np.frombuffer(row["sequence"], np.uint32)
+        words, sequence = unpacked([row["words"]], np.uint64), unpacked([row["sequence"]], np.uint32)
         count, code, order = np.empty(len(words), np.int64), np.empty(len(words), np.uint32), np.argsort(words)
         found = sorted(row["counts"] or [], key=lambda c: c["shard"])
         count[order], code[order] = unpacked([c["counts"] for c in found], np.int64), unpacked([c["symbols"] for c in found], np.uint32)
@@ -270,33 +297,33 @@ def score_texts(docs: DataFrame, training: str, id_col: str = "doc_id", text_col
         row = np.repeat(np.arange(len(about)), length)
         add = lambda values: np.bincount(row, values[sequence], len(about)) if len(row) else np.zeros(len(about))
         numbers = np.insert(sequence + np.uint32(1), np.cumsum(length), 0).astype(np.uint32)
-        chances = (np.append(texts, np.where(code == OTHER, shared, count)) + 0.5) / size
+        counts = np.append(texts, np.where(code == OTHER, shared, count))
         about = pa.StructArray.from_arrays(
             [about.field("id"), about.field("training"), pa.array(length + 1), pa.array((add(count > 0) + bool(texts)).astype(np.int64)),
              pa.array(add(np.log10(count + 0.5)) + np.log10(texts + 0.5) - (length + 1) * least), pa.array(add(part))],
             ["id", "training", "n_tokens", "n_known", "base_score", "words_score"],
         )
-        arrays = np.append(np.uint32(END), code), chances, numbers
+        arrays = np.append(np.uint32(END), code), counts, numbers
         return pa.RecordBatch.from_arrays(
-            [one.column("batch"), *(pa.array([v.tobytes()], pa.binary()) for v in arrays), pa.ListArray.from_arrays([0, len(about)], about)],
-            ["batch", "symbols", "chances", "sequence", "texts"],
+            [one.column("batch"), *map(whole, arrays), pa.ListArray.from_arrays([0, len(about)], about)],
+            ["batch", "symbols", "counts", "sequence", "texts"],
         )
 
     def ask_short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for batch in batches for i in range(batch.num_rows) for r in batch.slice(i, 1).to_pylist()):
-            yield Places(row).short().rows(row["batch"])
+            yield Places(row, size).short().rows(row["batch"])
 
     def ask_long(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for batch in batches for i in range(batch.num_rows) for r in batch.slice(i, 1).to_pylist()):
-            yield Places(row).long(row)[2].rows(row["batch"])
+            yield Places(row, size).long(row)[2].rows(row["batch"])
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for one in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
             row = one.to_pylist()[0]
-            places = Places(row)
+            places = Places(row, size)
             chance, often, cells = places.long(row)
             chance = chance.astype(float)
-            chance[often] = answered(row, "long")[0][cells.which]
+            chance[often] = answered(row["long"], LONG)[0][cells.which]
             about = one.column("texts").flatten()
             tree = np.add.reduceat(np.log10(chance), np.cumsum(places.lengths) - places.lengths)
             columns = [about.field(c) for c in ("id", "n_tokens", "n_known", "base_score")]
@@ -305,14 +332,14 @@ def score_texts(docs: DataFrame, training: str, id_col: str = "doc_id", text_col
     kind = id_type.simpleString()
     about_type = f"array<struct<id:{kind},training:boolean,n_tokens:long,n_known:long,base_score:double,words_score:double>>"
     by_words = counts.groupBy("batch").agg(F.collect_list(F.struct("shard", "counts", "symbols")).alias("counts"))
-    batches.drop("uses").join(by_words, "batch", "left").mapInArrow(
-        encode, f"batch long, symbols binary, chances binary, sequence binary, texts {about_type}"
-    ).write.parquet(f"{folder}/texts", compression="zstd")
-    coded = spark.read.parquet(f"{folder}/texts")
+    coded = stored(
+        batches.drop("uses").join(by_words, "batch", "left").mapInArrow(encode, f"batch long, symbols binary, counts binary, sequence binary, texts {about_type}"), f"{folder}/texts"
+    )
+    remove_tree(docs.sparkSession, f"{folder}/words")
     cells = "batch long, shard long, context binary, older binary, symbol binary, uses binary, shorter binary"
-    answers(coded.mapInArrow(ask_short, cells), longer=False).write.parquet(f"{folder}/short", compression="zstd")
-    known = coded.join(by_batch(spark.read.parquet(f"{folder}/short"), "short"), "batch")
-    found = by_batch(answers(known.mapInArrow(ask_long, cells), longer=True), "long")
+    short = stored(answers(coded.mapInArrow(ask_short, cells), longer=False), f"{folder}/short")
+    known = coded.join(by_batch(short, "short"), "batch")
+    found = by_batch(stored(answers(known.mapInArrow(ask_long, cells), longer=True), f"{folder}/long"), "long")
     return known.join(found, "batch", "left").mapInArrow(
         finish, f"{id_col} {kind}, n_tokens long, n_known long, base_score double, score double"
     ).select(id_col, "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
