@@ -18,9 +18,12 @@ the passages really end and bridges small edits.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +44,8 @@ ALIGNED = np.uint16
 LARGEST_GAP = 12
 #: While the alignment moves on, an equal word counts 1 and a different one this much less.
 DIFFERENCE = 4
+#: Pairs of words compared at once.
+COMPARED = 1 << 20
 #: The hash of a run of words adds up each word's times a power of this; the other undoes a power.
 STEP = np.uint64(0x9E3779B97F4A7C15)
 STEP_BACK = np.uint64(pow(int(STEP), -1, 2**64))
@@ -169,34 +174,67 @@ def chains(pieces: list[tuple[int, int, int]]) -> list[list[tuple[int, int, int]
     return out
 
 
-def reach(equal: np.ndarray) -> int:
-    """How many words to go on: up to the best total of equal words less differences."""
-    if not len(equal):
-        return 0
-    total = np.cumsum(np.where(equal, 1, 1 - DIFFERENCE))
-    best = int(total.argmax())
-    return best + 1 if total[best] > 0 else 0
+def reach(own: np.ndarray, other: np.ndarray, at: np.ndarray, there: np.ndarray, most: np.ndarray, step: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """From each pair of places, how many words to go on, and how many of these are equal.
 
-
-def align(own: np.ndarray, other: np.ndarray, chain: list[tuple[int, int, int]], least_words: int) -> list[tuple[int, int, int, int, int]]:
-    """Passages of a chain as (start, end, other start, other end, equal words)."""
+    That is up to the best total of equal words less differences, within ``most`` words.
+    """
+    on, equal = np.zeros(len(most), np.int64), np.zeros(len(most), np.int64)
+    some = np.flatnonzero(most > 0)
+    ends = np.cumsum(most[some])
+    i = 0
+    while i < len(some):
+        done = ends[i - 1] if i else 0
+        j = max(i + 1, int(np.searchsorted(ends, done + COMPARED, side="right")))
+        part, i = some[i:j], j
+        n = most[part]
+        begin = np.cumsum(n) - n
+        moves = step * (np.arange(n.sum()) - np.repeat(begin, n))
+        same = own[np.repeat(at[part], n) + moves] == other[np.repeat(there[part], n) + moves]
+        total, equals = (np.append(0, np.cumsum(values)) for values in (np.where(same, 1, 1 - DIFFERENCE), same))
+        best = np.maximum.reduceat(total[1:], begin)
+        hits = np.flatnonzero(total[1:] == np.repeat(best, n))
+        on[part] = np.where(best > total[begin], hits[np.searchsorted(hits, begin)] - begin + 1, 0)
+        equal[part] = equals[begin + on[part]] - equals[begin]
+    return on, equal
+
+
+def joined_pieces(pieces: list[tuple[int, int, int, int, int]], least_words: int) -> list[list[int]]:
+    """Passages of a chain's aligned pieces, each as (start, end, other start, other end, equal words)."""
     found: list[list[int]] = []
-    for start, there, length in chain:
-        back = min(start, there)
-        left = reach(own[start - back : start][::-1] == other[there - back : there][::-1])
-        on = min(len(own) - start, len(other) - there)
-        same = own[start : start + on] == other[there : there + on]
-        right = length + reach(same[length:])
-        a, b, equal = start - left, start + right, int((own[start - left : start] == other[there - left : there]).sum() + same[:right].sum())
-        piece = [a, b, a + there - start, b + there - start, equal]
+    for piece in pieces:
         last = found[-1] if found else None
-        if last and a - last[1] <= LARGEST_GAP and abs(piece[2] - last[3]) <= LARGEST_GAP:
-            overlap = max(0, last[1] - a)
+        if last and piece[0] - last[1] <= LARGEST_GAP and abs(piece[2] - last[3]) <= LARGEST_GAP:
+            overlap = max(0, last[1] - piece[0])
             if piece[1] > last[1]:
-                found[-1] = [last[0], piece[1], last[2], max(last[3], piece[3]), last[4] + max(0, equal - overlap)]
+                found[-1] = [last[0], piece[1], last[2], max(last[3], piece[3]), last[4] + max(0, piece[4] - overlap)]
         else:
-            found.append(piece)
-    return [tuple(p) for p in found if min(p[1] - p[0], p[3] - p[2]) >= least_words]
+            found.append(list(piece))
+    return [p for p in found if min(p[1] - p[0], p[3] - p[2]) >= least_words]
+
+
+def window_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The words of all windows in a row, and where each window starts and the last one ends."""
+    sizes = pc.binary_length(column).to_numpy() // np.dtype(ALIGNED).itemsize
+    return np.frombuffer(b"".join(column.to_pylist()), ALIGNED), np.append(0, np.cumsum(sizes, dtype=np.int64))
+
+
+def align(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The row of every piece of the batch's chains, and the piece, aligned on the words of both windows."""
+    (own, first), (other, there) = (window_words(batch.column(c)) for c in ("words", "other_words"))
+    flat = batch.column("pieces").flatten().to_numpy().astype(np.int64).reshape(-1, 3)
+    row = np.repeat(np.arange(batch.num_rows), pc.list_value_length(batch.column("pieces")).to_numpy() // 3)
+    begin, other_begin = (batch.column(c).to_numpy().astype(np.int64)[row] for c in ("start", "other_start"))
+    at, to, length = flat[:, 0] - begin + first[row], flat[:, 1] - other_begin + there[row], flat[:, 2]
+    left, equal_left = reach(own, other, at - 1, to - 1, np.minimum(at - first[row], to - there[row]), -1)
+    right, equal_right = reach(own, other, at + length, to + length, np.minimum(first[row + 1] - at, there[row + 1] - to) - length)
+    starts = np.cumsum(length) - length
+    moves = np.arange(length.sum()) - np.repeat(starts, length)
+    equals = np.append(0, np.cumsum(own[np.repeat(at, length) + moves] == other[np.repeat(to, length) + moves]))
+    equal = equals[starts + length] - equals[starts] + equal_left + equal_right
+    start, end = flat[:, 0] - left, flat[:, 0] + length + right
+    across = flat[:, 1] - flat[:, 0]
+    return row, np.stack([start, end, start + across, end + across, equal], 1)
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 50) -> DataFrame:
@@ -255,24 +293,33 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             yield pa.RecordBatch.from_arrays([*ids, *(pa.array(c, pa.int32()) for c in rows[1:5]), pa.array(rows[5], pa.list_(pa.int32()))], ["id", "other_id", "start", "end", "other_start", "other_end", "pieces"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches, 3, TEXT_BYTES):
-            text = batch.column(3).dictionary_encode()
-            words = split_words(text.dictionary)
-            parts = []
-            for i, a, b in zip(text.indices.to_pylist(), batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                first, last = words.rows[i], words.rows[i + 1]
-                parts.append(words.hashes[min(first + a, last) : min(first + b, last)].astype(ALIGNED).tobytes())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(parts, pa.binary())], ["id", "start", "end", "words"])
+        for batch in portions(batches, 2, TEXT_BYTES):
+            words = split_words(batch.column(2))
+            rows, spans, parts, held = [], [], [], 0
+            for i, own in enumerate(batch.column(1)):
+                hashes = words.hashes[words.rows[i] : words.rows[i + 1]].astype(ALIGNED)
+                for a, b in zip(*(own.values.field(c).to_pylist() for c in ("start", "end"))):
+                    rows.append(i)
+                    spans.append((a, b))
+                    parts.append(hashes[a:b].tobytes())
+                    held += len(parts[-1])
+                    if held > TEXT_BYTES:
+                        yield cut_windows(batch, rows, spans, parts)
+                        rows, spans, parts, held = [], [], [], 0
+            yield cut_windows(batch, rows, spans, parts)
+
+    def cut_windows(batch: pa.RecordBatch, rows: list[int], spans: list[tuple[int, int]], parts: list[bytes]) -> pa.RecordBatch:
+        ends = np.array(spans, np.int32).reshape(-1, 2)
+        return pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows, pa.int64())), pa.array(ends[:, 0]), pa.array(ends[:, 1]), pa.array(parts, pa.binary())], ["id", "start", "end", "words"])
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, out = [], []
-            columns = [batch.column(c).to_pylist() for c in ("start", "other_start", "pieces", "words", "other_words")]
-            for i, (start, other_start, flat, own, other) in enumerate(zip(*columns)):
-                pieces = [(a - start, o - other_start, n) for a, o, n in zip(*[iter(flat)] * 3)]
-                for a, b, c, d, equal in align(np.frombuffer(own, ALIGNED), np.frombuffer(other, ALIGNED), pieces, least_words):
+            row, pieces = align(batch)
+            for i, chained in groupby(zip(row.tolist(), pieces.tolist()), itemgetter(0)):
+                for found in joined_pieces([piece for _, piece in chained], least_words):
                     rows.append(i)
-                    out.append((start + a, start + b, other_start + c, other_start + d, equal))
+                    out.append(found)
             ids = [batch.column(c).take(pa.array(rows, pa.int64())) for c in ("id", "other_id")]
             values = np.array(out, np.int64).reshape(-1, 5)
             yield pa.RecordBatch.from_arrays([*ids, *(pa.array(values[:, k]) for k in range(5))], [id_col, "other_id", "start_word", "end_word", "other_start", "other_end", "equal_words"])
@@ -289,7 +336,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     )
     found = written(matches.mapInArrow(chain, f"id {kind}, other_id {kind}, start int, end int, other_start int, other_end int, pieces array<int>"), "chains")
     other = found.select(F.col("other_id").alias("id"), F.col("other_start").alias("start"), F.col("other_end").alias("end"))
-    spans = found.select("id", "start", "end").union(other).distinct()
+    spans = found.select("id", "start", "end").union(other).groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     windows = written(spans.join(texts, "id").mapInArrow(cut, f"id {kind}, start int, end int, words binary"), "windows")
     # Both sides are named anew, so that one shuffle of the windows serves both joins.  Many documents
     # have the same partner, so its words come first: repeated in neighbouring rows, they compress well.
