@@ -83,7 +83,8 @@ def smoothed(count: np.ndarray, total: np.ndarray, shorter: np.ndarray) -> np.nd
 class Cells:
     """The distinct (context, older symbol, symbol) of a batch, by shard, and ``which`` of them each place has."""
 
-    columns: dict[str, np.ndarray]
+    places: dict[str, np.ndarray]
+    first: np.ndarray
     which: np.ndarray
     shard: np.ndarray
 
@@ -98,15 +99,16 @@ class Cells:
         order = np.argsort(shard << np.uint64(64 - SHARD_BITS) | near << np.uint64(5) >> np.uint64(SHARD_BITS))
         place = np.empty(len(order), np.int64)
         place[order] = np.arange(len(order))
-        uses, first = np.bincount(which, training, len(first))[order], first[order]
-        columns = {"context": context[first], "older": older[first], "symbol": symbol[first], "uses": uses.astype(np.uint32), "shorter": shorter[first].astype(np.float32)}
-        return cls(columns, place[which], shard[order].astype(np.int64))
+        places = {"context": context, "older": older, "symbol": symbol, "uses": training, "shorter": shorter}
+        return cls(places, first[order], place[which], shard[order].astype(np.int64))
 
     def rows(self, batch: int) -> pa.RecordBatch:
         """One row per shard with its part of every column."""
         shards, starts = np.unique(self.shard, return_index=True)
-        parts = [packed(values, np.append(starts, len(self.shard))) for values in self.columns.values()]
-        return pa.RecordBatch.from_arrays([pa.array(np.full(len(shards), batch)), pa.array(shards), *parts], ["batch", "shard", *self.columns])
+        columns = {c: values[self.first] for c, values in self.places.items()}
+        columns["uses"] = np.bincount(self.which, self.places["uses"], len(self.first)).astype(np.uint32)
+        parts = [packed(values, np.append(starts, len(self.shard))) for values in columns.values()]
+        return pa.RecordBatch.from_arrays([pa.array(np.full(len(shards), batch)), pa.array(shards), *parts], ["batch", "shard", *columns])
 
 
 def packed(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
